@@ -128,7 +128,8 @@ def _order_columns(tiebreak: list[str]) -> list[Column]:
     return cols + [F.col(c).asc_nulls_first() for c in tiebreak]
 
 
-def _label(rows: DataFrame, order_timeout: int | None, receipt_timeout: int | None) -> DataFrame:
+def _label(rows: DataFrame, order_timeout: int | None, receipt_timeout: int | None,
+           extra: list[str]) -> DataFrame:
     """Turn waiting rows (odd run positions) with their successor ``n_*`` into result rows."""
     side = F.col("side")
     expired = _expired(F.col("n_time"), F.col("event_time"), side, order_timeout, receipt_timeout)
@@ -153,10 +154,12 @@ def _label(rows: DataFrame, order_timeout: int | None, receipt_timeout: int | No
                  .when(matched, F.col("n_time")).alias("receipt_time"),
                 F.when(F.col("status").startswith("superseded"), F.col("n_time"))
                  .alias("replaced_by_time"),
-                F.col("side"), F.col("event_time")))
+                F.col("side"), F.col("event_time"),
+                F.col("n_side").isNull().alias("ends_key"), *extra))
 
 
-def _cold_path(rows: DataFrame, order_cols: list[Column], order_timeout, receipt_timeout) -> DataFrame:
+def _cold_path(rows: DataFrame, order_cols: list[Column], order_timeout, receipt_timeout,
+               tiebreak: list[str]) -> DataFrame:
     """Keys windowed whole: one exchange on the key, one sort."""
     w = Window.partitionBy("pay_order_no").orderBy(*order_cols)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -172,11 +175,11 @@ def _cold_path(rows: DataFrame, order_cols: list[Column], order_timeout, receipt
     positioned = flagged.withColumn(
         "run_start", F.max(F.when(F.col("flag"), F.col("rn"))).over(running))
     waiting = positioned.where(((F.col("rn") - F.col("run_start")) % 2) == 0)
-    return _label(waiting, order_timeout, receipt_timeout)
+    return _label(waiting, order_timeout, receipt_timeout, tiebreak)
 
 
 def _hot_path(rows: DataFrame, order_cols: list[Column], order_timeout, receipt_timeout,
-              bucket_seconds: int) -> DataFrame:
+              tiebreak: list[str], bucket_seconds: int) -> DataFrame:
     """Hot keys windowed per time bucket, stitched across buckets by per-bucket summaries."""
     rows = rows.withColumn("bucket", F.floor(F.col("event_time") / F.lit(bucket_seconds)))
     seg = ["pay_order_no", "bucket"]
@@ -238,7 +241,7 @@ def _hot_path(rows: DataFrame, order_cols: list[Column], order_timeout, receipt_
                            F.when(is_last, F.col("next_first.order_no")).otherwise(F.col("n_order_no")))
                .withColumn("n_channel_code",
                            F.when(is_last, F.col("next_first.channel_code")).otherwise(F.col("n_channel_code"))))
-    return _label(waiting, order_timeout, receipt_timeout)
+    return _label(waiting, order_timeout, receipt_timeout, tiebreak)
 
 
 def reconcile_detail(timeline: DataFrame, order_timeout: int | None = None,
@@ -253,7 +256,8 @@ def reconcile_detail(timeline: DataFrame, order_timeout: int | None = None,
 
     Returns the result columns plus ``replaced_by_time`` (for superseded rows),
     ``side`` and ``event_time`` of the record the row is about (for matched rows,
-    the earlier of the two).
+    the earlier of the two), ``ends_key`` (no later record of the key exists) and
+    the ``tiebreak`` columns of that record.
     """
     tiebreak = list(tiebreak or [])
     base = timeline.select(*TIMELINE_COLUMNS, *tiebreak)
@@ -265,16 +269,17 @@ def reconcile_detail(timeline: DataFrame, order_timeout: int | None = None,
         *base.columns,
         *[F.lit(None).cast(t).alias(c) for c, t in
           [("n_side", "string"), ("n_time", "long"), ("n_order_no", "string"),
-           ("n_channel_code", "string")]]), order_timeout, receipt_timeout)
+           ("n_channel_code", "string")]]), order_timeout, receipt_timeout, tiebreak)
 
     if skew is None:
-        return _cold_path(keyed, order_cols, order_timeout, receipt_timeout).unionByName(loners)
+        return _cold_path(keyed, order_cols, order_timeout, receipt_timeout, tiebreak) \
+            .unionByName(loners)
 
     flagged = keyed.join(F.broadcast(hot_keys(keyed, skew)), "pay_order_no", "left")
     cold = flagged.where(F.col("is_hot").isNull()).drop("is_hot")
     hot = flagged.where(F.col("is_hot")).drop("is_hot")
-    return (_cold_path(cold, order_cols, order_timeout, receipt_timeout)
-            .unionByName(_hot_path(hot, order_cols, order_timeout, receipt_timeout,
+    return (_cold_path(cold, order_cols, order_timeout, receipt_timeout, tiebreak)
+            .unionByName(_hot_path(hot, order_cols, order_timeout, receipt_timeout, tiebreak,
                                    skew.bucket_seconds))
             .unionByName(loners))
 
