@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reckon.operators.ordering import max_before
 from reckon.operators.reconcile import RESULT_COLUMNS, STATUSES, paid_orders, reconcile
+from reckon.plans.payments import detail_sql
 from reckon.session import scratch_dir
 from reckon.sources.feeds import ingest_feed, parse_lines
 from reckon.sources.sinks import read_split, write_split
@@ -165,3 +166,18 @@ def order_pay_check(spark: SparkSession, tables_dir: str, folder: str | None = N
     outcomes = os.path.join(folder, "outcomes")
     write_split(result, outcomes, "status", STATUSES)
     return read_split(spark, outcomes).select(*RESULT_COLUMNS)
+
+
+
+#: Orders and receipts parsed from the lines, unpaid orders dropped: the matcher's input.
+LINE_TIMELINE_SQL = _PARSED_SQL + """
+SELECT 'order' AS side, f[2] AS pay_order_no, f[1] AS order_no, CAST(NULL AS VARCHAR) AS channel_code,
+       num AS event_time, file_name, line_no
+FROM parsed WHERE feed = 'order' AND num IS NOT NULL AND f[2] <> ''
+UNION ALL
+SELECT 'receipt', f[1], NULL, f[2], num, file_name, line_no
+FROM parsed WHERE feed = 'receipt' AND num IS NOT NULL"""
+
+_LINE_DETAIL_SQL = detail_sql(None, None, LINE_TIMELINE_SQL, "file_name, line_no")
+ORDER_PAY_CHECK_SQL = (f"SELECT pay_order_no, status, order_no, order_time, channel_code, receipt_time "
+                       f"FROM ({_LINE_DETAIL_SQL})")

@@ -209,8 +209,20 @@ def day_folder(folder: str, day) -> str:
     return os.path.join(folder, f"day={day}")
 
 
-def _detail_sql(order_timeout: int | None, receipt_timeout: int | None) -> str:
-    """DuckDB statement of the matcher's result rows with side, event_time and replaced_by_time."""
+_PAY_TIMELINE_SQL = """
+  SELECT 'order' AS side, pay_order_no, order_no, CAST(NULL AS VARCHAR) AS channel_code, event_time, arrived_at
+  FROM pay_orders WHERE order_no IS NOT NULL AND pay_order_no IS NOT NULL AND pay_order_no <> ''
+  UNION ALL
+  SELECT 'receipt', pay_order_no, NULL, channel_code, event_time, arrived_at FROM pay_receipts"""
+
+
+def detail_sql(order_timeout: int | None, receipt_timeout: int | None,
+               timeline_sql: str = _PAY_TIMELINE_SQL, tiebreak: str = "arrived_at NULLS FIRST") -> str:
+    """DuckDB statement of the matcher's result rows with side, event_time and replaced_by_time.
+
+    ``timeline_sql`` yields ``side, pay_order_no, order_no, channel_code, event_time``
+    and the columns ``tiebreak`` orders by.
+    """
 
     def expired(nxt: str, waiting_time: str, waiting_side: str) -> str:
         parts = []
@@ -221,18 +233,14 @@ def _detail_sql(order_timeout: int | None, receipt_timeout: int | None) -> str:
         return "coalesce(" + " OR ".join(parts) + ", FALSE)" if parts else "FALSE"
 
     return f"""
-WITH timeline AS (
-  SELECT 'order' AS side, pay_order_no, order_no, CAST(NULL AS VARCHAR) AS channel_code, event_time, arrived_at
-  FROM pay_orders WHERE order_no IS NOT NULL AND pay_order_no IS NOT NULL AND pay_order_no <> ''
-  UNION ALL
-  SELECT 'receipt', pay_order_no, NULL, channel_code, event_time, arrived_at FROM pay_receipts),
+WITH timeline AS ({timeline_sql}),
 seq AS (
   SELECT *, row_number() OVER w AS rn, lag(side) OVER w AS p_side, lag(event_time) OVER w AS p_time,
          lead(side) OVER w AS n_side, lead(event_time) OVER w AS n_time,
          lead(order_no) OVER w AS n_order_no, lead(channel_code) OVER w AS n_channel_code
   FROM timeline WHERE pay_order_no IS NOT NULL AND event_time IS NOT NULL
   WINDOW w AS (PARTITION BY pay_order_no ORDER BY event_time, CASE WHEN side = 'order' THEN 0 ELSE 1 END,
-               order_no NULLS FIRST, channel_code NULLS FIRST, arrived_at NULLS FIRST)),
+               order_no NULLS FIRST, channel_code NULLS FIRST, {tiebreak})),
 runs AS (
   SELECT *, max(CASE WHEN p_side IS NULL OR p_side = side OR {expired('event_time', 'p_time', 'p_side')}
                      THEN rn END) OVER (PARTITION BY pay_order_no ORDER BY rn ROWS UNBOUNDED PRECEDING) AS run_start
@@ -258,8 +266,8 @@ FROM detail"""
 
 
 #: Matcher rows with no timeout, and with 5-second timeouts, in DuckDB SQL.
-RECONCILE_DETAIL_SQL = _detail_sql(None, None)
-RECONCILE_WITHIN_DETAIL_SQL = _detail_sql(DEFAULT_TIMEOUT, DEFAULT_TIMEOUT)
+RECONCILE_DETAIL_SQL = detail_sql(None, None)
+RECONCILE_WITHIN_DETAIL_SQL = detail_sql(DEFAULT_TIMEOUT, DEFAULT_TIMEOUT)
 
 _RESULT = "pay_order_no, status, order_no, order_time, channel_code, receipt_time"
 
@@ -318,9 +326,9 @@ c AS (SELECT pay_order_no AS receipt_key, channel_code, receipt_time, upper(trim
 SELECT receipt_key, order_key, order_no, order_time, channel_code, receipt_time
 FROM c JOIN o USING (norm) WHERE norm <> '' AND receipt_key <> order_key"""
 
-WAITING_AT_TIME_SQL = _detail_sql(DEFAULT_TIMEOUT, DEFAULT_TIMEOUT).replace(
+WAITING_AT_TIME_SQL = detail_sql(DEFAULT_TIMEOUT, DEFAULT_TIMEOUT, _PAY_TIMELINE_SQL.replace(
     "FROM pay_orders WHERE", "FROM pay_orders WHERE event_time <= 1773014400 AND").replace(
-    "FROM pay_receipts),", "FROM pay_receipts WHERE event_time <= 1773014400),")
+    "FROM pay_receipts", "FROM pay_receipts WHERE event_time <= 1773014400"))
 WAITING_AT_TIME_SQL = f"""
 WITH d AS ({WAITING_AT_TIME_SQL})
 SELECT pay_order_no, side, order_no, channel_code, event_time, event_time + 5 AS deadline
