@@ -122,8 +122,8 @@ def hot_keys(timeline: DataFrame, skew: SkewSettings) -> DataFrame:
 
 
 def _order_columns(tiebreak: list[str]) -> list[Column]:
-    side_rank = F.when(F.col("side") == F.lit(ORDER), F.lit(0)).otherwise(F.lit(1))
-    cols = [F.col("event_time").asc_nulls_first(), side_rank.asc(),
+    """Per-key record order; ``side_rank`` (orders 0, receipts 1) is a materialised column."""
+    cols = [F.col("event_time").asc_nulls_first(), F.col("side_rank").asc(),
             F.col("order_no").asc_nulls_first(), F.col("channel_code").asc_nulls_first()]
     return cols + [F.col(c).asc_nulls_first() for c in tiebreak]
 
@@ -158,22 +158,25 @@ def _label(rows: DataFrame, order_timeout: int | None, receipt_timeout: int | No
                 F.col("n_side").isNull().alias("ends_key"), *extra))
 
 
+def _neighbours(w) -> list[Column]:
+    """Row number, the previous row's side and time, and the next row's fields, over ``w``."""
+    return [F.row_number().over(w).alias("rn"),
+            F.lag("side").over(w).alias("p_side"), F.lag("event_time").over(w).alias("p_time"),
+            F.lead("side").over(w).alias("n_side"), F.lead("event_time").over(w).alias("n_time"),
+            F.lead("order_no").over(w).alias("n_order_no"),
+            F.lead("channel_code").over(w).alias("n_channel_code")]
+
+
 def _cold_path(rows: DataFrame, order_cols: list[Column], order_timeout, receipt_timeout,
                tiebreak: list[str]) -> DataFrame:
-    """Keys windowed whole: one exchange on the key, one sort."""
+    """Keys windowed whole: one exchange on the key and one sort feed both window passes."""
     w = Window.partitionBy("pay_order_no").orderBy(*order_cols)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    p_side, p_time = F.lag("side").over(w), F.lag("event_time").over(w)
-    flagged = (rows
-               .withColumn("rn", F.row_number().over(w))
-               .withColumn("flag", p_side.isNull() | (p_side == F.col("side"))
-                           | _expired(F.col("event_time"), p_time, p_side, order_timeout, receipt_timeout))
-               .withColumn("n_side", F.lead("side").over(w))
-               .withColumn("n_time", F.lead("event_time").over(w))
-               .withColumn("n_order_no", F.lead("order_no").over(w))
-               .withColumn("n_channel_code", F.lead("channel_code").over(w)))
-    positioned = flagged.withColumn(
-        "run_start", F.max(F.when(F.col("flag"), F.col("rn"))).over(running))
+    seq = rows.select("*", *_neighbours(w))
+    flag = (F.col("p_side").isNull() | (F.col("p_side") == F.col("side"))
+            | _expired(F.col("event_time"), F.col("p_time"), F.col("p_side"),
+                       order_timeout, receipt_timeout))
+    positioned = seq.select("*", F.max(F.when(flag, F.col("rn"))).over(running).alias("run_start"))
     waiting = positioned.where(((F.col("rn") - F.col("run_start")) % 2) == 0)
     return _label(waiting, order_timeout, receipt_timeout, tiebreak)
 
@@ -186,20 +189,13 @@ def _hot_path(rows: DataFrame, order_cols: list[Column], order_timeout, receipt_
     w = Window.partitionBy(*seg).orderBy(*order_cols)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    p_side, p_time = F.lag("side").over(w), F.lag("event_time").over(w)
-    local = (rows
-             .withColumn("rn", F.row_number().over(w))
-             .withColumn("cnt", F.count(F.lit(1)).over(whole))
-             # flags of rows 2.. are local; row 1 depends on the previous bucket
-             .withColumn("flag", p_side.isNotNull() & (
-                 (p_side == F.col("side"))
-                 | _expired(F.col("event_time"), p_time, p_side, order_timeout, receipt_timeout)))
-             .withColumn("n_side", F.lead("side").over(w))
-             .withColumn("n_time", F.lead("event_time").over(w))
-             .withColumn("n_order_no", F.lead("order_no").over(w))
-             .withColumn("n_channel_code", F.lead("channel_code").over(w)))
-    local = local.withColumn(
-        "local_start", F.max(F.when(F.col("flag"), F.col("rn"))).over(running))
+    seq = rows.select("*", *_neighbours(w), F.count(F.lit(1)).over(whole).alias("cnt"))
+    # flags of rows 2.. are local; row 1 depends on the previous bucket's last row
+    flag = F.col("p_side").isNotNull() & (
+        (F.col("p_side") == F.col("side"))
+        | _expired(F.col("event_time"), F.col("p_time"), F.col("p_side"), order_timeout, receipt_timeout))
+    local = seq.withColumn("flag", flag)
+    local = local.select("*", F.max(F.when(F.col("flag"), F.col("rn"))).over(running).alias("local_start"))
 
     edge = F.struct("side", "event_time", "order_no", "channel_code")
     summary = (local.groupBy(*seg).agg(
@@ -260,7 +256,8 @@ def reconcile_detail(timeline: DataFrame, order_timeout: int | None = None,
     the ``tiebreak`` columns of that record.
     """
     tiebreak = list(tiebreak or [])
-    base = timeline.select(*TIMELINE_COLUMNS, *tiebreak)
+    side_rank = F.when(F.col("side") == F.lit(ORDER), F.lit(0)).otherwise(F.lit(1))
+    base = timeline.select(*TIMELINE_COLUMNS, *tiebreak, side_rank.alias("side_rank"))
     keyed = base.where(F.col("pay_order_no").isNotNull() & F.col("event_time").isNotNull())
     order_cols = _order_columns(tiebreak)
 
