@@ -28,6 +28,7 @@ from reckon.operators.reconcile import (
     ORDER, RESULT_COLUMNS, TIMELINE_COLUMNS, UNMATCHED_ORDER, UNMATCHED_RECEIPT, reconcile_detail)
 from reckon.plans.payments import DEFAULT_TIMEOUT, TIEBREAK, payment_timeline
 from reckon.session import scratch_dir
+from reckon.sources.sinks import write_split
 
 #: Partition name of the final run (records without a plausible event time).
 TAIL_RUN = "tail"
@@ -49,7 +50,9 @@ def run_day(spark: SparkSession, rows: DataFrame, carry: DataFrame | None, folde
     """Reconcile one run's rows plus carried records; write its output and carried state.
 
     Records still waiting whose deadline is not before ``next_start`` are carried
-    (``next_start=None`` closes everything).  Returns the carried records, read back.
+    (``next_start=None`` closes everything).  Output and carried records are
+    written in one pass to ``<folder>/day=<run>/part=output|state``; a rerun
+    replaces both.  Returns the carried records, read back.
     """
     cols = TIMELINE_COLUMNS + TIEBREAK
     run_input = rows.select(*cols) if carry is None else rows.select(*cols).unionByName(carry)
@@ -58,12 +61,13 @@ def run_day(spark: SparkSession, rows: DataFrame, carry: DataFrame | None, folde
         keep = F.lit(False)
     else:
         keep = _waiting() & (F.col("event_time") + F.lit(timeout) >= F.lit(next_start))
-    detail = detail.withColumn("carried", keep)
-    out_dir = os.path.join(folder, "output", f"day={run}")
-    state_dir = os.path.join(folder, "state", f"day={run}")
-    detail.where(~F.col("carried")).select(*RESULT_COLUMNS).write.mode("overwrite").parquet(out_dir)
-    detail.where(F.col("carried")).select(*cols).write.mode("overwrite").parquet(state_dir)
-    return spark.read.parquet(state_dir)
+    placed = detail.select(
+        *RESULT_COLUMNS, *[F.col(c).alias(f"carry_{c}") for c in cols],
+        F.when(keep, F.lit("state")).otherwise(F.lit("output")).alias("part"))
+    run_dir = os.path.join(folder, f"day={run}")
+    write_split(placed, run_dir, "part", ["output", "state"])
+    state = spark.read.parquet(os.path.join(run_dir, "part=state"))
+    return state.select(*[F.col(f"carry_{c}").alias(c) for c in cols])
 
 
 def reconcile_incremental(spark: SparkSession, tables_dir: str, folder: str | None = None,
@@ -80,7 +84,7 @@ def reconcile_incremental(spark: SparkSession, tables_dir: str, folder: str | No
         carry = run_day(spark, rows, carry, folder, day.isoformat(), start + 86400, timeout)
     rest = timeline.where(t.isNull() | ~plausible)
     run_day(spark, rest, carry, folder, TAIL_RUN, None, timeout)
-    return spark.read.parquet(os.path.join(folder, "output")).select(*RESULT_COLUMNS)
+    return spark.read.parquet(os.path.join(folder, "day=*", "part=output")).select(*RESULT_COLUMNS)
 
 
 OPEN_COLUMNS = ["pay_order_no", "side", "order_no", "channel_code", "event_time"]

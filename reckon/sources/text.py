@@ -44,7 +44,8 @@ def read_text_files(spark: SparkSession, folder: str, charset: str = "UTF-8",
 
     ``charset`` is any Java character-set name (``UTF-8``, ``ISO-8859-1``, ...).
     A file's lines are the pieces between line feeds, so lines joined by line
-    feeds (with no final one) read back exactly, empty lines included.
+    feeds (with no final one) read back exactly, empty lines included.  A
+    zero-byte file holds no lines (Spark lists no content for it).
     """
     reader = spark.read.option("recursiveFileLookup", True)
     if pattern:
