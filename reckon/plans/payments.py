@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reckon.functions.render import order_line, receipt_line
 from reckon.functions.times import epoch_to_ts, floor_seconds, utc_day
 from reckon.operators.reconcile import (
     MATCHED, RESULT_COLUMNS, STATUSES, UNMATCHED_ORDER, UNMATCHED_RECEIPT, SkewSettings,
@@ -205,8 +206,21 @@ def near_miss_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "receipt_time"))
 
 
-def day_folder(folder: str, day) -> str:
-    return os.path.join(folder, f"day={day}")
+def unmatched_alert_lines(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The two alert outputs of :func:`reconcile` rendered in the record export format.
+
+    Unmatched orders become ``OrderEvent{...}`` lines and unmatched receipts
+    ``ReceiptEvent{...}`` lines, written as text under ``<folder>/output=<status>``
+    in one pass and read back with the output they came from.
+    """
+    folder = folder or scratch_dir(spark, "unmatched_alert_lines")
+    r = reconcile(spark, tables_dir).where(F.col("status").isin(UNMATCHED_ORDER, UNMATCHED_RECEIPT))
+    line = F.when(F.col("status") == UNMATCHED_ORDER,
+                  order_line(F.col("order_no"), F.col("pay_order_no"), F.col("order_time"))) \
+        .otherwise(receipt_line(F.col("pay_order_no"), F.col("channel_code"), F.col("receipt_time")))
+    r.select(F.col("status").alias("output"), line.alias("value")) \
+        .write.mode("overwrite").partitionBy("output").text(folder)
+    return spark.read.option("lineSep", "\n").text(folder).select("output", F.col("value").alias("line"))
 
 
 _PAY_TIMELINE_SQL = """
@@ -337,3 +351,15 @@ FROM d WHERE status LIKE 'unmatched%' AND pay_order_no IS NOT NULL AND event_tim
                   AND o.event_time <= 1773014400 AND o.event_time > d.event_time)
   AND NOT EXISTS (SELECT 1 FROM pay_receipts r WHERE r.pay_order_no = d.pay_order_no
                   AND r.event_time <= 1773014400 AND r.event_time > d.event_time)"""
+
+UNMATCHED_ALERT_LINES_SQL = f"""
+SELECT status AS output,
+       CASE WHEN status = 'unmatched_order'
+            THEN format('OrderEvent{{{{orderNo=''{{}}'', payOrderNo=''{{}}'', eventTime={{}}}}}}',
+                        coalesce(order_no, 'null'), coalesce(pay_order_no, 'null'),
+                        coalesce(CAST(order_time AS VARCHAR), 'null'))
+            ELSE format('ReceiptEvent{{{{payOrderNo=''{{}}'', channelCode=''{{}}'', eventTime={{}}}}}}',
+                        coalesce(pay_order_no, 'null'), coalesce(channel_code, 'null'),
+                        coalesce(CAST(receipt_time AS VARCHAR), 'null'))
+       END AS line
+FROM ({RECONCILE_SQL}) WHERE status IN ('unmatched_order', 'unmatched_receipt')"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reckon.functions.render import word_count_line
 from reckon.functions.tokens import tokenize as tokenize_lines
 from reckon.operators import words
 from reckon.operators.ordering import max_before
@@ -92,6 +93,18 @@ ranked AS (
 SELECT window_start, CAST(rank AS INTEGER) AS rank, word, count FROM ranked WHERE rank <= 3"""
 
 
+def window_word_count_lines(spark: SparkSession, tables_dir: str, size: int = 5,
+                            slide: int = 1) -> DataFrame:
+    """Sliding-window word counts rendered as ``word : count`` result lines, with window bounds."""
+    counts = words.windowed_word_count(text_lines(spark, tables_dir), "received_at", size, slide)
+    return counts.select("window_start", "window_end",
+                         word_count_line(F.col("word"), F.col("count")).alias("line"))
+
+
+WINDOW_WORD_COUNT_LINES_SQL = f"""
+SELECT window_start, window_end, word || ' : ' || count AS line FROM ({SLIDING_WORD_COUNT_SQL})"""
+
+
 def distinct_words_per_window_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour of arrival time: tokens and an estimate of distinct words."""
     return words.distinct_words_approx(text_lines(spark, tables_dir), "received_at", 3600)

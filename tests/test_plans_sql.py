@@ -17,6 +17,8 @@ CASES = [
     (pm.hourly_match_rate, pm.HOURLY_MATCH_RATE_SQL), (pm.unmatched_by_channel, pm.UNMATCHED_BY_CHANNEL_SQL),
     (pm.match_latency_stats, pm.MATCH_LATENCY_STATS_SQL), (pm.near_miss_keys, pm.NEAR_MISS_KEYS_SQL),
     (pm.timeout_alerts_batch, pm.TIMEOUT_ALERTS_SQL),
+    (pm.unmatched_alert_lines, pm.UNMATCHED_ALERT_LINES_SQL),
+    (tf.window_word_count_lines, tf.WINDOW_WORD_COUNT_LINES_SQL),
     (incremental.reconcile_incremental, pm.RECONCILE_INCREMENTAL_SQL),
     (fh.paid_orders, fh.PAID_ORDERS_SQL), (fh.merged_feeds, fh.MERGE_FEEDS_SQL),
     (fh.event_times, fh.EVENT_TIME_SQL), (fh.report_lines, fh.REPORT_LINES_SQL),
