@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reckon.operators.ordering import max_before
-from reckon.operators.reconcile import RESULT_COLUMNS, STATUSES, paid_orders, reconcile
+from reckon.operators.reconcile import RESULT_COLUMNS, STATUSES, reconcile_detail
 from reckon.plans.payments import detail_sql
 from reckon.session import scratch_dir
-from reckon.sources.feeds import ingest_feed, parse_lines
+from reckon.sources.feeds import feed_timeline, ingest_feed, parse_lines
 from reckon.sources.sinks import read_split, write_split
 from reckon.sources.tables import feed_lines
 
@@ -144,14 +144,6 @@ ranked AS (
 SELECT file_name, feed, same_as, lines FROM ranked WHERE n >= 2 AND file_name <> same_as"""
 
 
-def line_records(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Typed orders, typed receipts and quarantined lines of ``feed_lines``."""
-    lines = feed_lines(spark, tables_dir)
-    orders, bad_orders = ingest_feed(lines, "order")
-    receipts, bad_receipts = ingest_feed(lines, "receipt")
-    return orders, receipts, bad_orders.unionByName(bad_receipts)
-
-
 def order_pay_check(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The reconciliation job end to end from landed CSV lines.
 
@@ -160,9 +152,9 @@ def order_pay_check(spark: SparkSession, tables_dir: str, folder: str | None = N
     quarantine.  Returns all outcomes read back.
     """
     folder = folder or scratch_dir(spark, "order_pay_check")
-    orders, receipts, bad = line_records(spark, tables_dir)
+    timeline, bad = feed_timeline(feed_lines(spark, tables_dir), LINE_TIEBREAK)
     bad.write.mode("overwrite").parquet(os.path.join(folder, "quarantine"))
-    result = reconcile(paid_orders(orders), receipts, tiebreak=LINE_TIEBREAK)
+    result = reconcile_detail(timeline, None, None, LINE_TIEBREAK).select(*RESULT_COLUMNS)
     outcomes = os.path.join(folder, "outcomes")
     write_split(result, outcomes, "status", STATUSES)
     return read_split(spark, outcomes).select(*RESULT_COLUMNS)

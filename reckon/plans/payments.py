@@ -190,7 +190,12 @@ def reconcile_audit_sample(spark: SparkSession, tables_dir: str, fraction: float
 
 
 def near_miss_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unmatched receipts whose key equals an unmatched order's once case and outer spaces go."""
+    """Unmatched receipts whose key equals an unmatched order's once case and outer spaces go.
+
+    Distinct key spellings are paired first (few per normalised key), and rows
+    are joined to those pairs afterwards, so records sharing one exact key are
+    never paired with each other only to be thrown away.
+    """
     r = reconcile(spark, tables_dir)
     norm = F.upper(F.trim(F.col("pay_order_no")))
     orders = (r.where(F.col("status") == UNMATCHED_ORDER)
@@ -200,8 +205,12 @@ def near_miss_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .select(F.col("pay_order_no").alias("receipt_key"), "channel_code", "receipt_time",
                         norm.alias("norm")))
     usable = F.col("norm").isNotNull() & (F.col("norm") != F.lit(""))
-    return (receipts.where(usable).join(orders.where(usable), "norm")
-            .where(F.col("receipt_key") != F.col("order_key"))
+    key_pairs = (receipts.where(usable).select("norm", "receipt_key").distinct()
+                 .join(orders.where(usable).select("norm", "order_key").distinct(), "norm")
+                 .where(F.col("receipt_key") != F.col("order_key"))
+                 .select("receipt_key", "order_key"))
+    return (receipts.drop("norm").join(key_pairs, "receipt_key")
+            .join(orders.drop("norm"), "order_key")
             .select("receipt_key", "order_key", "order_no", "order_time", "channel_code",
                     "receipt_time"))
 

@@ -62,3 +62,22 @@ def ingest_feed(feed_lines: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]
     keep = ["file_name", "line_no"]
     parsed = parse_lines(feed_lines.where(F.col("feed") == F.lit(feed)), keep + ["feed"])
     return typed_rows(parsed, feed, keep), quarantine(parsed, keep + ["feed"])
+
+
+def feed_timeline(feed_lines: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Valid lines of both feeds as one matcher timeline from a single parse, plus the quarantine.
+
+    Order lines with an empty payment number are left out (unpaid orders).  The
+    timeline has ``side, pay_order_no, order_no, channel_code, event_time`` and
+    the ``keep`` columns (by default ``file_name, line_no``).
+    """
+    keep = list(keep or ["file_name", "line_no"])
+    parsed = parse_lines(feed_lines, keep + ["feed"])
+    is_order = F.col("feed") == F.lit("order")
+    timeline = (parsed.where(F.col("reason").isNull() & (~is_order | (F.col("f2") != F.lit(""))))
+                .select(F.col("feed").alias("side"),
+                        F.when(is_order, F.col("f2")).otherwise(F.col("f1")).alias("pay_order_no"),
+                        F.when(is_order, F.col("f1")).alias("order_no"),
+                        F.when(~is_order, F.col("f2")).alias("channel_code"),
+                        F.col("number").alias("event_time"), *keep))
+    return timeline, quarantine(parsed, keep + ["feed"])
