@@ -117,3 +117,20 @@ def test_feed_dedup_passes_each_distinct_row_once(spark):
     got = spark.read.parquet(os.path.join(base, "out"))
     assert got.count() == 5
     assert got.where(F.col("side") == "receipt").count() == 2
+
+
+def test_ascending_watermark_drops_and_reports_late_rows(spark):
+    from reckon.streaming.watermarks import ascending_watermark, rows_dropped_by_watermark
+
+    base = tempfile.mkdtemp(prefix="reckon-wm-")
+    schema = "pay_order_no string, event_time bigint"
+    # the second file holds one row far behind the first file's times
+    spark.createDataFrame([("a", 1000), ("b", 1001)], schema).write.parquet(os.path.join(base, "in", "p0"))
+    spark.createDataFrame([("c", 10), ("d", 1002)], schema).write.parquet(os.path.join(base, "in", "p1"))
+    stream = (spark.readStream.schema(schema).option("recursiveFileLookup", True)
+              .option("maxFilesPerTrigger", 1).parquet(os.path.join(base, "in")))
+    counts = ascending_watermark(stream).groupBy(F.window("event_ts", "1 second")).count()
+    query = (counts.writeStream.outputMode("update").format("memory").queryName("wm_counts")
+             .option("checkpointLocation", os.path.join(base, "chk")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert rows_dropped_by_watermark(query) == 1
