@@ -21,11 +21,6 @@ def ascending_watermark(df: DataFrame, seconds_col: str = "event_time", ts_col:
 
 def rows_dropped_by_watermark(query: StreamingQuery) -> int:
     """Rows the query's stateful operators dropped as late, over its recent progress reports."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else \
-                (progress.stateOperators or []):
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else \
-                getattr(op, "numRowsDroppedByWatermark", 0)
-            total += int(value or 0)
-    return total
+    return sum(int(op.numRowsDroppedByWatermark or 0)
+               for progress in query.recentProgress
+               for op in (progress.stateOperators or []))

@@ -54,3 +54,24 @@ def test_job_equals_statement(spark, data_dir, scale, job, sql):
     want_cols, want = duck_rows(tables_dir, sql)
     assert got_cols == want_cols
     assert got == want
+
+
+@pytest.mark.parametrize("job", [c[0] for c in CASES], ids=[c[0].__name__ for c in CASES])
+def test_plan_runs_on_the_jvm_only(spark, data_dir, job):
+    """No Python evaluation and no cartesian product in any batch job's plan."""
+    plan = job(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    for marker in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert marker not in plan
+
+
+def test_partitioning_changes_nothing(spark, data_dir):
+    tables_dir = os.path.join(data_dir, "sf0.001")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(spark_rows(pm.reconcile_within(spark, tables_dir))[1])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
