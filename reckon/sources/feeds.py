@@ -22,7 +22,11 @@ FEED_FIELDS = {"order": ORDER_FIELDS, "receipt": RECEIPT_FIELDS}
 
 
 def _fields(value: Column) -> Column:
-    cleaned = F.regexp_replace(F.regexp_replace(value, "\\r\\z", ""), ",+\\z", "")
+    # plain string functions rather than regexes: Spark inlines this expression
+    # into pushed-down filters, where it is evaluated once per reference
+    no_cr = F.when(value.endswith("\r"), F.substring(value, F.lit(1), F.length(value) - 1)) \
+        .otherwise(value)
+    cleaned = F.rtrim(no_cr, F.lit(","))
     return F.when(cleaned == F.lit(""), F.array().cast("array<string>")) \
         .otherwise(F.split(cleaned, ",", -1))
 
