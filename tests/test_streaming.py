@@ -71,7 +71,8 @@ def _timeline_rows(n=400, seed=2):
     for i in range(n):
         side = rng.choice(["order", "receipt"])
         key = rng.choice([f"k{j}" for j in range(40)] + [None])
-        t = rng.choice([None] + list(range(0, 60)))
+        # times start well after the epoch: Spark's first watermark is the epoch itself
+        t = rng.choice([None] + list(range(1_000_000, 1_000_060)))
         rows.append((side, key, f"o{i}" if side == "order" else None,
                      rng.choice(["wechat", "alipay"]) if side == "receipt" else None, t, _ts(i)))
     return rows
@@ -134,3 +135,46 @@ def test_ascending_watermark_drops_and_reports_late_rows(spark):
              .option("checkpointLocation", os.path.join(base, "chk")).trigger(availableNow=True).start())
     query.awaitTermination()
     assert rows_dropped_by_watermark(query) == 1
+
+
+def test_decide_keeps_undecided_suffix():
+    from reckon.streaming.matcher import decide
+
+    def rec(side, t):
+        return {"side": side, "pay_order_no": "k", "order_no": "o" if side == "order" else None,
+                "channel_code": "c" if side == "receipt" else None, "event_time": t}
+
+    records = [rec("order", 0), rec("receipt", 3), rec("order", 10), rec("order", 12)]
+    done, rest = decide(records, watermark=11, order_timeout=5, receipt_timeout=5)
+    assert [d[1] for d in done] == ["matched"]
+    assert rest == records[2:]
+    done, rest = decide(records, watermark=100, order_timeout=5, receipt_timeout=5)
+    assert [d[1] for d in done] == ["matched", "superseded_order", "unmatched_order"] and not rest
+
+
+def test_bounded_matcher_equals_batch_within_lateness(spark):
+    from reckon.streaming.matcher import bounded_reconcile
+    from reckon.streaming.watermarks import rows_dropped_by_watermark
+
+    rows = _timeline_rows(seed=5)
+    # an end marker on its own key far in the future, landed last, closes every other key
+    marker = [("order", "zz-end", "o-end", None, 1_010_000, _ts(10_000))]
+    base = tempfile.mkdtemp(prefix="reckon-bounded-")
+    landing = os.path.join(base, "landing")
+    for i, part in enumerate([rows[:140], rows[140:280], rows[280:], marker]):
+        spark.createDataFrame(part, TIMELINE).write.parquet(os.path.join(landing, f"p{i}"))
+        stream = (spark.readStream.schema(TIMELINE).option("recursiveFileLookup", True)
+                  .option("maxFilesPerTrigger", 1).parquet(landing))
+        query = (bounded_reconcile(stream, "2 minutes").writeStream.format("parquet")
+                 .option("path", os.path.join(base, "out"))
+                 .option("checkpointLocation", os.path.join(base, "chk"))
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        assert query.exception() is None
+        assert rows_dropped_by_watermark(query) == 0
+    cols = ["pay_order_no", "status", "order_no", "order_time", "channel_code", "receipt_time"]
+    got = collections.Counter(tuple(r) for r in spark.read.parquet(os.path.join(base, "out"))
+                              .select(*cols).collect())
+    batch = reconcile_detail(spark.createDataFrame(rows, TIMELINE), 5, 5, ["arrived_at"])
+    want = collections.Counter(tuple(r) for r in batch.select(*cols).collect())
+    assert got == want
