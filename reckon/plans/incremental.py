@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from reckon.functions.times import utc_day
 from reckon.operators.profiles import PLAUSIBLE_FROM, PLAUSIBLE_UNTIL
 from reckon.operators.reconcile import (
-    ORDER, RESULT_COLUMNS, TIMELINE_COLUMNS, UNMATCHED_ORDER, UNMATCHED_RECEIPT, reconcile_detail)
+    RESULT_COLUMNS, TIMELINE_COLUMNS, UNMATCHED_ORDER, UNMATCHED_RECEIPT, reconcile_detail)
 from reckon.plans.payments import DEFAULT_TIMEOUT, TIEBREAK, payment_timeline
 from reckon.session import scratch_dir
 from reckon.sources.sinks import write_split

@@ -8,7 +8,6 @@ times, then by their other columns (``arrived_at`` last) ascending, nulls first.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
