@@ -26,7 +26,7 @@ from reckon.functions.times import utc_day
 from reckon.operators.profiles import PLAUSIBLE_FROM, PLAUSIBLE_UNTIL
 from reckon.operators.reconcile import (
     RESULT_COLUMNS, TIMELINE_COLUMNS, UNMATCHED_ORDER, UNMATCHED_RECEIPT, reconcile_detail)
-from reckon.plans.payments import DEFAULT_TIMEOUT, TIEBREAK, payment_timeline
+from reckon.plans.payments import DEFAULT_TIMEOUT, RECONCILE_DETAIL_SQL, TIEBREAK, payment_timeline
 from reckon.session import scratch_dir
 from reckon.sources.sinks import write_split
 
@@ -116,3 +116,9 @@ def open_payments_upsert(spark: SparkSession, tables_dir: str, folder: str | Non
     return table.select(*OPEN_COLUMNS)
 
 
+
+
+#: The table after the last batch: every record still waiting at the end, one per key.
+OPEN_PAYMENTS_UPSERT_SQL = f"""
+SELECT pay_order_no, side, order_no, channel_code, event_time FROM ({RECONCILE_DETAIL_SQL})
+WHERE status LIKE 'unmatched%' AND pay_order_no IS NOT NULL AND event_time IS NOT NULL"""
