@@ -120,7 +120,7 @@ FEED_ARRIVAL_LAG_SQL = _FEEDS_SQL + """
 , lagged AS (
   SELECT side, arrived_at, epoch_us(arrived_at) / 1e6 - event_time AS lag FROM feeds
   WHERE event_time IS NOT NULL)
-SELECT side, make_timestamp((epoch_us(arrived_at) // 3600000000) * 3600000000) AS hour_start,
+SELECT side, to_timestamp(floor(epoch_us(arrived_at) / 3600000000) * 3600) AS hour_start,
        count(*) AS rows, count(*) FILTER (WHERE lag > 60) AS late_rows, max(lag) AS max_lag_seconds
 FROM lagged GROUP BY ALL"""
 
@@ -130,7 +130,7 @@ def feed_volume_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FEED_VOLUME_PER_MINUTE_SQL = _FEEDS_SQL + """
-SELECT side, to_timestamp((event_time // 60) * 60) AS minute_start, count(*) AS rows
+SELECT side, to_timestamp(floor(event_time / 60) * 60) AS minute_start, count(*) AS rows
 FROM feeds WHERE event_time IS NOT NULL GROUP BY ALL"""
 
 
@@ -142,7 +142,7 @@ DAILY_FEED_SUMMARY_SQL = _FEEDS_SQL + """
 , distinct_rows AS (
   SELECT side, pay_order_no, order_no, channel_code, event_time, arrived_at, count(*) AS copies
   FROM feeds GROUP BY ALL)
-SELECT side, CAST(to_timestamp((event_time // 86400) * 86400) AS DATE) AS day,
+SELECT side, DATE '1970-01-01' + CAST(floor(event_time / 86400) AS INTEGER) AS day,
        sum(copies) AS rows, count(DISTINCT pay_order_no) AS distinct_keys,
        coalesce(sum(copies) FILTER (WHERE pay_order_no IS NULL), 0) AS null_keys,
        sum(copies) - count(*) AS extra_copies
@@ -154,7 +154,7 @@ def unpaid_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 UNPAID_ORDER_COUNTS_SQL = """
-SELECT CAST(to_timestamp((event_time // 86400) * 86400) AS DATE) AS day, count(*) AS orders,
+SELECT DATE '1970-01-01' + CAST(floor(event_time / 86400) AS INTEGER) AS day, count(*) AS orders,
        count(*) FILTER (WHERE pay_order_no = '') AS unpaid_empty,
        count(*) FILTER (WHERE pay_order_no IS NULL) AS unpaid_null
 FROM pay_orders GROUP BY ALL"""
@@ -221,6 +221,6 @@ def sliding_receipt_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SLIDING_RECEIPT_COUNTS_SQL = """
-SELECT (event_time // 60) * 60 - 60 * k AS window_start, channel_code, count(*) AS receipts
+SELECT CAST(floor(event_time / 60) AS BIGINT) * 60 - 60 * k AS window_start, channel_code, count(*) AS receipts
 FROM pay_receipts, range(5) AS t(k)
 WHERE event_time IS NOT NULL GROUP BY ALL"""

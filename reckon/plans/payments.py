@@ -316,18 +316,18 @@ WHERE status LIKE 'unmatched%' AND pay_order_no IS NOT NULL AND event_time IS NO
 RECONCILE_INCREMENTAL_SQL = RECONCILE_WITHIN_SQL
 
 RECONCILE_STATUS_COUNTS_SQL = f"""
-SELECT CAST(to_timestamp((least(order_time, receipt_time) // 86400) * 86400) AS DATE) AS day, status,
+SELECT DATE '1970-01-01' + CAST(floor(least(order_time, receipt_time) / 86400) AS INTEGER) AS day, status,
        count(*) AS rows
 FROM ({RECONCILE_WITHIN_SQL}) GROUP BY ALL"""
 
 HOURLY_MATCH_RATE_SQL = f"""
-SELECT to_timestamp((order_time // 3600) * 3600) AS hour_start, count(*) AS paid_orders,
+SELECT to_timestamp(floor(order_time / 3600) * 3600) AS hour_start, count(*) AS paid_orders,
        count(*) FILTER (WHERE status = 'matched') AS matched_orders,
        count(*) FILTER (WHERE status = 'matched') / count(*) AS match_rate
 FROM ({RECONCILE_WITHIN_SQL}) WHERE order_time IS NOT NULL GROUP BY ALL"""
 
 UNMATCHED_BY_CHANNEL_SQL = f"""
-SELECT CAST(to_timestamp((receipt_time // 86400) * 86400) AS DATE) AS day, channel_code,
+SELECT DATE '1970-01-01' + CAST(floor(receipt_time / 86400) AS INTEGER) AS day, channel_code,
        count(*) AS receipts, count(*) FILTER (WHERE status = 'unmatched_receipt') AS unmatched
 FROM ({RECONCILE_WITHIN_SQL}) WHERE receipt_time IS NOT NULL GROUP BY ALL"""
 
