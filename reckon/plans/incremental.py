@@ -28,7 +28,7 @@ from reckon.operators.reconcile import (
     RESULT_COLUMNS, TIMELINE_COLUMNS, UNMATCHED_ORDER, UNMATCHED_RECEIPT, reconcile_detail)
 from reckon.plans.payments import DEFAULT_TIMEOUT, RECONCILE_DETAIL_SQL, TIEBREAK, payment_timeline
 from reckon.session import scratch_dir
-from reckon.sources.sinks import write_split
+from reckon.sources.sinks import partition_values, write_split
 
 #: Partition name of the final run (records without a plausible event time).
 TAIL_RUN = "tail"
@@ -39,12 +39,6 @@ def _waiting() -> F.Column:
             & F.col("pay_order_no").isNotNull() & F.col("event_time").isNotNull())
 
 
-def _days(df: DataFrame, day: F.Column) -> list[dt.date]:
-    """Distinct days present (at most one per calendar day of the data's span)."""
-    return sorted(r[0] for r in df.select(day.alias("d")).where(F.col("d").isNotNull())
-                  .distinct().collect())
-
-
 def run_day(spark: SparkSession, rows: DataFrame, carry: DataFrame | None, folder: str, run: str,
             next_start: int | None, timeout: int = DEFAULT_TIMEOUT) -> DataFrame:
     """Reconcile one run's rows plus carried records; write its output and carried state.
@@ -72,18 +66,30 @@ def run_day(spark: SparkSession, rows: DataFrame, carry: DataFrame | None, folde
 
 def reconcile_incremental(spark: SparkSession, tables_dir: str, folder: str | None = None,
                           timeout: int = DEFAULT_TIMEOUT) -> DataFrame:
-    """Timed reconciliation one UTC day at a time; returns all daily outputs read back."""
+    """Timed reconciliation one UTC day at a time; returns all daily outputs read back.
+
+    The merged input is first staged once under ``<folder>/input/run=<day>`` (records
+    without a plausible time under ``run=tail``), so each daily run reads only its
+    own partition instead of filtering the whole source again.
+    """
     folder = folder or scratch_dir(spark, "reconcile_incremental")
-    timeline = payment_timeline(spark, tables_dir)
     t = F.col("event_time")
     plausible = (t >= PLAUSIBLE_FROM) & (t < PLAUSIBLE_UNTIL)
+    run = F.when(plausible, F.date_format(utc_day(t), "yyyy-MM-dd")).otherwise(F.lit(TAIL_RUN))
+    staged = os.path.join(folder, "input")
+    payment_timeline(spark, tables_dir).withColumn("run", run) \
+        .write.mode("overwrite").partitionBy("run").parquet(staged)
+    runs = partition_values(spark, staged, "run")
     carry = None
-    for day in _days(timeline.where(plausible), utc_day(t)):
-        start = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp())
-        rows = timeline.where((t >= start) & (t < start + 86400))
-        carry = run_day(spark, rows, carry, folder, day.isoformat(), start + 86400, timeout)
-    rest = timeline.where(t.isNull() | ~plausible)
-    run_day(spark, rest, carry, folder, TAIL_RUN, None, timeout)
+    for day in sorted(r for r in runs if r != TAIL_RUN):
+        start = int(dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc).timestamp())
+        rows = spark.read.parquet(os.path.join(staged, f"run={day}"))
+        carry = run_day(spark, rows, carry, folder, day, start + 86400, timeout)
+    if TAIL_RUN in runs:
+        rest = spark.read.parquet(os.path.join(staged, f"run={TAIL_RUN}"))
+        run_day(spark, rest, carry, folder, TAIL_RUN, None, timeout)
+    elif carry is not None:
+        run_day(spark, carry.limit(0), carry, folder, TAIL_RUN, None, timeout)
     return spark.read.parquet(os.path.join(folder, "day=*", "part=output")).select(*RESULT_COLUMNS)
 
 
@@ -93,31 +99,35 @@ OPEN_COLUMNS = ["pay_order_no", "side", "order_no", "channel_code", "event_time"
 def open_payments_upsert(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Standing table of payment numbers awaiting a partner after the last arrival day.
 
-    The table after every batch stays readable under ``<folder>/table/batch=<day>``.
+    The merged input is staged once by UTC arrival day (``<folder>/input/arrival_day=<n>``);
+    each batch reads its own day and, for the keys it touches, the days up to it
+    (partition pruning).  The table after every batch stays readable under
+    ``<folder>/table/batch=<day>``; rerunning a batch rewrites the same content.
     """
     folder = folder or scratch_dir(spark, "open_payments_upsert")
     micros_per_day = 86_400_000_000
-    timeline = payment_timeline(spark, tables_dir).withColumn(
-        "arrival_day", F.floor(F.unix_micros("arrived_at") / F.lit(micros_per_day)))
+    staged = os.path.join(folder, "input")
+    payment_timeline(spark, tables_dir) \
+        .withColumn("arrival_day", F.floor(F.unix_micros("arrived_at") / F.lit(micros_per_day))) \
+        .write.mode("overwrite").partitionBy("arrival_day").parquet(staged)
+    timeline = spark.read.parquet(staged)
     table = spark.createDataFrame([], "pay_order_no string, side string, order_no string, "
                                       "channel_code string, event_time bigint")
-    days = _days(timeline, F.col("arrival_day"))
-    for day in days:
-        touched = (timeline.where(F.col("arrival_day") == day)
+    for day in sorted(int(d) for d in partition_values(spark, staged, "arrival_day")):
+        touched = (spark.read.parquet(os.path.join(staged, f"arrival_day={day}"))
                    .where(F.col("pay_order_no").isNotNull()).select("pay_order_no").distinct())
-        history = timeline.where(F.col("arrival_day") <= day).join(touched, "pay_order_no", "left_semi")
+        history = timeline.where(F.col("arrival_day") <= day).drop("arrival_day") \
+            .join(touched, "pay_order_no", "left_semi")
         waiting = (reconcile_detail(history, None, None, TIEBREAK).where(_waiting())
                    .select(*OPEN_COLUMNS))
         merged = table.join(touched, "pay_order_no", "left_anti").unionByName(waiting)
-        label = (dt.date(1970, 1, 1) + dt.timedelta(days=int(day))).isoformat()
+        label = (dt.date(1970, 1, 1) + dt.timedelta(days=day)).isoformat()
         path = os.path.join(folder, "table", f"batch={label}")
         merged.write.mode("overwrite").parquet(path)
         table = spark.read.parquet(path)
     return table.select(*OPEN_COLUMNS)
 
 
-
-
 #: The table after the last batch: every record still waiting at the end, one per key.
 OPEN_PAYMENTS_UPSERT_SQL = f"""
 SELECT pay_order_no, side, order_no, channel_code, event_time FROM ({RECONCILE_DETAIL_SQL})

@@ -43,3 +43,16 @@ def write_lines(lines: DataFrame, folder: str, column: str = "line") -> str:
     """Write one text line per row (UTF-8); a rerun replaces the folder's content."""
     lines.select(F.col(column).alias("value")).write.mode("overwrite").text(folder)
     return folder
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """Values of ``column`` that have a ``<column>=<value>`` folder under ``folder``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return []
+    prefix = f"{column}="
+    return sorted(s.getPath().getName()[len(prefix):] for s in fs.listStatus(p)
+                  if s.isDirectory() and s.getPath().getName().startswith(prefix))
