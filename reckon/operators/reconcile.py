@@ -169,8 +169,13 @@ def _neighbours(w) -> list[Column]:
 
 def _cold_path(rows: DataFrame, order_cols: list[Column], order_timeout, receipt_timeout,
                tiebreak: list[str]) -> DataFrame:
-    """Keys windowed whole: one exchange on the key and one sort feed both window passes."""
-    w = Window.partitionBy("pay_order_no").orderBy(*order_cols)
+    """Keys windowed whole: one exchange on the key and one sort feed both window passes.
+
+    ``rows`` carries ``loner_id``: null for records with a key and a time, and a
+    unique id for the others, which thereby sit alone in their window partition and
+    come out unmatched.
+    """
+    w = Window.partitionBy("pay_order_no", "loner_id").orderBy(*order_cols)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seq = rows.select("*", *_neighbours(w))
     flag = (F.col("p_side").isNull() | (F.col("p_side") == F.col("side"))
@@ -257,28 +262,21 @@ def reconcile_detail(timeline: DataFrame, order_timeout: int | None = None,
     """
     tiebreak = list(tiebreak or [])
     side_rank = F.when(F.col("side") == F.lit(ORDER), F.lit(0)).otherwise(F.lit(1))
-    base = timeline.select(*TIMELINE_COLUMNS, *tiebreak, side_rank.alias("side_rank"))
-    keyed = base.where(F.col("pay_order_no").isNotNull() & F.col("event_time").isNotNull())
+    keyed = F.col("pay_order_no").isNotNull() & F.col("event_time").isNotNull()
+    base = timeline.select(*TIMELINE_COLUMNS, *tiebreak, side_rank.alias("side_rank"),
+                           F.when(~keyed, F.monotonically_increasing_id()).alias("loner_id"))
     order_cols = _order_columns(tiebreak)
 
-    loners = base.where(F.col("pay_order_no").isNull() | F.col("event_time").isNull())
-    loners = _label(loners.select(
-        *base.columns,
-        *[F.lit(None).cast(t).alias(c) for c, t in
-          [("n_side", "string"), ("n_time", "long"), ("n_order_no", "string"),
-           ("n_channel_code", "string")]]), order_timeout, receipt_timeout, tiebreak)
-
     if skew is None:
-        return _cold_path(keyed, order_cols, order_timeout, receipt_timeout, tiebreak) \
-            .unionByName(loners)
-
-    flagged = keyed.join(F.broadcast(hot_keys(keyed, skew)), "pay_order_no", "left")
-    cold = flagged.where(F.col("is_hot").isNull()).drop("is_hot")
-    hot = flagged.where(F.col("is_hot")).drop("is_hot")
-    return (_cold_path(cold, order_cols, order_timeout, receipt_timeout, tiebreak)
-            .unionByName(_hot_path(hot, order_cols, order_timeout, receipt_timeout, tiebreak,
-                                   skew.bucket_seconds))
-            .unionByName(loners))
+        return _cold_path(base, order_cols, order_timeout, receipt_timeout, tiebreak)
+
+    hot = hot_keys(base.where(keyed), skew)
+    flagged = base.join(F.broadcast(hot), "pay_order_no", "left")
+    is_hot = F.coalesce(F.col("is_hot"), F.lit(False)) & F.col("loner_id").isNull()
+    return (_cold_path(flagged.where(~is_hot).drop("is_hot"), order_cols, order_timeout,
+                       receipt_timeout, tiebreak)
+            .unionByName(_hot_path(flagged.where(is_hot).drop("is_hot", "loner_id"), order_cols,
+                                   order_timeout, receipt_timeout, tiebreak, skew.bucket_seconds)))
 
 
 def reconcile(orders: DataFrame, receipts: DataFrame, order_timeout: int | None = None,
