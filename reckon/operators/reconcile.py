@@ -295,5 +295,5 @@ def reconcile(orders: DataFrame, receipts: DataFrame, order_timeout: int | None
 
 
 def split_by_status(result: DataFrame) -> dict[str, DataFrame]:
-    """One DataFrame per status over the same parent (the reference's side outputs)."""
+    """One DataFrame per status over the same parent: one output per outcome."""
     return {s: result.where(F.col("status") == F.lit(s)) for s in STATUSES}

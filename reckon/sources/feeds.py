@@ -23,7 +23,7 @@ FEED_FIELDS = {"order": ORDER_FIELDS, "receipt": RECEIPT_FIELDS}
 
 def _fields(value: Column) -> Column:
     # plain string functions rather than regexes: Spark inlines this expression
-    # into pushed-down filters, where it is evaluated once per reference
+    # into pushed-down filters, where it is evaluated once per use
     no_cr = F.when(value.endswith("\r"), F.substring(value, F.lit(1), F.length(value) - 1)) \
         .otherwise(value)
     cleaned = F.rtrim(no_cr, F.lit(","))

@@ -1,4 +1,4 @@
-"""The window-function matcher against the reference cases and a sequential model."""
+"""The window-function matcher against hand-worked cases and a sequential model."""
 
 import collections
 import os
@@ -21,7 +21,7 @@ def run(spark, orders, receipts, ot=None, rt=None, skew=SkewSettings()):
 
 
 def test_sample_files(spark):
-    # the two sample orders and receipts of the original job
+    # two orders and two receipts: one pair and one leftover on each side
     orders = [("order11", "pay11", 1577594915), ("order12", "pay12", 1577594916)]
     receipts = [("pay12", "wechat", 1577594916), ("pay13", "alipay", 1577594916)]
     expected = collections.Counter([
