@@ -153,3 +153,12 @@ def test_merge_feeds_keeps_every_row(spark):
     o = spark.createDataFrame([("o", "k", 1), ("o", "k", 1)], ORDERS)
     r = spark.createDataFrame([("k", None, None)], RECEIPTS)
     assert merge_feeds(o, r).count() == 3
+
+
+def test_hot_key_list_is_capped(spark):
+    """The broadcast list of hot keys never exceeds max_hot_keys, whatever the data."""
+    from reckon.operators.reconcile import hot_keys
+    timeline = spark.range(5000).selectExpr("concat('k', CAST(id % 300 AS STRING)) AS pay_order_no")
+    skew = SkewSettings(sample_fraction=1.0, hot_key_rows=2, max_hot_keys=25)
+    assert hot_keys(timeline, skew).count() == 25
+    assert hot_keys(timeline, SkewSettings(sample_fraction=1.0, hot_key_rows=100)).count() == 0
