@@ -21,8 +21,9 @@ odd position is a record that waits, and the row after it decides its fate.
 
 Scale: the whole computation is one hash exchange on the key and one sort.  A
 key that holds a large share of all rows (for example a test payment number)
-would put all of its rows into one task, so keys found hot by a bounded sample
-are split into event-time buckets instead; each bucket is windowed on its own and
+would put all of its rows into one task, so keys found hot by a sample (a list
+capped at ``max_hot_keys``; with none found the plan has no second branch) are
+split into event-time buckets instead; each bucket is windowed on its own and
 a small per-bucket summary carries the neighbour rows and the run parity across
 bucket boundaries.  Both paths give identical results.
 """
@@ -118,7 +119,7 @@ def hot_keys(timeline: DataFrame, skew: SkewSettings) -> DataFrame:
             .where(F.col("count") >= min_sampled)
             .orderBy(F.col("count").desc(), F.col("pay_order_no"))
             .limit(skew.max_hot_keys)
-            .select("pay_order_no", F.lit(True).alias("is_hot")))
+            .select("pay_order_no"))
 
 
 def _order_columns(tiebreak: list[str]) -> list[Column]:
@@ -270,12 +271,13 @@ def reconcile_detail(timeline: DataFrame, order_timeout: int | None = None,
     if skew is None:
         return _cold_path(base, order_cols, order_timeout, receipt_timeout, tiebreak)
 
-    hot = hot_keys(base.where(keyed), skew)
-    flagged = base.join(F.broadcast(hot), "pay_order_no", "left")
-    is_hot = F.coalesce(F.col("is_hot"), F.lit(False)) & F.col("loner_id").isNull()
-    return (_cold_path(flagged.where(~is_hot).drop("is_hot"), order_cols, order_timeout,
-                       receipt_timeout, tiebreak)
-            .unionByName(_hot_path(flagged.where(is_hot).drop("is_hot", "loner_id"), order_cols,
+    # at most skew.max_hot_keys values reach the driver; with none, the plan is one pass
+    hot = [r["pay_order_no"] for r in hot_keys(base.where(keyed), skew).collect()]
+    if not hot:
+        return _cold_path(base, order_cols, order_timeout, receipt_timeout, tiebreak)
+    is_hot = F.col("pay_order_no").isin(hot) & F.col("loner_id").isNull()
+    return (_cold_path(base.where(~is_hot), order_cols, order_timeout, receipt_timeout, tiebreak)
+            .unionByName(_hot_path(base.where(is_hot).drop("loner_id"), order_cols,
                                    order_timeout, receipt_timeout, tiebreak, skew.bucket_seconds)))
 
 
