@@ -5,10 +5,9 @@ documents in ascending order.  Each task encodes its texts, writes files of boun
 a shared folder and reports them; the report is the manifest, written as a table.  A task that
 is run again writes new files, and only those that the finished task reported are ever read.
 
-Encoding is byte-level BPE, whose splitting never looks across the start of white space.  So
-the ids of a text are those of its pieces (white space and the word after it), and each
-different piece is encoded once for many texts.  Texts with white space outside ASCII are
-encoded whole.
+Encoding is byte-level BPE, which first splits a text wherever white space begins.  So the ids of
+a text are those of its pieces, mostly a blank and the word after it, and each different piece is
+encoded once for many texts.  Texts with white space outside ASCII are encoded whole.
 
 Null and empty texts consist of the end id alone.  Null ids come first, and rows that share an
 id are all written, next to each other.  An empty table gives a manifest without files.
@@ -19,6 +18,8 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +35,9 @@ from reckon.session import scratch_dir
 from reckon.sources.tables import read_table
 
 #: Ids per file, exceeded only by the document that reaches it.
-FILE_IDS = 8_000_000
-#: Ids of remembered pieces; beyond it a task forgets them and starts anew.
-REMEMBERED_IDS = 4_000_000
+FILE_IDS = 4_000_000
+#: Ids of remembered pieces; beyond it a worker forgets them and starts anew.
+REMEMBERED_IDS = 12_000_000
 END_ID = 0
 #: UTF-8 forms of the white space outside ASCII: first byte, then first and last remaining bytes.
 _WIDE_BLANKS = [(0xC2, 0x85, 0x85), (0xC2, 0xA0, 0xA0), (0xE1, 0x9A80, 0x9A80), (0xE2, 0x8080, 0x808A),
@@ -55,6 +56,11 @@ def _wide_blanks(data: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
+#: ASCII letters and digits, and ASCII punctuation other than the apostrophe of contractions.
+_ALNUM = np.array([chr(i).isalnum() and i < 128 for i in range(256)])
+_PUNCTUATION = np.array([32 < i < 127 and not _ALNUM[i] and i != 39 for i in range(256)])
+
+
 class PieceEncoder:
     """Encodes slices of texts, remembering the ids of pieces seen before."""
 
@@ -65,61 +71,78 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.place: dict[int, int] = {}
+        self.keys = np.empty(0, np.uint64)
+        self.starts, self.lengths = np.empty(0, np.int64), np.empty(0, np.int64)
         self.pool = np.empty(0, np.uint32)
-        self.ends = np.zeros(1, np.int64)
 
-    def _learn(self, keys: list[int], texts: list[str]) -> None:
-        """Append the ids of new pieces to the pool; piece ``i`` lies between ``ends[i]`` and ``ends[i + 1]``."""
-        if not keys:
-            return
-        found = [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        self.place.update(zip(keys, range(len(self.place), len(self.place) + len(keys))))
-        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(x) for x in found]))
-        self.pool = np.append(self.pool, np.fromiter((i for x in found for i in x), np.uint32))
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
+        """Add the ids of new pieces to the pool; ``keys`` are ascending, as are all keys kept."""
+        found = self._encode(texts)
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        starts = len(self.pool) + np.cumsum(lengths) - lengths
+        at = np.searchsorted(self.keys, keys)
+        self.keys, self.starts = np.insert(self.keys, at, keys), np.insert(self.starts, at, starts)
+        self.lengths = np.insert(self.lengths, at, lengths)
+        self.pool = np.append(self.pool, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a slice in a row, each with its end id, and each text's length in ids."""
-        words = split_words(data, offsets, SPACED)
-        # A piece runs from the end of the word before it, or the start of its text, to its own end.
-        # Every text has one more piece: the white space at its end, often nothing.
-        count = np.diff(words.rows) + 1
-        ends = np.insert(words.ends, words.rows[1:], offsets[1:])
-        piece_rows = np.concatenate([[0], np.cumsum(count)])
-        starts = np.concatenate([[0], ends[:-1]])
-        keys = hash_spans(data, starts, ends, SPACED.fold)
-        different, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        ends, rows = _pieces(data, offsets)
+        starts = np.append(0, ends)[:-1]
+        different, first, which = np.unique(hash_spans(data, starts, ends, SPACED.fold),
+                                            return_index=True, return_inverse=True)
         if len(self.pool) > REMEMBERED_IDS:
             self._forget()
-        different = different.tolist()
-        new = [i for i, key in enumerate(different) if key not in self.place]
+        new = np.flatnonzero(~np.isin(different, self.keys, assume_unique=True))
         raw = data.tobytes()
-        self._learn([different[i] for i in new],
-                    [raw[starts[at]:ends[at]].decode("utf-8", "replace") for at in first[new].tolist()])
-        places = np.fromiter((self.place[key] for key in different), np.int64, len(different))
-        lengths = (self.ends[places + 1] - self.ends[places])[which]
-        pool_starts = self.ends[places][which]
-        # One id is added after each text's last piece.
-        room = lengths.copy()
-        room[piece_rows[1:] - 1] += 1
-        before = np.cumsum(room) - room
-        out = np.full(int(room.sum()), self.end_id, np.uint32)
-        source = np.repeat(pool_starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(int(lengths.sum()))
-        target = np.repeat(before - (np.cumsum(lengths) - lengths), lengths) + np.arange(int(lengths.sum()))
-        out[target] = self.pool[source]
-        sums = np.concatenate([[0], np.cumsum(room)])
-        sizes = sums[piece_rows[1:]] - sums[piece_rows[:-1]]
-        whole = np.unique(np.searchsorted(offsets, _wide_blanks(data), "right") - 1) if (data >= 0xC2).any() else []
+        self._learn(different[new], [raw[start:end].decode("utf-8", "replace") for start, end in
+                                     zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+        places = np.searchsorted(self.keys, different)
+        lengths = self.lengths[places][which]
+        sums = np.append(0, np.cumsum(lengths))
+        ids = self.pool[np.repeat(self.starts[places][which] - sums[:-1], lengths) + np.arange(sums[-1])]
+        sizes = sums[rows[1:]] - sums[rows[:-1]] + 1
+        is_end = np.zeros(len(ids) + len(sizes), bool)
+        is_end[np.cumsum(sizes) - 1] = True
+        out = np.full(len(is_end), self.end_id, np.uint32)
+        out[~is_end] = ids
+        whole = np.unique(np.searchsorted(offsets, _wide_blanks(data), "right") - 1)
         if len(whole):
             parts = np.split(out, np.cumsum(sizes)[:-1])
-            for row, encoding in zip(whole, self.tokenizer.encode_batch(
-                    [raw[offsets[row]:offsets[row + 1]].decode("utf-8", "replace") for row in whole],
-                    add_special_tokens=False)):
-                parts[row] = np.array([*encoding.ids, self.end_id], np.uint32)
+            for row, own in zip(whole, self._encode(
+                    [raw[offsets[row]:offsets[row + 1]].decode("utf-8", "replace") for row in whole])):
+                parts[row] = np.array([*own, self.end_id], np.uint32)
             out, sizes = np.concatenate(parts), np.array([len(x) for x in parts])
         return out, sizes
 
 
+def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ends of the pieces that texts can be encoded in, and where each text's pieces start and end.
+
+    Pieces end where white space begins, and where punctuation follows an ASCII or Latin-1 letter
+    or a digit.  The tokenizer splits at all these places, whatever stands around them.
+    """
+    cut = np.zeros(len(data) + 1, bool)
+    cut[split_words(data, offsets, SPACED).ends] = True
+    cut[offsets] = True
+    at = np.flatnonzero(_PUNCTUATION[data[1:]] & ~_PUNCTUATION[data[:-1]]) + 1
+    last, lead = data[at - 1], data[np.maximum(at - 2, 0)]
+    latin = (lead == 0xC3) & (last >= 0x80) & (last != 0x97) & (last != 0xB7)
+    cut[at[_ALNUM[last] | latin]] = True
+    ends = np.flatnonzero(cut[1:]) + 1
+    return ends, np.searchsorted(ends, offsets, "right")
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str, end_id: int) -> PieceEncoder:
+    """One encoder for all tasks that a worker process runs."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return PieceEncoder(tokenizer_file, end_id)
+
+
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path within it."""
     if "://" not in path and not path.startswith("file:"):
@@ -132,7 +155,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, id_col:
     """Encode all texts into files below ``folder``, and write the manifest to ``folder/manifest``."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = PieceEncoder(tokenizer_file, end_id), TaskContext.get().partitionId()
+        encoder, task = _encoder(tokenizer_file, end_id), TaskContext.get().partitionId()
         system, root = _file_system(folder)
         doc_ids: list[int | None] = []
         lengths, ids, held, number = [], [], 0, 0
