@@ -43,6 +43,8 @@ SPACED = _alphabet(_BLANKS, lower=False)
 SPACED_LOWER = _alphabet(_BLANKS, lower=True)
 #: Runs of a-z, 0-9 and non-ASCII characters, A-Z lower-cased first.
 ALPHANUMERIC_LOWER = _alphabet([(0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F)], lower=True)
+#: Runs of a-z and non-ASCII characters.
+LETTERS_LOWER = _alphabet([(0x00, 0x40), (0x5B, 0x60), (0x7B, 0x7F)], lower=True)
 
 
 class Words(NamedTuple):
@@ -96,7 +98,8 @@ def _powers(base: int, count: int) -> np.ndarray:
 _tables: dict[str, np.ndarray] = {}
 
 
-def _power_tables(count: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the hash's base and of its inverse, modulo 2 ** 64."""
     if len(_tables.get("up", ())) < count:
         _tables["up"] = _powers(_BASE, count)
         _tables["down"] = _powers(pow(_BASE, -1, 1 << 64), count)
@@ -109,18 +112,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte span, after folding; spans are in order and do not overlap."""
-    values, out = _BYTE_VALUES[fold], np.empty(len(starts), np.uint64)
+    values, out = BYTE_VALUES[fold], np.empty(len(starts), np.uint64)
     first = 0
     while first < len(starts):
         origin = int(starts[first])
         end = max(first + 1, int(np.searchsorted(ends, origin + _PIECE, "right")))
         piece = values[data[origin:ends[end - 1]]]
-        up, down = _power_tables(max(_PIECE, len(piece)) + 1)
+        up, down = power_tables(max(_PIECE, len(piece)) + 1)
         sums = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum(piece * up[:len(piece)], out=sums[1:])
         at = starts[first:end] - origin

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reckon.session import scratch_dir
+from reckon.session import scratch_dir, share_package
 from reckon.sources.tables import read_table
 
 #: Counters of a Misra-Gries summary, which is also the most digests ever broadcast.
@@ -58,6 +58,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      counters: int = COUNTERS) -> DataFrame:
     """One row per input row: id, keep_id, group_size, kept and text_sha256."""
     spark = docs.sparkSession
+    share_package(spark)
     path = scratch_dir(spark, "digests")
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     docs.select(F.col(id_col).alias("id"), F.unhex(F.sha2(text, 256)).alias("digest")).write.parquet(path)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reckon.llm.bytewords import ALPHANUMERIC_LOWER, text_slices, word_hashes
-from reckon.session import scratch_dir
+from reckon.session import scratch_dir, share_package
 from reckon.sources.tables import read_table
 
 SEGMENT_BYTES = 4_000_000
@@ -59,6 +59,7 @@ def build_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: st
                                       ("doc_words", pa.list_(pa.int64())), ("terms", pa.binary()),
                                       ("term_ends", pa.binary()), ("positions", pa.binary())]))
 
+    share_package(docs.sparkSession)
     (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
      .mapInArrow(segments, _INDEX).write.option("parquet.block.size", 32 << 20).parquet(path))
 
@@ -165,6 +166,7 @@ def find_items(index: DataFrame, items: DataFrame, id_col: str = "item_id", text
     doc (place in the segment), item_id as text, and the stretch's first and end word.
     """
     spark = index.sparkSession
+    share_package(spark)
     items = items.select(F.col(id_col).cast("string").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, found = total // (4 * BLOCK_WORDS) + 1, None

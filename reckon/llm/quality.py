@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reckon.llm.bytewords import SPACED_LOWER, hash_spans, mix, split_words, text_slices
+from reckon.session import share_package
 from reckon.sources.tables import read_table
 
 #: Hashed features; the last weight is the bias.
@@ -128,6 +129,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
     The rows with the smallest id hashes are taken, so a rerun fits the same model.  Rows
     with a null id or label are left out.
     """
+    share_package(docs.sparkSession)
     key = F.col(id_col)
     chosen = (labels.select(key.alias("id"), F.col(label_col).cast("int").alias("label"))
               .where("id is not null and label is not null")
@@ -153,7 +155,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
 
 def quality_score(text: Column, weights: np.ndarray) -> Column:
     """Probability that a text is of good quality, as a column expression."""
-    shared = SparkSession.active().sparkContext.broadcast(weights)
+    spark = SparkSession.active()
+    share_package(spark)
+    shared = spark.sparkContext.broadcast(weights)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 
 from reckon.llm import pfor
 from reckon.llm.bytewords import SPACED, hash_spans, split_words, text_slices
-from reckon.session import scratch_dir
+from reckon.session import scratch_dir, share_package
 from reckon.sources.tables import read_table
 
 #: Ids per file, exceeded only by the document that reaches it.
@@ -180,6 +180,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, id_col:
         if doc_ids:
             yield flush()
 
+    share_package(docs.sparkSession)
     order = ["id", F.xxhash64("text")]
     (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
      .repartitionByRange(*order).sortWithinPartitions(*order)
@@ -192,6 +193,7 @@ def read_token_files(spark: SparkSession, folder: str, at_once: int = 2_000_000)
 
     ``ids`` holds unsigned 32-bit little-endian numbers.
     """
+    share_package(spark)
     manifest = spark.read.parquet(os.path.join(folder, "manifest"))
     earlier = Window.orderBy("task", "number").rowsBetween(Window.unboundedPreceding, -1)
     files = manifest.select("file", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("start"))
