@@ -37,7 +37,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
             .where(F.col("a") != F.col("b")).distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and hash sum of an edge list; equal for equal lists."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node in ``edges(a, b)``; ``component`` is its smallest node.
 
     Node ids may be any orderable type.  Self-loops are allowed.
@@ -48,15 +53,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     current = edges.where(F.col("a") != F.col("b")).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     current = current.checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).select(
+    before, after = None, _fingerprint(current)
+    while after != before:
+        current = _small_star(_large_star(current)).select(
             F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+        before, after = after, _fingerprint(current)
     # converged: every component is a star around its smallest node
     centre = current.groupBy("b").agg(F.min("a").alias("component")).select(
         F.col("b").alias("node"), "component")
