@@ -13,7 +13,7 @@ Method for Exact Set Similarity Joins" (VLDB 2016), arranged for shuffles:
   passage.  Their members are not paired.  Once all frequencies are known, each set leaves out
   its most frequent contents as far as the others still suffice, and only the cheapest of the
   rest are followed up: first by chains, which connect groups of near copies in linear time,
-  then by pairing only what is still in different components.
+  then by comparing, in blocks, only what is still in different components.
 * Candidate pairs are checked twice.  A parity bitmap of each set bounds the difference from
   below and drops most of them, and the remaining ones are compared in full.
 
@@ -44,6 +44,8 @@ FREQUENT = 16
 DELETION_BANDS = 4
 #: Nodes that may be broadcast to pick their texts (8 bytes each); more are joined by a shuffle.
 BROADCAST_NODES = 4_000_000
+#: Members of a frequent content that are compared with as many others in one task.
+BLOCK_MEMBERS = 4_000
 #: Sets at a time that are compared with all others because their signatures do not suffice.
 THIN_BLOCK = 10_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -239,6 +241,28 @@ def _linked(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
+def _compare_cells(group: pa.Table) -> pa.Table:
+    """Pairs of a followed and any other set of the same cell that may be linked and are not yet connected."""
+    group = group.sort_by([("cell", "ascending"), ("left", "ascending")])
+    cell, left, node, size, component = (group[x].to_numpy() for x in ("cell", "left", "node", "size", "component"))
+    parity, found = group["parity"].to_pylist(), [np.empty((2, 0), np.int64)]
+    cuts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+    for first, end in zip(cuts.tolist(), [*cuts[1:].tolist(), len(cell)]):
+        width = min(map(len, parity[first:end]))
+        bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, width // 8), axis=0)
+                         for x in parity[first:end]])
+        middle = first + int(np.count_nonzero(~left[first:end]))
+        right = slice(first, middle)
+        for at in range(middle, end):
+            other = np.flatnonzero((component[right] != component[at]) & (size[right] <= size[at])
+                                   & _may_link(size[at], size[right]))
+            differences = np.bitwise_count(bits[other] ^ bits[at - first]).sum(axis=1)
+            other = other[7 * differences <= size[at] + size[first + other]] + first
+            found.append(np.stack([np.minimum(node[other], node[at]), np.maximum(node[other], node[at])]))
+    pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+    return pa.table({"a": pairs[0], "b": pairs[1]})
+
+
 class JaccardJoin:
     """The steps of one join; tables between steps are written to the shared scratch folder."""
 
@@ -311,25 +335,21 @@ class JaccardJoin:
         if followed.isEmpty():
             return found
 
-        def labelled(table: DataFrame) -> DataFrame:
-            return table.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-
-        runs = followed.select("run").distinct()
-        members = labelled(frequent.join(runs, "run", "left_semi"))
-        main = members.groupBy("run").agg(F.mode("component").alias("main"), F.min("component").alias("least"),
-                                          F.max("component").alias("greatest"))
-        mixed = self._written(main.where("least <> greatest").select("run", "main"), "mixed-runs")
-        left = self._written(labelled(followed).join(mixed, "run").withColumn("is_main", F.expr("component = main")), "open")
-        right = self._written(members.join(mixed, "run").select(
-            "run", F.col("node").alias("other"), F.col("size").alias("other_size"),
-            F.col("component").alias("other_component"), F.expr("component = main").alias("other_is_main")), "others")
-        apart = (F.col("component") != F.col("other_component")) & _may_link(F.col("size"), F.col("other_size")) & (
-            F.col("other_size") <= F.col("size"))
-        rest = (left.join(right.where("not other_is_main"), "run").where(apart).select("node", "other")
-                .unionByName(left.where("not is_main").join(right.where("other_is_main"), "run").where(apart)
-                             .select("node", "other")))
-        more = self.links(rest.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-        return connected_components(links.unionByName(more))
+        members = self._written(
+            frequent.join(followed.select("run").distinct(), "run", "left_semi")
+            .join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            .join(followed.select("run", "node", F.lit(True).alias("followed")), ["run", "node"], "left"), "members")
+        mixed = members.groupBy("run").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+        # Large groups are compared block by block, each followed set with all members.
+        blocks = F.expr(f"cast(many div {BLOCK_MEMBERS} as int)")
+        own = F.pmod(F.hash("node"), blocks + 1)
+        other = F.explode(F.sequence(F.lit(0), blocks)).alias("other")
+        placed = members.join(mixed.select("run"), "run").select("*", own.alias("own"), other)
+        cells = (placed.where("followed").withColumns({"cell": F.xxhash64("run", "own", "other"), "left": F.lit(True)})
+                 .unionByName(placed.withColumns({"cell": F.xxhash64("run", "other", "own"), "left": F.lit(False)})))
+        rest = (cells.select("cell", "left", "node", "size", "component").join(self.nodes.select("node", "parity"), "node")
+                .groupBy(F.pmod("cell", F.lit(buckets)).alias("bucket")).applyInArrow(_compare_cells, "a long, b long"))
+        return connected_components(links.unionByName(self.links(rest.distinct())))
 
     def _with_thin_links(self, links: DataFrame) -> DataFrame:
         """Add the links of sets whose signatures cannot tell enough differences.
