@@ -403,3 +403,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The document with the smallest id of each near-duplicate group, with all columns.
+
+    Documents without words are in no group and stay; of rows that repeat an id all stay.
+    """
+    groups = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    path = scratch_dir(spark, "near-duplicates")
+    groups.write.parquet(path)
+    return docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(*docs.columns)
