@@ -1,9 +1,9 @@
 """Main text of web pages, with site templates found by counting repeated subtrees.
 
-Each page is parsed once into blocks of text.  Containers outside the running text of the
-article (menus, footers, boxes and the like) are hashed with all they hold.  Spark counts on how
-many pages of its host each of these subtrees stands, and subtrees of many pages are deleted.
-What a site shows on few pages is then judged by what its tags and classes say it is.
+Each page is parsed once into blocks of text.  What its tags and classes say is no main text goes at
+once.  Containers of the remaining blocks (boxes, lists and the like) are hashed with all they hold,
+Spark counts on how many pages of its host each of these subtrees stands, and subtrees of many
+pages are deleted.  Only pages that show such a subtree are looked up, not their texts moved.
 
 Paragraphs of an article are never deleted for being repeated, so pages with copies of one
 article keep their text.  Where a page has an ``article`` or ``main`` element, text outside it is
@@ -65,8 +65,8 @@ def _is_aside(tag: str, attributes: str, in_content: bool) -> bool:
     return not words.isdisjoint(ASIDE_WORDS) and tag not in ("html", "body")
 
 
-def parse_page(html: str) -> list[tuple[str, list[int], bool]]:
-    """Blocks of text in page order: text, hashes of the subtrees that hold it, and whether it is main text."""
+def parse_page(html: str) -> list[tuple[str, list[int]]]:
+    """Blocks of main text in page order, each with the hashes of the subtrees that hold it."""
     blocks: list[tuple[str, tuple[int, ...], bool, bool]] = []
     subtrees: list[int | None] = []
     stack: list[_Element] = []
@@ -126,8 +126,8 @@ def parse_page(html: str) -> list[tuple[str, list[int], bool]]:
     flush()
     while stack:
         close(len(html))
-    return [(text, [subtrees[i] for i in holders if subtrees[i] is not None], not aside and (inside or not has_content))
-            for text, holders, aside, inside in blocks]
+    return [(text, [subtrees[i] for i in holders if subtrees[i] is not None])
+            for text, holders, aside, inside in blocks if not aside and (inside or not has_content)]
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,8 +136,8 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(first, 200)
             pages = [parse_page(html or "") for html in part.column(3).to_pylist()]
             yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(
-                [[{"text": text, "subtrees": subtrees, "main": main} for text, subtrees, main in page] for page in pages],
-                pa.list_(pa.struct([("text", pa.string()), ("subtrees", pa.list_(pa.int64())), ("main", pa.bool_())])))],
+                [[{"text": text, "subtrees": subtrees} for text, subtrees in page] for page in pages],
+                pa.list_(pa.struct([("text", pa.string()), ("subtrees", pa.list_(pa.int64()))])))],
                 ["page_id", "url", "host", "blocks"])
 
 
@@ -146,18 +146,21 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     """Id, url and main text of each page; blocks of text are joined by an empty line."""
     spark = pages.sparkSession
     share_package(spark)
-    path = scratch_dir(spark, "page-blocks")
+    path, found_path = scratch_dir(spark, "page-blocks"), scratch_dir(spark, "page-templates")
     source = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
                           url_host(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
     (source.mapInArrow(_parse, "page_id long, url string, host string, "
-                               "blocks array<struct<text: string, subtrees: array<long>, main: boolean>>")
-     .withColumn("page", F.monotonically_increasing_id()).write.parquet(path))
+                               "blocks array<struct<text: string, subtrees: array<long>>>")
+     .withColumn("page", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path))
     parsed = spark.read.parquet(path)
 
     held = parsed.select("page", "host", F.explode(F.array_distinct(F.flatten("blocks.subtrees"))).alias("subtree"))
     template = held.groupBy("host", "subtree").count().where(F.col("count") >= template_pages).select("host", "subtree")
-    repeated = held.join(template, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("template"))
-    kept = F.filter("blocks", lambda block: block["main"] & ~F.arrays_overlap(
+    # Written first, so that Spark knows its size and only joins by a shuffle if it is large.
+    (held.join(template, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("template"))
+     .write.parquet(found_path))
+    repeated = spark.read.parquet(found_path)
+    kept = F.filter("blocks", lambda block: ~F.arrays_overlap(
         block["subtrees"], F.coalesce("template", F.array().cast("array<long>"))))
     return parsed.join(repeated, "page", "left").select(
         F.col("page_id").alias(id_col), F.col("url").alias(url_col),
