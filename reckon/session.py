@@ -52,17 +52,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+#: Bytes of texts that a Python worker gets at a time, so that long texts do not fill its memory.
+PYTHON_BATCH_BYTES = 8 << 20
+
+
 def share_package(spark: SparkSession) -> None:
-    """Let Python workers import this package from where the driver has it.
+    """Let Python workers import this package, and bound the batches that they get.
 
-    That is enough in local mode and where all machines share an installation; elsewhere the
-    package is installed on the workers or sent with ``--py-files``.
+    Workers find the package where the driver has it.  That is enough in local mode and where all
+    machines share an installation; elsewhere it is installed on the workers or sent with
+    ``--py-files``.
     """
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     environment = spark.sparkContext.environment
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in known:
         environment["PYTHONPATH"] = os.pathsep.join([root, *known])
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", PYTHON_BATCH_BYTES)
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
