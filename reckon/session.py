@@ -53,7 +53,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 #: Bytes of texts that a Python worker gets at a time, so that long texts do not fill its memory.
-PYTHON_BATCH_BYTES = 8 << 20
+PYTHON_BATCH_BYTES = 4 << 20
 
 
 def share_package(spark: SparkSession) -> None:
