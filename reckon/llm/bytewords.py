@@ -15,7 +15,7 @@ import pyarrow as pa
 
 #: Bytes of text handled at a time; one longer text is a slice of its own.
 SLICE_BYTES = 2_000_000
-_PIECE = 1 << 20
+_PIECE = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -76,6 +76,8 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
         yield first, end, data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
         first = end
+    # Workers live on between tasks; what a batch took goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray, alphabet: Alphabet) -> Words:

@@ -311,7 +311,7 @@ class JaccardJoin:
 
     def components(self) -> DataFrame:
         """``node`` and ``component`` of all nodes with a link."""
-        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = 2 * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         matched = self._written(self.docs.select("text").mapInArrow(_index(self.n, buckets), "bucket long, packed binary")
                                 .groupBy("bucket").applyInArrow(
                                     _match, "a long, b long, run long, many long, size long, native boolean"), "matched")

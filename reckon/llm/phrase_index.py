@@ -30,7 +30,7 @@ from reckon.llm.bytewords import ALPHANUMERIC_LOWER, text_slices, word_hashes
 from reckon.session import scratch_dir, share_package
 from reckon.sources.tables import read_table
 
-SEGMENT_BYTES = 4_000_000
+SEGMENT_BYTES = 2_000_000
 #: Words of test items that are broadcast at a time.
 BLOCK_WORDS = 4_000_000
 _INDEX = ("segment string, doc_ids array<long>, doc_words array<long>, "
