@@ -71,7 +71,21 @@ def share_package(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", PYTHON_BATCH_BYTES)
 
 
+_scratch: set[str] = set()
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark)
-    return os.path.join(root.rstrip("/"), "reckon", purpose, uuid.uuid4().hex)
+    path = os.path.join(root.rstrip("/"), "reckon", purpose, uuid.uuid4().hex)
+    _scratch.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`scratch_dir` named in this run, once nothing reads it any more."""
+    if path not in _scratch:
+        raise ValueError(f"not a scratch folder of this run: {path}")
+    _scratch.remove(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
