@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reckon.llm.bytewords import ALPHANUMERIC_LOWER, text_slices, word_hashes
-from reckon.session import scratch_dir, share_package
+from reckon.session import remove_scratch, scratch_dir, share_package
 from reckon.sources.tables import read_table
 
 SEGMENT_BYTES = 2_000_000
@@ -210,14 +210,16 @@ def _searcher(shared, length: int, within: int | None) -> Callable:
 
 
 def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  item_id_col: str = "item_id", item_text_col: str = "text", length: int = 13) -> DataFrame:
+                  item_id_col: str = "item_id", item_text_col: str = "text", length: int = 13,
+                  index_path: str | None = None) -> DataFrame:
     """For every document, how many of its words stand inside passages of test items.
 
     Returns doc_id, n_words, n_hit, n_items, items_sha256 (of the sorted item ids, joined by
-    commas) and contaminated, which is true from a twentieth of the words on.
+    commas) and contaminated, which is true from a twentieth of the words on.  The index is written
+    to ``index_path``, by default a scratch folder, which the result still reads.
     """
     spark = docs.sparkSession
-    path, hits_path = scratch_dir(spark, "phrase-index"), scratch_dir(spark, "phrase-hits")
+    path, hits_path = index_path or scratch_dir(spark, "phrase-index"), scratch_dir(spark, "phrase-hits")
     build_index(docs, path, id_col, text_col)
     index = spark.read.parquet(path)
     stretches = find_items(index, items, item_id_col, item_text_col, length)
@@ -243,7 +245,8 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that are not contaminated by the benchmark, with all their columns."""
-    path = scratch_dir(spark, "contaminated")
-    found = contamination(docs, read_table(spark, tables_dir, "benchmark"))
+    path, index_path = scratch_dir(spark, "contaminated"), scratch_dir(spark, "phrase-index")
+    found = contamination(docs, read_table(spark, tables_dir, "benchmark"), index_path=index_path)
     found.where("contaminated").select("doc_id").distinct().write.parquet(path)
+    remove_scratch(spark, index_path)
     return docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(*docs.columns)
