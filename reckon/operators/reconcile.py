@@ -107,7 +107,8 @@ def _expired(next_time: Column, waiting_time: Column, waiting_side: Column,
              order_timeout: int | None, receipt_timeout: int | None) -> Column:
     """True when a record at ``next_time`` comes after the waiting record's deadline."""
     timeout = _timeout_of(waiting_side, order_timeout, receipt_timeout)
-    return F.coalesce(next_time > waiting_time + timeout, F.lit(False))
+    # A deadline beyond the 64-bit range is null and never passes.
+    return F.coalesce(next_time > F.try_add(waiting_time, timeout), F.lit(False))
 
 
 def hot_keys(timeline: DataFrame, skew: SkewSettings) -> DataFrame:

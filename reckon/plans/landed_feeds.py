@@ -34,21 +34,27 @@ parsed AS (
 """
 
 
-def ingest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid order lines as typed records (invalid ones go to :func:`bad_line_report`)."""
-    typed, _ = ingest_feed(feed_lines(spark, tables_dir), "order")
+def _ingest(spark: SparkSession, tables_dir: str, feed: str, folder: str | None) -> DataFrame:
+    """Typed records of one feed; its invalid lines are written to ``<folder>/quarantine``."""
+    typed, bad = ingest_feed(feed_lines(spark, tables_dir), feed)
+    folder = folder or scratch_dir(spark, f"ingest_{feed}")
+    bad.write.mode("overwrite").parquet(os.path.join(folder, "quarantine"))
     return typed
 
 
+def ingest_orders(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Valid order lines as typed records; invalid ones go to the quarantine with a reason."""
+    return _ingest(spark, tables_dir, "order", folder)
+
+
 INGEST_ORDERS_SQL = _PARSED_SQL + """
 SELECT file_name, line_no, f[1] AS order_no, f[2] AS pay_order_no, num AS event_time
 FROM parsed WHERE feed = 'order' AND num IS NOT NULL"""
 
 
-def ingest_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid receipt lines as typed records."""
-    typed, _ = ingest_feed(feed_lines(spark, tables_dir), "receipt")
-    return typed
+def ingest_receipts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Valid receipt lines as typed records; invalid ones go to the quarantine with a reason."""
+    return _ingest(spark, tables_dir, "receipt", folder)
 
 
 INGEST_RECEIPTS_SQL = _PARSED_SQL + """
@@ -156,7 +162,7 @@ def order_pay_check(spark: SparkSession, tables_dir: str, folder: str | None = N
     bad.write.mode("overwrite").parquet(os.path.join(folder, "quarantine"))
     result = reconcile_detail(timeline, None, None, LINE_TIEBREAK).select(*RESULT_COLUMNS)
     outcomes = os.path.join(folder, "outcomes")
-    write_split(result, outcomes, "status", STATUSES)
+    write_split(result.withColumn("output", F.col("status")), outcomes, "output", STATUSES)
     return read_split(spark, outcomes).select(*RESULT_COLUMNS)
 
 

@@ -8,8 +8,7 @@ times, then by their other columns (``arrived_at`` last) ascending, nulls first.
 
 from __future__ import annotations
 
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reckon.functions.render import order_line, receipt_line
@@ -51,8 +50,11 @@ def reconcile_within(spark: SparkSession, tables_dir: str, order_timeout: int =
 
 
 def write_outcomes(result: DataFrame, folder: str) -> dict[str, str]:
-    """Write one Parquet output per status under ``folder``; a rerun replaces them."""
-    return write_split(result.select(*RESULT_COLUMNS), folder, "status", STATUSES)
+    """Write one Parquet output per status under ``folder``; a rerun replaces them.
+
+    The folders are named ``output=<status>``, and the files hold all result columns.
+    """
+    return write_split(result.select(*RESULT_COLUMNS, F.col("status").alias("output")), folder, "output", STATUSES)
 
 
 def write_outputs(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -95,7 +97,7 @@ def timeout_alert_rows(detail: DataFrame, order_timeout: int = DEFAULT_TIMEOUT,
     timeout = F.when(F.col("side") == "order", F.lit(order_timeout)).otherwise(F.lit(receipt_timeout))
     return (detail.where(unmatched & F.col("pay_order_no").isNotNull() & F.col("event_time").isNotNull())
             .select("side", "pay_order_no", "order_no", "channel_code", "event_time",
-                    (F.col("event_time") + timeout).cast("long").alias("alert_time")))
+                    F.try_add(F.col("event_time"), timeout).cast("long").alias("alert_time")))
 
 
 def timeout_alerts_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +114,7 @@ def waiting_at_time(spark: SparkSession, tables_dir: str, at: int = 1773014400,
                     & F.col("pay_order_no").isNotNull()
                     & (F.col("event_time") + F.lit(timeout) >= F.lit(at)))
             .select("pay_order_no", "side", "order_no", "channel_code", "event_time",
-                    (F.col("event_time") + F.lit(timeout)).alias("deadline")))
+                    F.try_add(F.col("event_time"), F.lit(timeout)).alias("deadline")))
 
 
 def status_counts(result: DataFrame) -> DataFrame:
@@ -150,14 +152,38 @@ def _latencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_latency_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel: matched pairs and receipt latency min, max, mean, lower median, receipt-first."""
-    lat = F.col("latency")
-    return (_latencies(spark, tables_dir).groupBy("channel_code")
-            .agg(F.count(F.lit(1)).alias("pairs"), F.min(lat).alias("min_latency"),
-                 F.max(lat).alias("max_latency"), F.avg(lat).alias("avg_latency"),
+    lat, pairs = F.col("latency"), F.col("pairs")
+    channel = Window.partitionBy("channel_code")
+    # Pairs are counted per latency first, so a channel's rows never meet in one task.
+    counts = (_latencies(spark, tables_dir).groupBy("channel_code", "latency").agg(F.count(F.lit(1)).alias("pairs"))
+              .withColumns({"up_to": F.sum(pairs).over(channel.orderBy("latency")), "all": F.sum(pairs).over(channel)}))
+    return (counts.groupBy("channel_code")
+            .agg(F.sum(pairs).alias("pairs"), F.min(lat).alias("min_latency"),
+                 F.max(lat).alias("max_latency"), (F.sum(lat * pairs) / F.sum(pairs)).alias("avg_latency"),
                  # lower median: the ceil(n/2)-th smallest latency
-                 F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY latency)")
-                 .cast("long").alias("median_latency"),
-                 F.count(F.when(lat < 0, 1)).alias("receipt_first")))
+                 F.min(F.when(2 * F.col("up_to") >= F.col("all"), lat)).alias("median_latency"),
+                 F.coalesce(F.sum(F.when(lat < 0, pairs)), F.lit(0)).alias("receipt_first")))
+
+
+def order_payment_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order number: whether it has been paid, when first, and through which channel.
+
+    An order number can be sent again and paid more than once.  It is ``paid`` with any matched
+    row, else ``open`` while one still waits, ``replaced`` if all its rows were superseded, and
+    ``unpaid`` if none carries a payment number.
+    """
+    rows = pay_orders(spark, tables_dir).where("order_no <> ''").groupBy("order_no").agg(F.count("*").alias("order_rows"))
+    matched = F.col("status") == MATCHED
+    first = F.min(F.when(matched, F.struct("receipt_time", F.col("channel_code").isNull().alias("unknown"), "channel_code")))
+    outcomes = reconcile(spark, tables_dir).where("order_no <> ''").groupBy("order_no").agg(
+        F.count(F.when(matched, 1)).alias("payments"), first.alias("first"),
+        F.count(F.when(F.col("status") == UNMATCHED_ORDER, 1)).alias("waiting"),
+        F.count(F.when(F.col("status") == "superseded_order", 1)).alias("superseded"))
+    return rows.join(outcomes, "order_no", "left").select(
+        "order_no", F.when(F.col("payments") > 0, "paid").when(F.col("waiting") > 0, "open")
+        .when(F.col("superseded") > 0, "replaced").otherwise("unpaid").alias("status"),
+        "order_rows", F.coalesce("payments", F.lit(0)).alias("payments"),
+        F.col("first.receipt_time").alias("paid_time"), F.col("first.channel_code").alias("channel_code"))
 
 
 def match_latency_quantiles_approx(spark: SparkSession, tables_dir: str,
@@ -339,6 +365,23 @@ SELECT channel_code, count(*) AS pairs, min(latency) AS min_latency, max(latency
        count(*) FILTER (WHERE latency < 0) AS receipt_first
 FROM lat GROUP BY channel_code"""
 
+ORDER_PAYMENT_STATUS_SQL = f"""
+WITH r AS ({RECONCILE_SQL}),
+first AS (SELECT order_no, receipt_time, channel_code,
+                 row_number() OVER (PARTITION BY order_no ORDER BY receipt_time, channel_code NULLS LAST) AS n
+          FROM r WHERE status = 'matched')
+SELECT o.order_no,
+       CASE WHEN bool_or(s.matched) THEN 'paid' WHEN bool_or(s.waiting) THEN 'open'
+            WHEN bool_or(s.replaced) THEN 'replaced' ELSE 'unpaid' END AS status,
+       any_value(o.n) AS order_rows, coalesce(any_value(s.payments), 0) AS payments,
+       any_value(f.receipt_time) AS paid_time, any_value(f.channel_code) AS channel_code
+FROM (SELECT order_no, count(*) AS n FROM pay_orders WHERE order_no <> '' GROUP BY order_no) o
+LEFT JOIN (SELECT order_no, bool_or(status = 'matched') AS matched, bool_or(status = 'unmatched_order') AS waiting,
+                  bool_or(status = 'superseded_order') AS replaced, count(*) FILTER (WHERE status = 'matched') AS payments
+           FROM r GROUP BY order_no) s USING (order_no)
+LEFT JOIN (SELECT * FROM first WHERE n = 1) f USING (order_no)
+GROUP BY o.order_no"""
+
 NEAR_MISS_KEYS_SQL = f"""
 WITH r AS ({RECONCILE_SQL}),
 o AS (SELECT pay_order_no AS order_key, order_no, order_time, upper(trim(pay_order_no, ' ')) AS norm

@@ -16,6 +16,7 @@ CASES = [
     (pm.reconcile_status_counts, pm.RECONCILE_STATUS_COUNTS_SQL),
     (pm.hourly_match_rate, pm.HOURLY_MATCH_RATE_SQL), (pm.unmatched_by_channel, pm.UNMATCHED_BY_CHANNEL_SQL),
     (pm.match_latency_stats, pm.MATCH_LATENCY_STATS_SQL), (pm.near_miss_keys, pm.NEAR_MISS_KEYS_SQL),
+    (pm.order_payment_status, pm.ORDER_PAYMENT_STATUS_SQL),
     (pm.timeout_alerts_batch, pm.TIMEOUT_ALERTS_SQL),
     (pm.unmatched_alert_lines, pm.UNMATCHED_ALERT_LINES_SQL),
     (tf.window_word_count_lines, tf.WINDOW_WORD_COUNT_LINES_SQL),

@@ -19,7 +19,7 @@ def test_write_outputs_rerun_replaces(spark, data_dir):
     assert first == second == _rows(payments.reconcile(spark, tables_dir))
     for status in ("matched", "unmatched_order", "unmatched_receipt", "superseded_order",
                    "superseded_receipt"):
-        assert os.path.isdir(os.path.join(folder, f"status={status}"))
+        assert os.path.isdir(os.path.join(folder, f"output={status}"))
 
 
 def test_incremental_and_upsert_reruns_are_stable(spark, data_dir):
