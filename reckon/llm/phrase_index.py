@@ -1,6 +1,6 @@
 """Find test passages in a corpus through a stored positional inverted index.
 
-The index is a table of segments.  A segment covers some megabytes of documents and holds, for
+The index is a table of segments.  A segment covers about half a megabyte of documents and holds, for
 each of their words, the ascending list of positions at which it stands.  Segments are built
 where the documents are read, so nothing is shuffled, and they can be searched again for other
 test sets.
@@ -30,7 +30,8 @@ from reckon.llm.bytewords import ALPHANUMERIC_LOWER, text_slices, word_hashes
 from reckon.session import remove_scratch, scratch_dir, share_package
 from reckon.sources.tables import read_table
 
-SEGMENT_BYTES = 2_000_000
+#: Bytes of text in a segment: small enough that its lists are no large objects in executor memory.
+SEGMENT_BYTES = 500_000
 #: Words of test items that are broadcast at a time.
 BLOCK_WORDS = 4_000_000
 _INDEX = ("segment string, doc_ids array<long>, doc_words array<long>, "

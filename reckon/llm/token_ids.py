@@ -35,9 +35,9 @@ from reckon.session import scratch_dir, share_package
 from reckon.sources.tables import read_table
 
 #: Ids per file, exceeded only by the document that reaches it.
-FILE_IDS = 4_000_000
+FILE_IDS = 3_000_000
 #: Ids of remembered pieces; beyond it a worker forgets them and starts anew.
-REMEMBERED_IDS = 4_000_000
+REMEMBERED_IDS = 3_000_000
 END_ID = 0
 #: UTF-8 forms of the white space outside ASCII: first byte, then first and last remaining bytes.
 _WIDE_BLANKS = [(0xC2, 0x85, 0x85), (0xC2, 0xA0, 0xA0), (0xE1, 0x9A80, 0x9A80), (0xE2, 0x8080, 0x808A),
