@@ -54,6 +54,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 #: Bytes of texts that a Python worker gets at a time, so that long texts do not fill its memory.
 PYTHON_BATCH_BYTES = 4 << 20
+#: Allocator settings of Python workers: arrays over 1 MB go back to the system once they are freed.
+#: Workers live on between tasks, and would keep the most that any of them took.
+WORKER_MEMORY = {"MALLOC_MMAP_THRESHOLD_": str(1 << 20), "MALLOC_TRIM_THRESHOLD_": str(16 << 20), "MALLOC_ARENA_MAX": "2"}
 
 
 def share_package(spark: SparkSession) -> None:
@@ -68,6 +71,8 @@ def share_package(spark: SparkSession) -> None:
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in known:
         environment["PYTHONPATH"] = os.pathsep.join([root, *known])
+    for name, value in WORKER_MEMORY.items():
+        environment.setdefault(name, value)
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", PYTHON_BATCH_BYTES)
 
 
