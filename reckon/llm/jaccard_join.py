@@ -184,10 +184,15 @@ def _may_link(larger, smaller):
     return 4 * smaller >= 3 * larger
 
 
+def _distinct_pairs(nodes: np.ndarray, codes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs among ``codes``, which hold ``first * len(nodes) + second`` as places in ``nodes``."""
+    found = np.unique(np.concatenate([np.empty(0, np.int64), *codes]))
+    return nodes[found // len(nodes)], nodes[found % len(nodes)]
+
+
 def _match(group: pa.Table) -> pa.Table:
     """Pairs of sets that share an infrequent signature, and the members of frequent ones."""
-    entries = [_unpack(x) for x in group["packed"].to_pylist()]
-    found, nodes, sizes = (np.concatenate(x) for x in zip(*entries))
+    found, nodes, sizes = (np.concatenate(x) for x in zip(*map(_unpack, group["packed"].to_pylist())))
     order = np.lexsort((nodes, found))
     found, nodes, sizes = found[order], nodes[order], sizes[order]
     new = np.append(True, (found[1:] != found[:-1]) | (nodes[1:] != nodes[:-1]))
@@ -195,24 +200,26 @@ def _match(group: pa.Table) -> pa.Table:
     starts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
     many = np.repeat(np.diff(np.append(starts, len(found))), np.diff(np.append(starts, len(found))))
     size, native = sizes // 2, sizes % 2 == 1
-    pairs = []
+    different, place = np.unique(nodes, return_inverse=True)
+    codes = []
     for step in range(1, FREQUENT):
         first = np.flatnonzero((found[:-step] == found[step:]) & (many[:-step] <= FREQUENT))
         second = first + step
         swap = size[first] < size[second]
         larger, smaller = np.where(swap, second, first), np.where(swap, first, second)
         ok = native[larger] & _may_link(size[larger], size[smaller])
-        pairs.append(np.stack([nodes[first[ok]], nodes[second[ok]]]))
-    pairs = np.unique(np.concatenate(pairs, axis=1), axis=1)
+        # Near copies share most signatures, so each step's pairs shrink a lot here.
+        codes.append(np.unique(place[first[ok]] * len(different) + place[second[ok]]))
+    pairs = _distinct_pairs(different, codes)
     heavy = np.flatnonzero(many > FREQUENT)
     run = (group["bucket"][0].as_py() << 40) + found[heavy]
-    blank = pa.nulls(pairs.shape[1], pa.int64())
+    blank = pa.nulls(len(pairs[0]), pa.int64())
     return pa.table({
         "a": pa.chunked_array([pa.array(pairs[0]), pa.array(nodes[heavy])]),
         "b": pa.chunked_array([pa.array(pairs[1]), pa.nulls(len(heavy), pa.int64())]),
         "run": pa.chunked_array([blank, pa.array(run)]), "many": pa.chunked_array([blank, pa.array(many[heavy])]),
         "size": pa.chunked_array([blank, pa.array(size[heavy])]),
-        "native": pa.chunked_array([pa.nulls(pairs.shape[1], pa.bool_()), pa.array(native[heavy])])})
+        "native": pa.chunked_array([pa.nulls(len(pairs[0]), pa.bool_()), pa.array(native[heavy])])})
 
 
 @F.arrow_udf(BooleanType())
@@ -245,7 +252,8 @@ def _compare_cells(group: pa.Table) -> pa.Table:
     """Pairs of a followed and any other set of the same cell that may be linked and are not yet connected."""
     group = group.sort_by([("cell", "ascending"), ("left", "ascending")])
     cell, left, node, size, component = (group[x].to_numpy() for x in ("cell", "left", "node", "size", "component"))
-    parity, found = group["parity"].to_pylist(), [np.empty((2, 0), np.int64)]
+    different, place = np.unique(node, return_inverse=True)
+    parity, codes = group["parity"].to_pylist(), []
     cuts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
     for first, end in zip(cuts.tolist(), [*cuts[1:].tolist(), len(cell)]):
         width = min(map(len, parity[first:end]))
@@ -258,8 +266,8 @@ def _compare_cells(group: pa.Table) -> pa.Table:
                                    & _may_link(size[at], size[right]))
             differences = np.bitwise_count(bits[other] ^ bits[at - first]).sum(axis=1)
             other = other[7 * differences <= size[at] + size[first + other]] + first
-            found.append(np.stack([np.minimum(node[other], node[at]), np.maximum(node[other], node[at])]))
-    pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+            codes.append(np.minimum(place[other], place[at]) * len(different) + np.maximum(place[other], place[at]))
+    pairs = _distinct_pairs(different, codes)
     return pa.table({"a": pairs[0], "b": pairs[1]})
 
 
