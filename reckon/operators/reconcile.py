@@ -19,19 +19,14 @@ same side as the previous row, or comes after the previous row's deadline.
 Inside a run the sides alternate, so rows pair up as (1, 2), (3, 4), ...; every
 odd position is a record that waits, and the row after it decides its fate.
 
-Scale: the whole computation is one hash exchange on the key and one sort.  A
-key that holds a large share of all rows (for example a test payment number)
-would put all of its rows into one task, so keys found hot by a sample (a list
-capped at ``max_hot_keys``; with none found the plan has no second branch) are
-split into event-time buckets instead; each bucket is windowed on its own and
-a small per-bucket summary carries the neighbour rows and the run parity across
-bucket boundaries.  Both paths give identical results.
+Scale: one key may hold a large share of all rows (for example a test payment
+number), so no step needs all rows of a key in one task.  Each key's records are
+windowed per slice of event time, and a small summary of every slice carries the
+neighbour records and the run parity across slices.  All keys take this one plan.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,22 +47,8 @@ RESULT_COLUMNS = ["pay_order_no", "status", "order_no", "order_time", "channel_c
 TIMELINE_COLUMNS = ["side", "pay_order_no", "order_no", "channel_code", "event_time"]
 
 
-@dataclass(frozen=True)
-class SkewSettings:
-    """How hot keys are found and split.
-
-    A key is hot when a ``sample_fraction`` sample holds at least
-    ``sample_fraction * hot_key_rows`` of its rows.  At most ``max_hot_keys`` of
-    the hottest keys are split, which bounds the broadcast list; any other key
-    takes the ordinary path, which is exact as well.  Hot keys are windowed per
-    ``bucket_seconds`` of event time.
-    """
-
-    sample_fraction: float = 0.002
-    hot_key_rows: int = 2_000_000
-    max_hot_keys: int = 1000
-    bucket_seconds: int = 60
-    seed: int = 17
+#: Seconds of event time that are windowed together for a key.
+SLICE_SECONDS = 10
 
 
 def paid_orders(orders: DataFrame) -> DataFrame:
@@ -111,18 +92,6 @@ def _expired(next_time: Column, waiting_time: Column, waiting_side: Column,
     return F.coalesce(next_time > F.try_add(waiting_time, timeout), F.lit(False))
 
 
-def hot_keys(timeline: DataFrame, skew: SkewSettings) -> DataFrame:
-    """Keys holding a large share of rows, from a sample; at most ``skew.max_hot_keys`` rows."""
-    min_sampled = max(1, int(skew.sample_fraction * skew.hot_key_rows))
-    return (timeline.select("pay_order_no")
-            .sample(fraction=skew.sample_fraction, seed=skew.seed)
-            .groupBy("pay_order_no").count()
-            .where(F.col("count") >= min_sampled)
-            .orderBy(F.col("count").desc(), F.col("pay_order_no"))
-            .limit(skew.max_hot_keys)
-            .select("pay_order_no"))
-
-
 def _order_columns(tiebreak: list[str]) -> list[Column]:
     """Per-key record order; ``side_rank`` (orders 0, receipts 1) is a materialised column."""
     cols = [F.col("event_time").asc_nulls_first(), F.col("side_rank").asc(),
@@ -169,35 +138,23 @@ def _neighbours(w) -> list[Column]:
             F.lead("channel_code").over(w).alias("n_channel_code")]
 
 
-def _cold_path(rows: DataFrame, order_cols: list[Column], order_timeout, receipt_timeout,
-               tiebreak: list[str]) -> DataFrame:
-    """Keys windowed whole: one exchange on the key and one sort feed both window passes.
+def _alone(rows: DataFrame, order_timeout, receipt_timeout, tiebreak: list[str]) -> DataFrame:
+    """Records without a key or a time: each is unmatched on its own."""
+    nothing = {"n_side": "string", "n_time": "long", "n_order_no": "string", "n_channel_code": "string"}
+    return _label(rows.select("*", *[F.lit(None).cast(kind).alias(name) for name, kind in nothing.items()]),
+                  order_timeout, receipt_timeout, tiebreak)
 
-    ``rows`` carries ``loner_id``: null for records with a key and a time, and a
-    unique id for the others, which thereby sit alone in their window partition and
-    come out unmatched.
-    """
-    w = Window.partitionBy("pay_order_no", "loner_id").orderBy(*order_cols)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seq = rows.select("*", *_neighbours(w))
-    flag = (F.col("p_side").isNull() | (F.col("p_side") == F.col("side"))
-            | _expired(F.col("event_time"), F.col("p_time"), F.col("p_side"),
-                       order_timeout, receipt_timeout))
-    positioned = seq.select("*", F.max(F.when(flag, F.col("rn"))).over(running).alias("run_start"))
-    waiting = positioned.where(((F.col("rn") - F.col("run_start")) % 2) == 0)
-    return _label(waiting, order_timeout, receipt_timeout, tiebreak)
 
-
-def _hot_path(rows: DataFrame, order_cols: list[Column], order_timeout, receipt_timeout,
-              tiebreak: list[str], bucket_seconds: int) -> DataFrame:
-    """Hot keys windowed per time bucket, stitched across buckets by per-bucket summaries."""
-    rows = rows.withColumn("bucket", F.floor(F.col("event_time") / F.lit(bucket_seconds)))
-    seg = ["pay_order_no", "bucket"]
+def _pair_up(rows: DataFrame, order_cols: list[Column], order_timeout, receipt_timeout,
+             tiebreak: list[str], slice_seconds: int) -> DataFrame:
+    """Keys windowed per time slice, stitched across slices by a summary of each."""
+    rows = rows.withColumn("slice", F.floor(F.col("event_time") / F.lit(slice_seconds)))
+    seg = ["pay_order_no", "slice"]
     w = Window.partitionBy(*seg).orderBy(*order_cols)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seq = rows.select("*", *_neighbours(w), F.count(F.lit(1)).over(whole).alias("cnt"))
-    # flags of rows 2.. are local; row 1 depends on the previous bucket's last row
+    # flags of rows 2.. are local; row 1 depends on the previous slice's last row
     flag = F.col("p_side").isNotNull() & (
         (F.col("p_side") == F.col("side"))
         | _expired(F.col("event_time"), F.col("p_time"), F.col("p_side"), order_timeout, receipt_timeout))
@@ -210,7 +167,7 @@ def _hot_path(rows: DataFrame, order_cols: list[Column], order_timeout, receipt_
         F.max(F.when(F.col("rn") == F.col("cnt"), edge)).alias("last"),
         F.first("cnt").alias("cnt"),
         F.max(F.when(F.col("flag"), F.col("rn"))).alias("last_local_flag")))
-    ws = Window.partitionBy("pay_order_no").orderBy("bucket")
+    ws = Window.partitionBy("pay_order_no").orderBy("slice")
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     prev_last = F.lag("last").over(ws)
     summary = (summary
@@ -224,11 +181,11 @@ def _hot_path(rows: DataFrame, order_cols: list[Column], order_timeout, receipt_
         | _expired(F.col("first.event_time"), F.col("prev_last.event_time"),
                    F.col("prev_last.side"), order_timeout, receipt_timeout))
     summary = summary.withColumn(
-        "bucket_last_flag",
+        "slice_last_flag",
         F.coalesce(F.col("last_local_flag"), F.when(F.col("first_flag"), F.lit(1))))
     summary = summary.withColumn(
         "carry_start",
-        F.max(F.col("rows_before") + F.col("bucket_last_flag")).over(before))
+        F.max(F.col("rows_before") + F.col("slice_last_flag")).over(before))
     summary = summary.select(*seg, "next_first", "rows_before", "first_flag", "carry_start")
 
     joined = local.join(summary, seg, "left")
@@ -249,13 +206,14 @@ def _hot_path(rows: DataFrame, order_cols: list[Column], order_timeout, receipt_
 
 def reconcile_detail(timeline: DataFrame, order_timeout: int | None = None,
                      receipt_timeout: int | None = None, tiebreak: list[str] | None = None,
-                     skew: SkewSettings | None = SkewSettings()) -> DataFrame:
+                     slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Run the matcher over a merged timeline (see :func:`merge_feeds`).
 
     ``order_timeout`` / ``receipt_timeout`` are seconds a waiting record of that
     side stays open (inclusive bound); ``None`` means forever.  ``tiebreak``
     orders records with equal time, side, order_no and channel_code.  Records
-    with a null key or a null event time are unmatched on their own.
+    with a null key or a null event time are unmatched on their own.  ``slice_seconds``
+    bounds the rows of one key in one task; it never changes the result.
 
     Returns the result columns plus ``replaced_by_time`` (for superseded rows),
     ``side`` and ``event_time`` of the record the row is about (for matched rows,
@@ -265,26 +223,15 @@ def reconcile_detail(timeline: DataFrame, order_timeout: int | None = None,
     tiebreak = list(tiebreak or [])
     side_rank = F.when(F.col("side") == F.lit(ORDER), F.lit(0)).otherwise(F.lit(1))
     keyed = F.col("pay_order_no").isNotNull() & F.col("event_time").isNotNull()
-    base = timeline.select(*TIMELINE_COLUMNS, *tiebreak, side_rank.alias("side_rank"),
-                           F.when(~keyed, F.monotonically_increasing_id()).alias("loner_id"))
-    order_cols = _order_columns(tiebreak)
-
-    if skew is None:
-        return _cold_path(base, order_cols, order_timeout, receipt_timeout, tiebreak)
-
-    # at most skew.max_hot_keys values reach the driver; with none, the plan is one pass
-    hot = [r["pay_order_no"] for r in hot_keys(base.where(keyed), skew).collect()]
-    if not hot:
-        return _cold_path(base, order_cols, order_timeout, receipt_timeout, tiebreak)
-    is_hot = F.col("pay_order_no").isin(hot) & F.col("loner_id").isNull()
-    return (_cold_path(base.where(~is_hot), order_cols, order_timeout, receipt_timeout, tiebreak)
-            .unionByName(_hot_path(base.where(is_hot).drop("loner_id"), order_cols,
-                                   order_timeout, receipt_timeout, tiebreak, skew.bucket_seconds)))
+    base = timeline.select(*TIMELINE_COLUMNS, *tiebreak, side_rank.alias("side_rank"))
+    return (_pair_up(base.where(keyed), _order_columns(tiebreak), order_timeout, receipt_timeout, tiebreak,
+                     slice_seconds)
+            .unionByName(_alone(base.where(~keyed), order_timeout, receipt_timeout, tiebreak)))
 
 
 def reconcile(orders: DataFrame, receipts: DataFrame, order_timeout: int | None = None,
               receipt_timeout: int | None = None, tiebreak: list[str] | None = None,
-              skew: SkewSettings | None = SkewSettings()) -> DataFrame:
+              slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Pair paid orders with receipts per ``pay_order_no``; one row per pair or leftover.
 
     ``orders`` needs ``order_no, pay_order_no, event_time``, ``receipts`` needs
@@ -293,7 +240,7 @@ def reconcile(orders: DataFrame, receipts: DataFrame, order_timeout: int | None
     """
     tiebreak = list(tiebreak or [])
     timeline = merge_feeds(paid_orders(orders), receipts, extra=tiebreak)
-    return reconcile_detail(timeline, order_timeout, receipt_timeout, tiebreak, skew) \
+    return reconcile_detail(timeline, order_timeout, receipt_timeout, tiebreak, slice_seconds) \
         .select(*RESULT_COLUMNS)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reckon.functions.render import order_line, receipt_line
 from reckon.functions.times import epoch_to_ts, floor_seconds, utc_day
 from reckon.operators.reconcile import (
-    MATCHED, RESULT_COLUMNS, STATUSES, UNMATCHED_ORDER, UNMATCHED_RECEIPT, SkewSettings,
+    MATCHED, RESULT_COLUMNS, STATUSES, UNMATCHED_ORDER, UNMATCHED_RECEIPT,
     merge_feeds, paid_orders, reconcile_detail)
 from reckon.session import scratch_dir
 from reckon.sources.sinks import read_split, write_split
@@ -32,10 +32,10 @@ def payment_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payment_detail(spark: SparkSession, tables_dir: str, order_timeout: int | None = None,
-                   receipt_timeout: int | None = None, skew: SkewSettings = SkewSettings()) -> DataFrame:
+                   receipt_timeout: int | None = None) -> DataFrame:
     """Reconciliation result rows with their ``side``, ``event_time`` and ``replaced_by_time``."""
     return reconcile_detail(payment_timeline(spark, tables_dir), order_timeout, receipt_timeout,
-                            TIEBREAK, skew)
+                            TIEBREAK)
 
 
 def reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:

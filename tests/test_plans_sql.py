@@ -82,10 +82,9 @@ def test_partitioning_changes_nothing(spark, data_dir):
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("timeouts,sql", [((None, None), pm.RECONCILE_SQL),
                                           ((5, 5), pm.RECONCILE_WITHIN_SQL)])
-def test_bucketed_hot_keys_equal_statement(spark, data_dir, scale, timeouts, sql):
-    """Every key forced through the bucketed hot-key path still gives the exact result."""
-    from reckon.operators.reconcile import RESULT_COLUMNS, SkewSettings, reconcile_detail
+def test_slices_of_any_length_equal_statement(spark, data_dir, scale, timeouts, sql):
+    """The length of the matcher's time slices never changes the result."""
+    from reckon.operators.reconcile import RESULT_COLUMNS, reconcile_detail
     tables_dir = os.path.join(data_dir, scale)
-    forced = SkewSettings(sample_fraction=1.0, hot_key_rows=1, max_hot_keys=1_000_000, bucket_seconds=30)
-    detail = reconcile_detail(pm.payment_timeline(spark, tables_dir), *timeouts, pm.TIEBREAK, forced)
+    detail = reconcile_detail(pm.payment_timeline(spark, tables_dir), *timeouts, pm.TIEBREAK, 3600)
     assert spark_rows(detail.select(*RESULT_COLUMNS))[1] == duck_rows(tables_dir, sql)[1]

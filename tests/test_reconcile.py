@@ -3,21 +3,22 @@
 import collections
 import os
 import random
+import re
 
 import pytest
 
-from reckon.operators.reconcile import SkewSettings, reconcile, reconcile_detail, merge_feeds
+from reckon.operators.reconcile import SLICE_SECONDS, reconcile, reconcile_detail, merge_feeds
 from tests.model import reconcile_model
 
 ORDERS = "order_no string, pay_order_no string, event_time bigint"
 RECEIPTS = "pay_order_no string, channel_code string, event_time bigint"
-FORCED_HOT = SkewSettings(sample_fraction=1.0, hot_key_rows=1, max_hot_keys=10_000, bucket_seconds=3)
+SHORT_SLICES = 3
 
 
-def run(spark, orders, receipts, ot=None, rt=None, skew=SkewSettings()):
+def run(spark, orders, receipts, ot=None, rt=None, slice_seconds=SLICE_SECONDS):
     o = spark.createDataFrame(orders, ORDERS)
     r = spark.createDataFrame(receipts, RECEIPTS)
-    return collections.Counter(tuple(x) for x in reconcile(o, r, ot, rt, skew=skew).collect())
+    return collections.Counter(tuple(x) for x in reconcile(o, r, ot, rt, slice_seconds=slice_seconds).collect())
 
 
 def test_sample_files(spark):
@@ -71,8 +72,8 @@ def _expected(matched, unmatched, superseded):
     return out
 
 
-@pytest.mark.parametrize("skew", [None, FORCED_HOT], ids=["whole-keys", "bucketed-keys"])
-def test_edge_cases(spark, skew):
+@pytest.mark.parametrize("slice_seconds", [SLICE_SECONDS, SHORT_SLICES])
+def test_edge_cases(spark, slice_seconds):
     """Every edge case under its own key, one job per timeout setting."""
     by_timeouts = collections.defaultdict(list)
     for i, case in enumerate(EDGE_CASES):
@@ -84,7 +85,7 @@ def test_edge_cases(spark, skew):
             receipts += [(key, "c", int(t[1:])) for t in events.split() if t[0] == "R"]
             for row, n in _expected(matched, unmatched, superseded).items():
                 expected[(key,) + row[1:]] += n
-        assert run(spark, orders, receipts, ot, rt, skew) == expected, (ot, rt)
+        assert run(spark, orders, receipts, ot, rt, slice_seconds) == expected, (ot, rt)
 
 
 def test_null_keys_times_and_unpaid_orders(spark):
@@ -126,9 +127,9 @@ def test_matches_sequential_model(spark, timeouts):
          for r in records],
         "side string, pay_order_no string, order_no string, channel_code string, event_time bigint, "
         "tb bigint")
-    for skew in (None, FORCED_HOT):
+    for slice_seconds in (1, SHORT_SLICES, 10**6):
         got = collections.Counter(
-            tuple(x) for x in reconcile_detail(timeline, ot, rt, ["tb"], skew)
+            tuple(x) for x in reconcile_detail(timeline, ot, rt, ["tb"], slice_seconds)
             .select("pay_order_no", "status", "order_no", "order_time", "channel_code", "receipt_time")
             .collect())
         assert got == expected
@@ -155,10 +156,13 @@ def test_merge_feeds_keeps_every_row(spark):
     assert merge_feeds(o, r).count() == 3
 
 
-def test_hot_key_list_is_capped(spark):
-    """The broadcast list of hot keys never exceeds max_hot_keys, whatever the data."""
-    from reckon.operators.reconcile import hot_keys
-    timeline = spark.range(5000).selectExpr("concat('k', CAST(id % 300 AS STRING)) AS pay_order_no")
-    skew = SkewSettings(sample_fraction=1.0, hot_key_rows=2, max_hot_keys=25)
-    assert hot_keys(timeline, skew).count() == 25
-    assert hot_keys(timeline, SkewSettings(sample_fraction=1.0, hot_key_rows=100)).count() == 0
+def test_rows_of_one_key_spread_over_many_tasks(spark):
+    """No window over records is partitioned by the key alone, so half of all rows in one key is no hot spot."""
+    orders = spark.range(2000).selectExpr("concat('o', id) AS order_no", "if(id % 2 = 0, 'k', concat('k', id)) AS pay_order_no",
+                                          "id * 30 AS event_time")
+    receipts = orders.selectExpr("pay_order_no", "'card' AS channel_code", "event_time + 12 AS event_time")
+    detail = reconcile_detail(merge_feeds(orders, receipts), 20, 20)
+    assert {tuple(x) for x in detail.groupBy("status").count().collect()} == {("matched", 2000)}
+    plan = detail._jdf.queryExecution().optimizedPlan().toString()
+    record_windows = [line for line in plan.splitlines() if "Window [" in line and "row_number()" in line]
+    assert record_windows and all(re.search(r"\[pay_order_no#\d+, slice#\d+L?\]", line) for line in record_windows)
