@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_NUMBER = "bad_number"
+UNKNOWN_FEED = "unknown feed"
 
 #: Field names by position for each feed.
 ORDER_FIELDS = ["order_no", "pay_order_no", "event_time"]
@@ -42,8 +43,13 @@ def parse_columns(value: Column) -> dict[str, Column]:
 
 
 def parse_lines(lines: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
-    """Add ``f1``, ``f2``, ``number`` and ``reason`` (null when valid) to ``keep`` columns."""
+    """Add ``f1``, ``f2``, ``number`` and ``reason`` (null when valid) to ``keep`` columns.
+
+    With ``feed`` among them, a line of no feed is invalid.
+    """
     p = parse_columns(F.col(value))
+    if "feed" in keep:
+        p["reason"] = F.when(F.col("feed").isNull(), F.lit(UNKNOWN_FEED)).otherwise(p["reason"])
     return lines.select(*keep, F.col(value).alias("value"),
                         p["f1"].alias("f1"), p["f2"].alias("f2"),
                         p["number"].alias("number"), p["reason"].alias("reason"))

@@ -45,6 +45,28 @@ def write_lines(lines: DataFrame, folder: str, column: str = "line") -> str:
     return folder
 
 
+def write_file_lines(lines: DataFrame, folder: str) -> str:
+    """Write ``value`` of rows ``file_name, line_no, value`` as text lines, one folder and file per ``file_name``.
+
+    Lines keep their order, so :func:`read_file_lines` can tell their numbers, which start at 1 and
+    have no gaps.  A rerun replaces the folder's content.
+    """
+    (lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+     .select("file_name", "value").write.mode("overwrite").partitionBy("file_name").text(folder))
+    return folder
+
+
+def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows ``file_name, line_no, value`` of the lines that :func:`write_file_lines` wrote."""
+    if not partition_values(spark, folder, "file_name"):
+        return spark.createDataFrame([], "file_name string, line_no int, value string")
+    pieces = F.split("value", "\n", -1)
+    # The last piece follows the final line break and is no line.
+    return (spark.read.text(folder, wholetext=True)
+            .select(F.col("file_name").cast("string"), F.posexplode(F.slice(pieces, 1, F.size(pieces) - 1)))
+            .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), F.col("col").alias("value")))
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """Values of ``column`` that have a ``<column>=<value>`` folder under ``folder``."""
     jvm = spark.sparkContext._jvm

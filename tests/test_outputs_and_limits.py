@@ -4,6 +4,7 @@ import os
 
 from reckon.operators.reconcile import RESULT_COLUMNS, merge_feeds, reconcile_detail
 from reckon.plans import landed_feeds, payments
+from reckon.sources.sinks import read_file_lines, write_file_lines
 
 GREATEST = 2**63 - 1
 
@@ -33,3 +34,12 @@ def test_times_at_the_ends_of_the_range_do_not_overflow(spark):
                                      "pay_order_no string, channel_code string, event_time long")
     found = reconcile_detail(merge_feeds(orders, receipts), 5, 5, []).select("pay_order_no", "status").collect()
     assert sorted(map(tuple, found)) == [("k", "matched"), ("m", "unmatched_order"), ("m", "unmatched_receipt")]
+
+
+def test_lines_written_as_text_keep_file_and_number(spark, tmp_path):
+    rows = [("orders/a.csv", 1, ""), ("orders/a.csv", 2, "x,y\r"), ("orders/a.csv", 3, ""), ("b=c.csv", 1, "\ufeffé")]
+    schema = "file_name string, line_no int, value string"
+    folder = write_file_lines(spark.createDataFrame(rows, schema), str(tmp_path / "side"))
+    assert sorted(map(tuple, read_file_lines(spark, folder).collect())) == sorted(rows)
+    empty = write_file_lines(spark.createDataFrame([], schema), str(tmp_path / "main"))
+    assert read_file_lines(spark, empty).count() == 0

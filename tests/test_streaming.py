@@ -48,23 +48,44 @@ def _text_rows(n=300, seed=1):
 def test_word_totals_equal_batch(spark):
     rows = _text_rows()
     out = _replay(spark, rows, LINES, lambda s, o, c: jobs.word_totals(s, o, c))
-    got = {r["word"]: r["count"] for r in tables.read_latest(spark, out, "word string, count bigint").collect()}
+    got = {r["word"]: r["count"] for r in jobs.summed_counts(spark, out, "word string, count bigint").collect()}
     want = {r["word"]: r["count"] for r in word_count(spark.createDataFrame(rows, LINES)).collect()}
     assert got == want
 
 
-def test_window_counts_are_final_once(spark):
-    # the last line is an end marker a day later; its own windows never close
-    rows = _text_rows() + [(10_000, "end", _ts(1000 + 86400), "zz")]
-    out = _replay(spark, rows, LINES,
-                  lambda s, o, c: jobs.window_word_counts(s, "received_at", o, c, lateness="10 seconds"))
-    got = collections.Counter(tuple(r) for r in spark.read.parquet(out)
-                              .select("window_start", "window_end", "word", "count").collect())
+def test_window_counts_hold_every_late_line(spark):
+    # the last line is stamped a day before the others
+    rows = _text_rows() + [(10_000, "s1", _ts(1000 - 86400), "a late line")]
+    out = _replay(spark, rows, LINES, lambda s, o, c: jobs.window_word_counts(s, "received_at", o, c))
+    got = collections.Counter(tuple(r) for r in jobs.summed_counts(
+        spark, out, "window_start bigint, window_end bigint, word string, count bigint").collect())
     want = collections.Counter(tuple(r) for r in windowed_word_count(
-        spark.createDataFrame(rows[:-1], LINES), "received_at", 5, 1).collect())
+        spark.createDataFrame(rows, LINES), "received_at", 5, 1).collect())
     assert got == want
 
 
+def test_feed_volume_counts_late_rows(spark):
+    rows = [("order", f"p{i}", f"o{i}", None, t, _ts(i)) for i, t in enumerate([600, 605, 700, 1, None, 601])]
+
+    def start(stream, out, checkpoint):
+        return jobs.feed_volume(stream, stream.where("false"), out, checkpoint)
+
+    out = _replay(spark, rows, TIMELINE, start)
+    got = jobs.summed_counts(spark, out, "side string, minute_start timestamp, rows bigint")
+    found = got.select("side", F.unix_seconds("minute_start"), "rows").collect()
+    assert sorted(map(tuple, found)) == [("order", 0, 1), ("order", 600, 3), ("order", 660, 1)]
+
+
+def test_ingest_quarantines_bad_lines_and_unknown_folders(spark):
+    lines = [("orders/a.csv", 1, "o1,p1,5"), ("orders/a.csv", 2, "o2,p2,soon"), ("receipts/b.csv", 1, "p1,card,7"),
+             ("refunds/c.csv", 1, "p1,card,9")]
+    out = _replay(spark, lines, "file_name string, line_no int, value string", jobs.ingest_feeds)
+    read = {name: tables.read_all(spark, os.path.join(out, name), "") for name in ("orders", "receipts", "quarantine")}
+    assert [r.order_no for r in read["orders"].collect()] == ["o1"]
+    assert [r.event_time for r in read["receipts"].collect()] == [7]
+    assert {(r.file_name, r.line_no) for r in read["quarantine"].collect()} == {("orders/a.csv", 2), ("refunds/c.csv", 1)}
+
+
 def _timeline_rows(n=400, seed=2):
     rng = random.Random(seed)
     rows = []
@@ -115,8 +136,13 @@ def test_feed_dedup_passes_each_distinct_row_once(spark):
     r = spark.readStream.schema(r_schema).parquet(os.path.join(base, "r"))
     q = jobs.feed_dedup(o, r, os.path.join(base, "out"), os.path.join(base, "chk"))
     q.awaitTermination()
-    got = spark.read.parquet(os.path.join(base, "out"))
-    assert got.count() == 5
+    # the same rows delivered again two hours of arrivals later are repeats, too
+    later = [("o4", "p4", 9, _ts(7205))]
+    spark.createDataFrame(orders + later, o_schema).write.mode("append").parquet(os.path.join(base, "o"))
+    q = jobs.feed_dedup(o, r, os.path.join(base, "out"), os.path.join(base, "chk"))
+    q.awaitTermination()
+    got = tables.read_all(spark, os.path.join(base, "out"), "")
+    assert got.count() == 6
     assert got.where(F.col("side") == "receipt").count() == 2
 
 
