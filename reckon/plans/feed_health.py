@@ -216,6 +216,25 @@ FROM feeds f JOIN seen s USING (side, arrived_at)
 WHERE f.event_time < s.max_seen_time"""
 
 
+def rows_behind_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that arrive behind the event-time clock set by the slower of both feeds."""
+    return profiles.behind_shared_clock(feeds(spark, tables_dir))
+
+
+ROWS_BEHIND_CLOCK_SQL = _FEEDS_SQL + """
+, plausible AS (
+  SELECT *, CASE WHEN event_time >= 1767225600 AND event_time < 1798761600 THEN event_time END AS t FROM feeds),
+arrivals AS (
+  SELECT arrived_at, max(t) FILTER (side = 'order') AS o, max(t) FILTER (side = 'receipt') AS r
+  FROM plausible GROUP BY arrived_at),
+clocks AS (
+  SELECT arrived_at, max(o) OVER earlier AS o, max(r) OVER earlier AS r FROM arrivals
+  WINDOW earlier AS (ORDER BY arrived_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT side, pay_order_no, event_time, arrived_at, least(o, r) AS clock_time, least(o, r) - event_time AS behind_seconds
+FROM plausible JOIN clocks USING (arrived_at)
+WHERE o IS NOT NULL AND r IS NOT NULL AND t < least(o, r)"""
+
+
 def sliding_receipt_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.sliding_channel_counts(pay_receipts(spark, tables_dir))
 

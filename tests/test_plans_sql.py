@@ -30,6 +30,7 @@ CASES = [
     (fh.daily_feed_summary, fh.DAILY_FEED_SUMMARY_SQL), (fh.unpaid_order_counts, fh.UNPAID_ORDER_COUNTS_SQL),
     (fh.repeated_payment_keys, fh.REPEATED_PAYMENT_KEYS_SQL), (fh.hot_payment_keys, fh.HOT_PAYMENT_KEYS_SQL),
     (fh.repeated_feed_rows, fh.REPEATED_FEED_ROWS_SQL), (fh.out_of_order_rows, fh.OUT_OF_ORDER_ROWS_SQL),
+    (fh.rows_behind_clock, fh.ROWS_BEHIND_CLOCK_SQL),
     (fh.sliding_receipt_counts, fh.SLIDING_RECEIPT_COUNTS_SQL),
     (lf.ingest_orders, lf.INGEST_ORDERS_SQL), (lf.ingest_receipts, lf.INGEST_RECEIPTS_SQL),
     (lf.bad_line_report, lf.BAD_LINE_REPORT_SQL), (lf.feed_file_manifest, lf.FEED_FILE_MANIFEST_SQL),
