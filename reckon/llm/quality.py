@@ -72,7 +72,9 @@ def _families(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarra
             pairs[hashes[:-1] == hashes[1:]] = _REPEATED
         for values, stop in ((hashes, end), (pairs, pair_end)):
             salted = mix(values + np.uint64(salt + 1))
-            yield (salted >> np.uint64(64 - BITS)).astype(np.int64), first, stop
+            # There is one pair less than words, so texts without words at the end would start beyond it.
+            yield ((salted >> np.uint64(64 - BITS)).astype(np.int64),
+                   np.minimum(first, len(values)), np.minimum(stop, len(values)))
 
 
 def _scores(data: np.ndarray, offsets: np.ndarray, weights: np.ndarray) -> np.ndarray:

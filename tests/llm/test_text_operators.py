@@ -203,6 +203,16 @@ def test_quality_model_tells_held_out_texts_apart(spark):
     assert quality.train_quality_model(docs, labels.limit(0)).sum() == 0
 
 
+@pytest.mark.parametrize("last", [None, "", " \t\n"])
+def test_texts_without_words_at_the_end_get_the_score_of_the_bias(spark, last):
+    weights = np.random.default_rng(0).normal(size=(1 << quality.BITS) + 1).astype(np.float32)
+    docs = documents(spark, ["one two three", "four", last, last]).coalesce(1)
+    scores = dict(docs.select("doc_id", quality.quality_score(docs["text"], weights)).collect())
+    alone = documents(spark, ["one two three"]).select(quality.quality_score(F.col("text"), weights)).first()[0]
+    bias = 1 / (1 + np.exp(-float(weights[-1])))
+    assert scores[0] == pytest.approx(alone) and scores[2] == scores[3] == pytest.approx(bias)
+
+
 def test_words_sum_over_all_segmentations():
     pieces = [b" ", b" a", b"a", b"b", b"ab", b"ba", b" ab"]
     table, chances = language.PieceTable(pieces), np.random.default_rng(0).random((len(pieces), 2))
