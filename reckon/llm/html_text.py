@@ -2,12 +2,12 @@
 
 Each page is parsed once into blocks of text.  What its tags and classes say is no main text goes at
 once.  Containers of the remaining blocks (boxes, lists and the like) are hashed with all they hold,
-Spark counts on how many pages of its host each of these subtrees stands, and subtrees of many
-pages are deleted.  Only pages that show such a subtree are looked up, not their texts moved.
+Spark counts beside how many different texts of its host each of these subtrees stands, and
+subtrees that stand beside many are deleted.  Only pages that show such a subtree are looked up,
+not their texts moved.
 
-Paragraphs of an article are never deleted for being repeated, so pages with copies of one
-article keep their text.  Where a page has an ``article`` or ``main`` element, text outside it is
-left out.  Null and empty pages, and pages without text, give an empty text; repeated pages
+Copies of one article count once, so they keep their text.  Where a page has an ``article`` or
+``main`` element, text outside it is left out, and nothing in it is deleted for being repeated.  Null and empty pages, and pages without text, give an empty text; repeated pages
 count as pages of their own and get equal texts.
 """
 
@@ -27,8 +27,11 @@ from reckon.llm.url_filter import url_host
 from reckon.session import scratch_dir, share_package
 from reckon.sources.tables import read_table
 
-#: Pages of a host from which on a subtree belongs to the site's template.
+#: Different texts of a host beside which a subtree of the site's template stands at least.
 TEMPLATE_PAGES = 5
+#: The same as a share of the host's different texts: told apart by their longest block, or by what
+#: stands outside the subtree, which is needed where the template is longer than the texts.
+TEMPLATE_SHARE, TEMPLATE_SHARE_OUTSIDE = 0.05, 0.5
 
 CONTENT = {"article", "main"}
 CONTAINERS = {"aside", "div", "dl", "figure", "footer", "form", "header", "nav", "ol", "section", "table", "ul"}
@@ -65,9 +68,21 @@ def _is_aside(tag: str, attributes: str, in_content: bool) -> bool:
     return not words.isdisjoint(ASIDE_WORDS) and tag not in ("html", "body")
 
 
-def parse_page(html: str) -> list[tuple[str, list[int]]]:
-    """Blocks of main text in page order, each with the hashes of the subtrees that hold it."""
-    blocks: list[tuple[str, tuple[int, ...], bool, bool]] = []
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+class Block(NamedTuple):
+    """A block of text, the hashes of the subtrees that hold it, and whether it is a main heading."""
+
+    text: str
+    subtrees: list[int]
+    heading: bool
+
+
+def parse_page(html: str) -> list[Block]:
+    """Blocks of main text in page order."""
+    blocks: list[tuple[str, tuple[int, ...], bool, bool, bool]] = []
     subtrees: list[int | None] = []
     stack: list[_Element] = []
     pieces: list[str] = []
@@ -78,15 +93,15 @@ def parse_page(html: str) -> list[tuple[str, list[int]]]:
         pieces.clear()
         if text:
             holders = tuple(x.number for x in stack if x.number >= 0)
-            blocks.append((text, holders, any(x.aside for x in stack), content > 0))
+            blocks.append((text, holders, any(x.aside for x in stack), content > 0,
+                           any(x.tag == "h1" for x in stack)))
 
     def close(end: int) -> None:
         nonlocal content
         element = stack.pop()
         content -= element.tag in CONTENT
         if element.number >= 0 and subtrees[element.number] is not None:
-            digest = blake2b(html[element.start:end].encode("utf-8", "replace"), digest_size=8).digest()
-            subtrees[element.number] = int.from_bytes(digest, "little", signed=True)
+            subtrees[element.number] = _digest(html[element.start:end])
 
     while found := _TAG.search(html, at):
         pieces.append(html[at:found.start()])
@@ -117,7 +132,7 @@ def parse_page(html: str) -> list[tuple[str, list[int]]]:
                         subtrees[element.number] = None
             if tag in CONTENT:
                 content, has_content = content + 1, True
-            if tag in CONTAINERS:
+            if tag in CONTAINERS and not content:
                 number = len(subtrees)
                 subtrees.append(0)
             if tag in BLOCKS or tag in ASIDE_TAGS or found[3]:
@@ -126,8 +141,24 @@ def parse_page(html: str) -> list[tuple[str, list[int]]]:
     flush()
     while stack:
         close(len(html))
-    return [(text, [subtrees[i] for i in holders if subtrees[i] is not None])
-            for text, holders, aside, inside in blocks if not aside and (inside or not has_content)]
+    return [Block(text, [subtrees[i] for i in holders if subtrees[i] is not None], heading)
+            for text, holders, aside, inside, heading in blocks if not aside and (inside or not has_content)]
+
+
+def surroundings(page: list[Block]) -> list[dict[str, int | None]]:
+    """For each subtree of a page, hashes of the page's longest block and of the text outside the subtree.
+
+    The main heading stands for the text outside, or else the longest block there.
+    """
+    subtrees = {subtree for block in page for subtree in block.subtrees}
+    if not subtrees:
+        return []
+    longest = sorted(page, key=lambda block: (not block.heading, -len(block.text)))
+    main = _digest(max((block.text for block in page), key=len))
+    outside = {subtree: next((block.text for block in longest if subtree not in block.subtrees), None)
+               for subtree in subtrees}
+    return [{"subtree": subtree, "main": main, "outside": None if text is None else _digest(text)}
+            for subtree, text in outside.items()]
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,9 +167,11 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(first, 200)
             pages = [parse_page(html or "") for html in part.column(3).to_pylist()]
             yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(
-                [[{"text": text, "subtrees": subtrees} for text, subtrees in page] for page in pages],
-                pa.list_(pa.struct([("text", pa.string()), ("subtrees", pa.list_(pa.int64()))])))],
-                ["page_id", "url", "host", "blocks"])
+                [[{"text": block.text, "subtrees": block.subtrees} for block in page] for page in pages],
+                pa.list_(pa.struct([("text", pa.string()), ("subtrees", pa.list_(pa.int64()))]))), pa.array(
+                [surroundings(page) for page in pages],
+                pa.list_(pa.struct([(name, pa.int64()) for name in ("subtree", "main", "outside")])))],
+                ["page_id", "url", "host", "blocks", "held"])
 
 
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -150,12 +183,19 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     source = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
                           url_host(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
     (source.mapInArrow(_parse, "page_id long, url string, host string, "
-                               "blocks array<struct<text: string, subtrees: array<long>>>")
+                               "blocks array<struct<text: string, subtrees: array<long>>>, "
+                               "held array<struct<subtree: long, main: long, outside: long>>")
      .withColumn("page", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path))
     parsed = spark.read.parquet(path)
 
-    held = parsed.select("page", "host", F.explode(F.array_distinct(F.flatten("blocks.subtrees"))).alias("subtree"))
-    template = held.groupBy("host", "subtree").count().where(F.col("count") >= template_pages).select("host", "subtree")
+    held = parsed.select("page", "host", F.inline("held"))
+    hosts = held.groupBy("host").agg(F.count_distinct("main").alias("texts"))
+    template = (held.groupBy("host", "subtree")
+                .agg(F.count_distinct("main").alias("mains"), F.count_distinct("outside").alias("outsides"))
+                .where(F.greatest("mains", "outsides") >= template_pages).join(hosts, "host")
+                .where((F.col("mains") >= F.greatest(F.lit(template_pages), F.col("texts") * TEMPLATE_SHARE))
+                       | (F.col("outsides") >= F.greatest(F.lit(template_pages), F.col("texts") * TEMPLATE_SHARE_OUTSIDE)))
+                .select("host", "subtree"))
     # Written first, so that Spark knows its size and only joins by a shuffle if it is large.
     (held.join(template, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("template"))
      .write.parquet(found_path))

@@ -49,6 +49,27 @@ def test_main_text_without_templates(spark):
     assert found == {**{i: f"Own {i} & bold" for i in range(6)}, 6: "", 7: "", 8: "plain", 9: "T\n\na b\n\nc <d", 10: "cut"}
 
 
+def texts_of(spark, html):
+    """Main texts of pages of one host, in order."""
+    pages = spark.createDataFrame([(i, f"http://h.org/{i}", x) for i, x in enumerate(html)], "page_id long, url string, html string")
+    return [row.text for row in html_text.main_texts(pages).orderBy("page_id").collect()]
+
+
+def test_copies_of_an_article_keep_text_in_boxes_and_lists(spark):
+    # Invented pages: copies of one article, with and without an article element, on a site with a menu box.
+    body = "<h1>T</h1><div class=body><p>Some long text of the article</p><ul><li>one</li></ul></div>"
+    copies = [f"<article>{body}</article>"] * 6 + [f"<div>{body}</div><div>Menu</div><p>Seen {i}</p>" for i in range(6)]
+    others = [f"<h1>Other {i}</h1><p>Quite another text, number {i}</p><div>Menu</div>" for i in range(6)]
+    text = "T\n\nSome long text of the article\n\none"
+    assert texts_of(spark, copies + others) == (
+        [text] * 6 + [f"{text}\n\nSeen {i}" for i in range(6)] + [f"Other {i}\n\nQuite another text, number {i}" for i in range(6)])
+
+
+def test_templates_longer_than_the_texts_are_deleted(spark):
+    html = [f"<p>Own {i}</p><div>A long notice that stands on every page</div>" for i in range(6)]
+    assert texts_of(spark, html) == [f"Own {i}" for i in range(6)]
+
+
 def path_cost(given, path):
     total, state = 0, 0
     for role, then in zip(given, path):
