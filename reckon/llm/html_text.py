@@ -6,6 +6,9 @@ Spark counts beside how many different texts of its host each of these subtrees
 subtrees that stand beside many are deleted.  Only pages that show such a subtree are looked up,
 not their texts moved.
 
+Classes, ids and roles are not believed where they would drop the page's article or its title: such
+names often belong to the layout around them.
+
 Copies of one article count once, so they keep their text.  Where a page has an ``article`` or
 ``main`` element, text outside it is left out, and nothing in it is deleted for being repeated.  Null and empty pages, and pages without text, give an empty text; repeated pages
 count as pages of their own and get equal texts.
@@ -58,11 +61,17 @@ class _Element(NamedTuple):
     start: int
     number: int
     aside: bool
+    mark: int
+
+
+def _is_aside(tag: str, in_content: bool) -> bool:
+    # An article's own header holds its title, and some sites put the whole page into a form.
+    return tag in ASIDE_TAGS and tag != "form" and not (tag == "header" and in_content)
 
 
-def _is_aside(tag: str, attributes: str, in_content: bool) -> bool:
-    # An article's own header holds its title.
-    if tag in ASIDE_TAGS and not (tag == "header" and in_content):
+def _is_marked(tag: str, attributes: str) -> bool:
+    """Whether an element is no main text by its names, unless it turns out to hold the article."""
+    if tag == "form":
         return True
     words = {word for found in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+", "".join(found).lower())}
     return not words.isdisjoint(ASIDE_WORDS) and tag not in ("html", "body")
@@ -82,18 +91,29 @@ class Block(NamedTuple):
 
 def parse_page(html: str) -> list[Block]:
     """Blocks of main text in page order."""
-    blocks: list[tuple[str, tuple[int, ...], bool, bool, bool]] = []
+    blocks: list[tuple[str, tuple[int, ...], list[int], bool, bool]] = []
     subtrees: list[int | None] = []
+    # Whether each marked element still counts as marked, and the marked elements around each article.
+    marks: list[bool] = []
+    articles: dict[int, list[int]] = {}
+    titled: set[int] = set()
     stack: list[_Element] = []
     pieces: list[str] = []
     at, content, has_content = 0, 0, False
 
+    def marked(elements: list[_Element]) -> list[int]:
+        return [x.mark for x in elements if x.mark >= 0]
+
+    def unmark(numbers: list[int]) -> None:
+        for number in numbers:
+            marks[number] = False
+
     def flush() -> None:
         text = _BLANKS.sub(" ", unescape("".join(pieces))).strip()
         pieces.clear()
-        if text:
+        if text and not any(x.aside for x in stack):
             holders = tuple(x.number for x in stack if x.number >= 0)
-            blocks.append((text, holders, any(x.aside for x in stack), content > 0,
+            blocks.append((text, holders, marked(stack), content > 0,
                            any(x.tag == "h1" for x in stack)))
 
     def close(end: int) -> None:
@@ -136,13 +156,31 @@ def parse_page(html: str) -> list[Block]:
                 number = len(subtrees)
                 subtrees.append(0)
             if tag in BLOCKS or tag in ASIDE_TAGS or found[3]:
-                stack.append(_Element(tag, found.start(), number, _is_aside(tag, found[3], content > 0)))
+                mark = -1
+                if _is_marked(tag, found[3]):
+                    mark = len(marks)
+                    marks.append(True)
+                stack.append(_Element(tag, found.start(), number, _is_aside(tag, content > 0), mark))
+            if tag == "main":
+                unmark(marked(stack))
+            elif tag == "article" and not any(x.aside for x in stack):
+                articles[found.start()] = marked(stack)
+            elif tag == "h1" and content:
+                holder = max(i for i, x in enumerate(stack) if x.tag in CONTENT)
+                if stack[holder].start not in titled:
+                    titled.add(stack[holder].start)
+                    unmark(marked(stack[holder:]))
     pieces.append(html[at:])
     flush()
     while stack:
         close(len(html))
+    if articles and all(any(marks[i] for i in around) for around in articles.values()):
+        # All articles are marked, so the one with a title is the page's own, or else the first.
+        own = [around for start, around in articles.items() if start in titled or not titled]
+        unmark(own[0] if own else [])
     return [Block(text, [subtrees[i] for i in holders if subtrees[i] is not None], heading)
-            for text, holders, aside, inside, heading in blocks if not aside and (inside or not has_content)]
+            for text, holders, around, inside, heading in blocks
+            if (inside or not has_content) and not any(marks[i] for i in around)]
 
 
 def surroundings(page: list[Block]) -> list[dict[str, int | None]]:

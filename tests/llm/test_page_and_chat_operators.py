@@ -70,6 +70,18 @@ def test_templates_longer_than_the_texts_are_deleted(spark):
     assert texts_of(spark, html) == [f"Own {i}" for i in range(6)]
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<div class="content-sidebar-wrap"><main><p>a</p></main><div class="sidebar">no</div></div>', "a"),
+    ('<div class="content-sidebar-wrap"><article><h2>T</h2><p>a</p></article></div>', "T\n\na"),
+    ('<article><header class="entry-header"><h1>T</h1><p class="share">no</p></header><p>a</p></article>', "T\n\na"),
+    ('<main><article class="post category-social"><h1>T</h1><p>a</p></article></main>', "T\n\na"),
+    ('<form id="page"><article><h1>T</h1><form>no</form><p>a</p></article></form>', "T\n\na"),
+    ('<div class="related"><article>no</article></div><article><h1>T</h1><p>a</p><div id="comments"><article>no</article>'
+     '</div></article><aside><article>no</article></aside>', "T\n\na")])
+def test_names_of_elements_around_the_article_or_its_title_drop_nothing(html, text):
+    assert "\n\n".join(block.text for block in html_text.parse_page(html)) == text
+
+
 def path_cost(given, path):
     total, state = 0, 0
     for role, then in zip(given, path):
