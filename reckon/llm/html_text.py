@@ -42,8 +42,8 @@ BLOCKS = CONTENT | CONTAINERS | {
     "address", "blockquote", "body", "dd", "dt", "fieldset", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6",
     "hr", "html", "li", "p", "pre", "td", "th", "tr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Elements whose content is no markup, or never shown as text.
-RAW = {"head", "iframe", "noscript", "script", "select", "style", "svg", "template", "textarea", "title"}
+#: Elements whose content is no markup, or never shown as text.  All that a head may hold is among them or void.
+RAW = {"iframe", "noscript", "script", "select", "style", "svg", "template", "textarea", "title"}
 #: Elements and words of class, id and role that mark what is not the article's text.
 ASIDE_TAGS = {"aside", "button", "dialog", "footer", "form", "header", "menu", "nav"}
 ASIDE_WORDS = {
@@ -54,6 +54,7 @@ ASIDE_WORDS = {
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _BLANKS = re.compile(r"\s+")
+_HEAD_END = re.compile(r"</head\s*>|<body\b", re.I)
 
 
 class _Element(NamedTuple):
@@ -89,6 +90,18 @@ class Block(NamedTuple):
     heading: bool
 
 
+def _raw_end(html: str, tag: str, at: int) -> int:
+    """Where the content of a raw element ends that starts at ``at``."""
+    end = re.compile(rf"</{re.escape(tag)}\s*>" + (r"|(?=</head\s*>|<body\b)" if tag == "title" else ""), re.I).search(html, at)
+    if end:
+        return end.end()
+    # Without an end tag, markup goes on at once, and anything else up to the end of the head.
+    if tag in ("noscript", "select", "svg", "template"):
+        return at
+    head_end = _HEAD_END.search(html, at)
+    return head_end.start() if head_end else len(html)
+
+
 def parse_page(html: str) -> list[Block]:
     """Blocks of main text in page order."""
     blocks: list[tuple[str, tuple[int, ...], list[int], bool, bool]] = []
@@ -137,8 +150,8 @@ def parse_page(html: str) -> list[Block]:
                     close(found.start())
                 close(at)
         elif tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            if not (tag == "svg" and found[3].endswith("/")):
+                at = _raw_end(html, tag, at)
         elif tag == "br":
             pieces.append(" ")
         elif tag not in VOID and not found[3].endswith("/"):

@@ -82,6 +82,17 @@ def test_names_of_elements_around_the_article_or_its_title_drop_nothing(html, te
     assert "\n\n".join(block.text for block in html_text.parse_page(html)) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<html><head><meta charset=utf-8><title>no</title><script>'<p>'</script><body><p>a</p>", "a"),
+    ("<head><title>no</title><p>a</p><p>b</p>", "a\n\nb"),
+    ("<head><title>no</head><body><p>a</p><svg><title>no</title></svg>", "a"),
+    ("<head><style>no</head><body><p>a</p>", "a"),
+    ('<p>a <svg class="icon"/>b</p><p>c</p><svg><text>no</text></svg><p>d</p>', "a b\n\nc\n\nd"),
+    ("<p>a</p><select><p>b</p>", "a\n\nb")])
+def test_elements_without_end_tags_do_not_swallow_the_page(html, text):
+    assert "\n\n".join(block.text for block in html_text.parse_page(html)) == text
+
+
 def path_cost(given, path):
     total, state = 0, 0
     for role, then in zip(given, path):
