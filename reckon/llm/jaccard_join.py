@@ -35,7 +35,7 @@ from pyspark.sql.types import BooleanType
 from reckon.llm.bytewords import SPACED_LOWER, mix, text_slices, word_hashes
 from reckon.operators.components import connected_components
 from reckon.session import scratch_dir, share_package
-from reckon.sources.tables import read_table
+from reckon.sources.tables import read_table, with_row_key
 
 NGRAM = 5
 #: Members of a segment content up to which all are paired at once.
@@ -416,9 +416,14 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, with all columns.
 
-    Documents without words are in no group and stay; of rows that repeat an id all stay.
+    ``docs`` is as read from Parquet files.  Documents without words are in no group and stay.  Rows
+    are judged by their texts, also if they share an id; those without an id come last in their group.
     """
-    groups = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    path = scratch_dir(spark, "near-duplicates")
-    groups.write.parquet(path)
-    return docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(*docs.columns)
+    keyed, path, members_path = with_row_key(docs), scratch_dir(spark, "near-duplicates"), scratch_dir(spark, "group-members")
+    (near_duplicate_groups(keyed, "row_key").select("row_key", "component_id")
+     .join(keyed.select("row_key", "doc_id"), "row_key").write.parquet(members_path))
+    members = spark.read.parquet(members_path)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = members.groupBy("component_id").agg(first.alias("row_key")).select("row_key")
+    members.select("row_key").join(kept, "row_key", "left_anti").write.parquet(path)
+    return keyed.join(spark.read.parquet(path), "row_key", "left_anti").select(*docs.columns)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from reckon.llm.bytewords import ALPHANUMERIC_LOWER, text_slices, word_hashes
 from reckon.session import remove_scratch, scratch_dir, share_package
-from reckon.sources.tables import read_table
+from reckon.sources.tables import read_table, with_row_key
 
 #: Bytes of text in a segment: small enough that its lists are no large objects in executor memory.
 SEGMENT_BYTES = 500_000
@@ -245,9 +245,13 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that are not contaminated by the benchmark, with all their columns."""
+    """The documents that are not contaminated by the benchmark, with all their columns.
+
+    ``docs`` is as read from Parquet files.  Rows are judged on their own, also if they share an id or have none.
+    """
     path, index_path = scratch_dir(spark, "contaminated"), scratch_dir(spark, "phrase-index")
-    found = contamination(docs, read_table(spark, tables_dir, "benchmark"), index_path=index_path)
-    found.where("contaminated").select("doc_id").distinct().write.parquet(path)
+    keyed = with_row_key(docs)
+    found = contamination(keyed, read_table(spark, tables_dir, "benchmark"), "row_key", index_path=index_path)
+    found.where("contaminated").select("row_key").write.parquet(path)
     remove_scratch(spark, index_path)
-    return docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(*docs.columns)
+    return keyed.join(spark.read.parquet(path), "row_key", "left_anti").select(*docs.columns)

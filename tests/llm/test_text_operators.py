@@ -149,6 +149,23 @@ def test_contamination_equals_brute_force(spark):
         assert row.contaminated == (len(hit) > 0 and 20 * len(hit) >= len(own))
 
 
+def test_rows_that_share_an_id_or_have_none_are_kept_by_their_texts(spark, tmp_path):
+    clean, copied, tested = invented(21, 3, 40), invented(22, 1, 40)[0], invented(23, 1, 40)[0]
+    rows = [(1, clean[0]), (1, tested), (None, tested), (None, clean[1]), (2, copied), (3, copied), (3, clean[2]),
+            (None, copied), (None, None), (4, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(str(tmp_path / "documents"))
+    spark.createDataFrame([(1, tested)], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents"))
+
+    def left(found):
+        return sorted(map(tuple, found.collect()), key=repr)
+
+    assert left(phrase_index.clean_documents(spark, docs, str(tmp_path))) == sorted(
+        [row for row in rows if row[1] != tested], key=repr)
+    assert left(jaccard_join.keep_one_of_each_group(spark, docs, str(tmp_path))) == sorted(
+        [row for row in rows if row not in [(None, tested), (3, copied), (None, copied)]], key=repr)
+
+
 def test_proximity_matches_find_words_in_any_order(spark, tmp_path):
     docs = documents(spark, ["red one two green three blue", "red x x x x x x green blue", "blue green", "red", "blue green red"])
     phrase_index.build_index(docs, str(tmp_path / "index"))
