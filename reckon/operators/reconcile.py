@@ -145,12 +145,9 @@ def _alone(rows: DataFrame, order_timeout, receipt_timeout, tiebreak: list[str])
                   order_timeout, receipt_timeout, tiebreak)
 
 
-def _pair_up(rows: DataFrame, order_cols: list[Column], order_timeout, receipt_timeout,
-             tiebreak: list[str], slice_seconds: int) -> DataFrame:
-    """Keys windowed per time slice, stitched across slices by a summary of each."""
-    rows = rows.withColumn("slice", F.floor(F.col("event_time") / F.lit(slice_seconds)))
-    seg = ["pay_order_no", "slice"]
-    w = Window.partitionBy(*seg).orderBy(*order_cols)
+def slice_rows(rows: DataFrame, order_timeout: int | None, receipt_timeout: int | None, tiebreak: list[str]) -> DataFrame:
+    """Window each key's records within their ``slice``: neighbours, and where runs start that the slice itself shows."""
+    w = Window.partitionBy("pay_order_no", "slice").orderBy(*_order_columns(tiebreak))
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seq = rows.select("*", *_neighbours(w), F.count(F.lit(1)).over(whole).alias("cnt"))
@@ -159,49 +156,72 @@ def _pair_up(rows: DataFrame, order_cols: list[Column], order_timeout, receipt_t
         (F.col("p_side") == F.col("side"))
         | _expired(F.col("event_time"), F.col("p_time"), F.col("p_side"), order_timeout, receipt_timeout))
     local = seq.withColumn("flag", flag)
-    local = local.select("*", F.max(F.when(F.col("flag"), F.col("rn"))).over(running).alias("local_start"))
+    return local.select("*", F.max(F.when(F.col("flag"), F.col("rn"))).over(running).alias("local_start"))
+
 
+def slice_summaries(local: DataFrame) -> DataFrame:
+    """One row per key and slice: first and last record, number of records, and start of the last run within it."""
     edge = F.struct("side", "event_time", "order_no", "channel_code")
-    summary = (local.groupBy(*seg).agg(
+    return (local.groupBy("pay_order_no", "slice").agg(
         F.max(F.when(F.col("rn") == 1, edge)).alias("first"),
         F.max(F.when(F.col("rn") == F.col("cnt"), edge)).alias("last"),
         F.first("cnt").alias("cnt"),
-        F.max(F.when(F.col("flag"), F.col("rn"))).alias("last_local_flag")))
+        F.max(F.when(F.col("flag"), F.col("rn"))).alias("last_start")))
+
+
+def slice_contexts(summaries: DataFrame, order_timeout: int | None, receipt_timeout: int | None,
+                   opens: Column | None = None) -> DataFrame:
+    """Add what a slice must know of its key's other slices.
+
+    ``opens``: whether the slice's first record waits, rather than being taken by the record before it.
+    ``next_first``: the first record of the next slice.  Where the argument ``opens`` is given and not
+    null, it says so already, and earlier slices need not be among the rows.
+    """
+    opens = F.lit(None).cast("boolean") if opens is None else opens
     ws = Window.partitionBy("pay_order_no").orderBy("slice")
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
-    prev_last = F.lag("last").over(ws)
-    summary = (summary
-               .withColumn("prev_last", prev_last)
-               .withColumn("next_first", F.lead("first").over(ws))
-               .withColumn("rows_before", F.coalesce(F.sum("cnt").over(before), F.lit(0))))
-    summary = summary.withColumn(
-        "first_flag",
-        F.col("prev_last").isNull()
-        | (F.col("prev_last.side") == F.col("first.side"))
-        | _expired(F.col("first.event_time"), F.col("prev_last.event_time"),
-                   F.col("prev_last.side"), order_timeout, receipt_timeout))
-    summary = summary.withColumn(
-        "slice_last_flag",
-        F.coalesce(F.col("last_local_flag"), F.when(F.col("first_flag"), F.lit(1))))
-    summary = summary.withColumn(
-        "carry_start",
-        F.max(F.col("rows_before") + F.col("slice_last_flag")).over(before))
-    summary = summary.select(*seg, "next_first", "rows_before", "first_flag", "carry_start")
-
-    joined = local.join(summary, seg, "left")
-    start = F.coalesce(F.col("local_start"), F.when(F.col("first_flag"), F.lit(1)))
-    global_pos = F.col("rows_before") + F.col("rn")
-    parity = F.when(start.isNotNull(), (F.col("rn") - start) % 2) \
-        .otherwise((global_pos - F.col("carry_start")) % 2)
+    placed = (summaries.withColumn("known_opens", opens)
+              .withColumn("prev_last", F.lag("last").over(ws))
+              .withColumn("next_first", F.lead("first").over(ws))
+              .withColumn("rows_before", F.coalesce(F.sum("cnt").over(before), F.lit(0))))
+    alone = (F.col("prev_last").isNull() | (F.col("prev_last.side") == F.col("first.side"))
+             | _expired(F.col("first.event_time"), F.col("prev_last.event_time"), F.col("prev_last.side"),
+                        order_timeout, receipt_timeout))
+    placed = placed.withColumn("starts", F.coalesce(F.col("known_opens"), F.when(alone, F.lit(True))))
+    # A first record that is taken counts as the second of a run.
+    start = F.coalesce("last_start", F.when(F.col("starts"), F.lit(1)).when(~F.col("starts"), F.lit(0)))
+    placed = placed.withColumn("carry_start", F.max(F.col("rows_before") + start).over(before))
+    carried = (F.col("rows_before") + 1 - F.col("carry_start")) % 2 == 0
+    return (placed.withColumn("opens", F.coalesce(F.col("starts"), carried))
+            .drop("known_opens", "prev_last", "rows_before", "starts", "carry_start"))
+
+
+def settle_slices(local: DataFrame, order_timeout: int | None, receipt_timeout: int | None, extra: list[str]) -> DataFrame:
+    """Outcomes of the records of :func:`slice_rows`, with ``opens`` and ``next_first`` of their slice."""
+    start = F.coalesce("local_start", F.when(F.col("opens"), F.lit(1)).otherwise(F.lit(0)))
     is_last = F.col("rn") == F.col("cnt")
-    waiting = (joined.where(parity == 0)
-               .withColumn("n_side", F.when(is_last, F.col("next_first.side")).otherwise(F.col("n_side")))
-               .withColumn("n_time", F.when(is_last, F.col("next_first.event_time")).otherwise(F.col("n_time")))
-               .withColumn("n_order_no",
-                           F.when(is_last, F.col("next_first.order_no")).otherwise(F.col("n_order_no")))
-               .withColumn("n_channel_code",
-                           F.when(is_last, F.col("next_first.channel_code")).otherwise(F.col("n_channel_code"))))
-    return _label(waiting, order_timeout, receipt_timeout, tiebreak)
+    following = {"n_side": "side", "n_time": "event_time", "n_order_no": "order_no", "n_channel_code": "channel_code"}
+    waiting = local.where((F.col("rn") - start) % 2 == 0).withColumns({
+        name: F.when(is_last, F.col("next_first")[field]).otherwise(F.col(name)) for name, field in following.items()})
+    return _label(waiting, order_timeout, receipt_timeout, extra)
+
+
+def in_slices(rows: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """Add ``slice``, the number of the stretch of event time that a record falls in."""
+    return rows.withColumn("slice", F.floor(F.col("event_time") / F.lit(slice_seconds)))
+
+
+def with_side_rank(timeline: DataFrame) -> DataFrame:
+    """Add ``side_rank``, by which orders come before receipts of the same time."""
+    return timeline.withColumn("side_rank", F.when(F.col("side") == F.lit(ORDER), F.lit(0)).otherwise(F.lit(1)))
+
+
+def _pair_up(rows: DataFrame, order_timeout, receipt_timeout, tiebreak: list[str], slice_seconds: int) -> DataFrame:
+    """Keys windowed per time slice, stitched across slices by a summary of each."""
+    local = slice_rows(in_slices(rows, slice_seconds), order_timeout, receipt_timeout, tiebreak)
+    contexts = slice_contexts(slice_summaries(local), order_timeout, receipt_timeout) \
+        .select("pay_order_no", "slice", "opens", "next_first")
+    return settle_slices(local.join(contexts, ["pay_order_no", "slice"], "left"), order_timeout, receipt_timeout, tiebreak)
 
 
 def reconcile_detail(timeline: DataFrame, order_timeout: int | None = None,
@@ -221,11 +241,9 @@ def reconcile_detail(timeline: DataFrame, order_timeout: int | None = None,
     the ``tiebreak`` columns of that record.
     """
     tiebreak = list(tiebreak or [])
-    side_rank = F.when(F.col("side") == F.lit(ORDER), F.lit(0)).otherwise(F.lit(1))
     keyed = F.col("pay_order_no").isNotNull() & F.col("event_time").isNotNull()
-    base = timeline.select(*TIMELINE_COLUMNS, *tiebreak, side_rank.alias("side_rank"))
-    return (_pair_up(base.where(keyed), _order_columns(tiebreak), order_timeout, receipt_timeout, tiebreak,
-                     slice_seconds)
+    base = with_side_rank(timeline.select(*TIMELINE_COLUMNS, *tiebreak))
+    return (_pair_up(base.where(keyed), order_timeout, receipt_timeout, tiebreak, slice_seconds)
             .unionByName(_alone(base.where(~keyed), order_timeout, receipt_timeout, tiebreak)))
 
 
@@ -242,8 +260,3 @@ def reconcile(orders: DataFrame, receipts: DataFrame, order_timeout: int | None
     timeline = merge_feeds(paid_orders(orders), receipts, extra=tiebreak)
     return reconcile_detail(timeline, order_timeout, receipt_timeout, tiebreak, slice_seconds) \
         .select(*RESULT_COLUMNS)
-
-
-def split_by_status(result: DataFrame) -> dict[str, DataFrame]:
-    """One DataFrame per status over the same parent: one output per outcome."""
-    return {s: result.where(F.col("status") == F.lit(s)) for s in STATUSES}
