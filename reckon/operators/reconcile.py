@@ -138,11 +138,11 @@ def _neighbours(w) -> list[Column]:
             F.lead("channel_code").over(w).alias("n_channel_code")]
 
 
-def _alone(rows: DataFrame, order_timeout, receipt_timeout, tiebreak: list[str]) -> DataFrame:
-    """Records without a key or a time: each is unmatched on its own."""
+def unmatched_alone(rows: DataFrame, tiebreak: list[str]) -> DataFrame:
+    """Outcomes of records without a key or a time: each is unmatched on its own."""
     nothing = {"n_side": "string", "n_time": "long", "n_order_no": "string", "n_channel_code": "string"}
     return _label(rows.select("*", *[F.lit(None).cast(kind).alias(name) for name, kind in nothing.items()]),
-                  order_timeout, receipt_timeout, tiebreak)
+                  None, None, tiebreak)
 
 
 def slice_rows(rows: DataFrame, order_timeout: int | None, receipt_timeout: int | None, tiebreak: list[str]) -> DataFrame:
@@ -244,7 +244,7 @@ def reconcile_detail(timeline: DataFrame, order_timeout: int | None = None,
     keyed = F.col("pay_order_no").isNotNull() & F.col("event_time").isNotNull()
     base = with_side_rank(timeline.select(*TIMELINE_COLUMNS, *tiebreak))
     return (_pair_up(base.where(keyed), order_timeout, receipt_timeout, tiebreak, slice_seconds)
-            .unionByName(_alone(base.where(~keyed), order_timeout, receipt_timeout, tiebreak)))
+            .unionByName(unmatched_alone(base.where(~keyed), tiebreak)))
 
 
 def reconcile(orders: DataFrame, receipts: DataFrame, order_timeout: int | None = None,

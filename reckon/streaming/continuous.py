@@ -13,7 +13,7 @@ that still wait are kept in a queue.  When a late partner undoes an alert, a wit
 Layout of the folder, each table with ``batch=<id>`` folders (see :mod:`reckon.streaming.tables`):
 
 =================  ===========================================================
-``records``        the records, by day of event time
+``records``        the records, in order of their day so that files can be skipped
 ``slices``         summaries of the slices that the batch settled
 ``outcomes``       their result rows, an output for each status
 ``loners``         records without a key or time, unmatched on their own
@@ -30,11 +30,12 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reckon.operators.profiles import PLAUSIBLE_FROM, PLAUSIBLE_UNTIL
 from reckon.operators.reconcile import (
-    ORDER, RECEIPT, RESULT_COLUMNS, TIMELINE_COLUMNS, UNMATCHED_ORDER, UNMATCHED_RECEIPT, in_slices, reconcile_detail,
-    settle_slices, slice_contexts, slice_rows, slice_summaries, with_side_rank)
+    ORDER, RECEIPT, RESULT_COLUMNS, TIMELINE_COLUMNS, UNMATCHED_ORDER, UNMATCHED_RECEIPT, in_slices, settle_slices,
+    slice_contexts, slice_rows, slice_summaries, unmatched_alone, with_side_rank)
 from reckon.streaming import tables
 
 KEY = ["pay_order_no", "slice"]
@@ -67,7 +68,7 @@ class Matching:
     def _path(self, name: str) -> str:
         return os.path.join(self.folder, name)
 
-    def _read(self, name: str, schema: str, up_to: int) -> DataFrame:
+    def _read(self, name: str, schema: str | StructType, up_to: int) -> DataFrame:
         return tables.read_all(self.spark, self._path(name), schema, up_to)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -75,27 +76,28 @@ class Matching:
         columns = TIMELINE_COLUMNS + self.tiebreak
         keyed = F.col("pay_order_no").isNotNull() & F.col("event_time").isNotNull()
         rows = in_slices(batch.select(*columns)).withColumn("day", _day(self.plausible)).persist()
-        loners = reconcile_detail(rows.where(~keyed), *self.waits, self.tiebreak)
+        self.record_schema = rows.schema
+        loners = unmatched_alone(rows.where(~keyed), self.tiebreak)
         tables.write_version(loners.select(*RESULT_COLUMNS, "side", "event_time", "replaced_by_time"), self._path("loners"), batch_id)
-        tables.write_version(rows.where(keyed), self._path("records"), batch_id, "day")
+        tables.write_version(rows.where(keyed).sortWithinPartitions("day"), self._path("records"), batch_id)
         t = F.when((F.col("event_time") >= self.plausible[0]) & (F.col("event_time") < self.plausible[1]), F.col("event_time"))
         # at most one value for each day of the plausible range
         days, order_time, receipt_time = rows.agg(
             F.collect_set(F.when(keyed, F.col("day"))), F.max(F.when(F.col("side") == ORDER, t)),
             F.max(F.when(F.col("side") == RECEIPT, t))).first()
         if days:
-            self._settle(rows.where(keyed), batch_id, days)
+            days = self._settle(rows.where(keyed), batch_id, days)
         if None not in self.waits:
-            self._publish(batch_id, {ORDER: order_time, RECEIPT: receipt_time}, bool(days))
+            self._publish(batch_id, {ORDER: order_time, RECEIPT: receipt_time}, days)
         rows.unpersist()
 
     def _records(self, batch_id: int, days: list[int], slices: DataFrame) -> DataFrame:
         """All records of some slices so far, with the columns of ``slices``."""
-        records = tables.read_all(self.spark, self._path("records"), "", batch_id).where(F.col("day").isin(days))
+        records = self._read("records", self.record_schema, batch_id).where(F.col("day").isin(days))
         return slice_rows(with_side_rank(records.join(slices, KEY)), *self.waits, self.tiebreak)
 
-    def _settle(self, rows: DataFrame, batch_id: int, days: list[int]) -> None:
-        """Write the slices that the batch changed, and the outcomes of their records."""
+    def _settle(self, rows: DataFrame, batch_id: int, days: list[int]) -> list[int]:
+        """Write the slices that the batch changed, and the outcomes of their records; returns the slices' days."""
         fresh = slice_summaries(self._records(batch_id, days, rows.select(*KEY).distinct()))
         stored = self._read("slices", SLICE_SCHEMA, batch_id - 1)
         if None not in self.waits:
@@ -116,12 +118,13 @@ class Matching:
         slices = (contexts.where(changed).withColumn("event_time", first).withColumn("day", _day(self.plausible))
                   .select(*KEY, "first", "last", "cnt", "last_start", "next_first", "opens", F.lit(batch_id).cast("long").alias("version"),
                           F.col("old.version").alias("replaced"), "day"))
-        path = tables.write_version(slices, self._path("slices"), batch_id, "day")
-        slices = self.spark.read.parquet(path)
+        path = tables.write_version(slices.sortWithinPartitions("day"), self._path("slices"), batch_id)
+        slices = self.spark.read.schema(SLICE_SCHEMA).parquet(path)
         days = [row[0] for row in slices.select("day").distinct().collect()]  # as above
         rows = self._records(batch_id, days, slices.select(*KEY, "opens", "next_first"))
         outcomes = settle_slices(rows, *self.waits, ["slice", "day"]).withColumn("version", F.lit(batch_id).cast("long"))
-        tables.write_version(outcomes.drop("ends_key"), self._path("outcomes"), batch_id, ["status", "day"])
+        tables.write_version(outcomes.drop("ends_key").sortWithinPartitions("status", "day"), self._path("outcomes"), batch_id, "status")
+        return days
 
     def _open(self, outcomes: DataFrame) -> DataFrame:
         """Alerts that unmatched outcomes are or will become."""
@@ -129,10 +132,10 @@ class Matching:
         return (outcomes.where(F.col("status").isin(UNMATCHED_ORDER, UNMATCHED_RECEIPT))
                 .withColumn("alert_time", F.try_add("event_time", wait).cast("long")).select(*ALERT_COLUMNS, "slice"))
 
-    def _publish(self, batch_id: int, newest: dict[str, int | None], settled: bool) -> None:
+    def _publish(self, batch_id: int, newest: dict[str, int | None], days: list[int]) -> None:
         """Raise alerts whose time has come, withdraw those undone, and write the queue of the others."""
         earlier = tables.latest_before(self.spark, self._path("clock"), batch_id)
-        then = dict(self.spark.read.parquet(tables.batch_path(self._path("clock"), earlier)).collect()) if earlier is not None else {}
+        then = dict(self.spark.read.schema("side string, newest long").parquet(tables.batch_path(self._path("clock"), earlier)).collect()) if earlier is not None else {}
         now = {side: max((x for x in (then.get(side), newest[side]) if x is not None), default=None) for side in newest}
         clock_then, clock_now = (None if len(c) < 2 or None in c.values() else min(c.values()) for c in (then, now))
 
@@ -143,11 +146,10 @@ class Matching:
         queued = (self.spark.createDataFrame([], ALERT_SCHEMA) if queue is None
                   else self.spark.read.schema(ALERT_SCHEMA).parquet(tables.batch_path(self._path("queue"), queue)))
         changes = queued.limit(0).withColumn("change", F.lit(1))
-        if settled:
+        if days:
             slices = self.spark.read.schema(SLICE_SCHEMA).parquet(tables.batch_path(self._path("slices"), batch_id))
             queued = queued.join(slices, KEY, "left_anti")
             outcomes = self._read("outcomes", OUTCOME_SCHEMA, batch_id)
-            days = [row[0] for row in slices.select("day").distinct().collect()]
             own = outcomes.where(F.col("day").isin(days)).drop("day")
             fresh = self._open(own.where(F.col("version") == batch_id))
             before = self._open(own.join(slices.select(*KEY, F.col("replaced").alias("version")), [*KEY, "version"], "left_semi"))
@@ -160,8 +162,8 @@ class Matching:
         changes = changes.unionByName(queued.where(due(clock_now)).withColumn("change", F.lit(1))).persist()
         self._write_alerts(changes, batch_id)
         tables.write_version(still.where(~due(clock_now)), self._path("queue"), batch_id)
-        tables.write_version(self.spark.createDataFrame(list(now.items()), "side string, newest long").coalesce(1),
-                             self._path("clock"), batch_id)
+        clock = F.array(*[F.struct(F.lit(side).alias("side"), F.lit(time).cast("long").alias("newest")) for side, time in now.items()])
+        tables.write_version(self.spark.range(1, numPartitions=1).select(F.inline(clock)), self._path("clock"), batch_id)
         changes.unpersist()
 
     def _write_alerts(self, changes: DataFrame, batch_id: int) -> None:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from reckon.operators.profiles import PLAUSIBLE_UNTIL
 from reckon.operators.reconcile import RESULT_COLUMNS
 
 OUTPUT_SCHEMA = ("pay_order_no string, status string, order_no string, order_time bigint, "
@@ -108,14 +109,17 @@ def _process(order_timeout: int, receipt_timeout: int):
 
 
 def bounded_reconcile(timeline: DataFrame, lateness: str, order_timeout: int = 5,
-                      receipt_timeout: int = 5, tiebreak: str = "arrived_at") -> DataFrame:
+                      receipt_timeout: int = 5, tiebreak: str = "arrived_at",
+                      newest: int = PLAUSIBLE_UNTIL) -> DataFrame:
     """Streaming result rows of the matcher, each emitted once when final (append mode).
 
     ``timeline`` is a merged stream (``side, pay_order_no, order_no, channel_code,
     event_time`` and the ``tiebreak`` column).  Records with a null key or time
-    are unmatched on their own and pass straight through.
+    are unmatched on their own and pass straight through.  So do those from the time ``newest`` on,
+    such as times in milliseconds, which would carry the clock past all other records.
     """
-    keyed = F.col("pay_order_no").isNotNull() & F.col("event_time").isNotNull()
+    keyed = (F.col("pay_order_no").isNotNull()
+             & F.coalesce(F.col("event_time").between(-newest, newest - 1), F.lit(False)))
     timed = (timeline.where(keyed)
              .withColumn("event_ts", F.timestamp_seconds("event_time"))
              .withWatermark("event_ts", lateness)

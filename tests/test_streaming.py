@@ -183,6 +183,7 @@ def test_bounded_matcher_equals_batch_within_lateness(spark):
     from reckon.streaming.watermarks import rows_dropped_by_watermark
 
     rows = _timeline_rows(seed=5)
+    rows[3:3] = [("order", "in-milliseconds", "o", None, 1_800_000_000_000, _ts(1))]
     # an end marker on its own key far in the future, landed last, closes every other key
     marker = [("order", "zz-end", "o-end", None, 1_010_000, _ts(10_000))]
     base = tempfile.mkdtemp(prefix="reckon-bounded-")
