@@ -5,10 +5,14 @@ and carries records still waiting at a day's end into the next day's run.  The
 matcher's state per key is just its waiting record, so carrying those records
 makes the union of daily outputs equal one run over everything.
 
+``reconcile_apply_day`` is the same for one named day, as a scheduler runs it: from that day's
+records and what the run before it left waiting.
+
 ``open_payments_upsert`` keeps a standing table of waiting records, merged once
 per UTC day of arrival.  A late row can land anywhere in its key's event-time
 order, so each batch recomputes the keys it touches from their rows so far and
-replaces their entries; keys it does not touch keep theirs.
+replaces their entries; keys it does not touch keep theirs.  ``open_payments_apply_day`` merges one
+named day and tells what changed.
 
 Each batch reads its predecessor's state back from storage, so lineage never
 grows across batches and a rerun of a batch rewrites the same partition.
@@ -26,12 +30,21 @@ from reckon.functions.times import utc_day
 from reckon.operators.profiles import PLAUSIBLE_FROM, PLAUSIBLE_UNTIL
 from reckon.operators.reconcile import (
     RESULT_COLUMNS, TIMELINE_COLUMNS, UNMATCHED_ORDER, UNMATCHED_RECEIPT, reconcile_detail)
-from reckon.plans.payments import DEFAULT_TIMEOUT, RECONCILE_DETAIL_SQL, TIEBREAK, payment_timeline
+from reckon.plans.payments import (
+    DEFAULT_TIMEOUT, PAY_TIMELINE_SQL, RECONCILE_DETAIL_SQL, RECONCILE_WITHIN_DETAIL_SQL, TIEBREAK, detail_sql,
+    payment_timeline)
 from reckon.session import scratch_dir
 from reckon.sources.sinks import partition_values, write_split
 
-#: Partition name of the final run (records without a plausible event time).
-TAIL_RUN = "tail"
+#: Parts of the input without a plausible event time: too early for any day, and too late or missing.
+HEAD_RUN, TAIL_RUN = "head", "tail"
+DAY_SECONDS = 86400
+
+
+def _day_start(day: str) -> int:
+    """Epoch seconds at which a UTC date like ``2026-03-09`` starts."""
+    return int(dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc).timestamp())
+
 
 def _waiting() -> F.Column:
     """Result rows of records still waiting when their key's records ran out."""
@@ -43,7 +56,8 @@ def run_day(spark: SparkSession, rows: DataFrame, carry: DataFrame | None, folde
             next_start: int | None, timeout: int = DEFAULT_TIMEOUT) -> DataFrame:
     """Reconcile one run's rows plus carried records; write its output and carried state.
 
-    Records still waiting whose deadline is not before ``next_start`` are carried
+    Records still waiting whose deadline is not before ``next_start`` are carried, those without a key
+    too, so each outcome is written by the run in whose time it is settled
     (``next_start=None`` closes everything).  Output and carried records are
     written in one pass to ``<folder>/day=<run>/part=output|state``; a rerun
     replaces both.  Returns the carried records, read back.
@@ -54,7 +68,8 @@ def run_day(spark: SparkSession, rows: DataFrame, carry: DataFrame | None, folde
     if next_start is None:
         keep = F.lit(False)
     else:
-        keep = _waiting() & (F.col("event_time") + F.lit(timeout) >= F.lit(next_start))
+        keep = (F.col("status").isin(UNMATCHED_ORDER, UNMATCHED_RECEIPT) & F.col("ends_key")
+                & F.coalesce(F.try_add("event_time", F.lit(timeout)) >= F.lit(next_start), F.lit(False)))
     placed = detail.select(
         *RESULT_COLUMNS, *[F.col(c).alias(f"carry_{c}") for c in cols],
         F.when(keep, F.lit("state")).otherwise(F.lit("output")).alias("part"))
@@ -68,29 +83,50 @@ def reconcile_incremental(spark: SparkSession, tables_dir: str, folder: str | No
                           timeout: int = DEFAULT_TIMEOUT) -> DataFrame:
     """Timed reconciliation one UTC day at a time; returns all daily outputs read back.
 
-    The merged input is first staged once under ``<folder>/input/run=<day>`` (records
-    without a plausible time under ``run=tail``), so each daily run reads only its
-    own partition instead of filtering the whole source again.
+    The merged input is first staged once under ``<folder>/input/run=<day>``, so each daily run reads
+    only its own partition instead of filtering the whole source again.  Records before the plausible
+    range join the first day's run, and those after it or without a time are the last run.
     """
     folder = folder or scratch_dir(spark, "reconcile_incremental")
     t = F.col("event_time")
-    plausible = (t >= PLAUSIBLE_FROM) & (t < PLAUSIBLE_UNTIL)
-    run = F.when(plausible, F.date_format(utc_day(t), "yyyy-MM-dd")).otherwise(F.lit(TAIL_RUN))
+    run = (F.when(t < PLAUSIBLE_FROM, F.lit(HEAD_RUN)).when(t < PLAUSIBLE_UNTIL, F.date_format(utc_day(t), "yyyy-MM-dd"))
+           .otherwise(F.lit(TAIL_RUN)))
     staged = os.path.join(folder, "input")
     payment_timeline(spark, tables_dir).withColumn("run", run) \
         .write.mode("overwrite").partitionBy("run").parquet(staged)
-    runs = partition_values(spark, staged, "run")
-    carry = None
-    for day in sorted(r for r in runs if r != TAIL_RUN):
-        start = int(dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc).timestamp())
-        rows = spark.read.parquet(os.path.join(staged, f"run={day}"))
-        carry = run_day(spark, rows, carry, folder, day, start + 86400, timeout)
-    if TAIL_RUN in runs:
-        rest = spark.read.parquet(os.path.join(staged, f"run={TAIL_RUN}"))
-        run_day(spark, rest, carry, folder, TAIL_RUN, None, timeout)
-    elif carry is not None:
-        run_day(spark, carry.limit(0), carry, folder, TAIL_RUN, None, timeout)
-    return spark.read.parquet(os.path.join(folder, "day=*", "part=output")).select(*RESULT_COLUMNS)
+    parts = set(partition_values(spark, staged, "run"))
+    rows, carry = spark.read.parquet(staged).withColumn("run", F.col("run").cast("string")) if parts else None, None
+    days = sorted(parts - {HEAD_RUN, TAIL_RUN})
+    runs = [*days, TAIL_RUN] if parts else []
+    for number, day in enumerate(runs):
+        own = [day, HEAD_RUN] if number == 0 else [day]
+        next_start = None if day == TAIL_RUN else _day_start(day) + DAY_SECONDS
+        carry = run_day(spark, rows.where(F.col("run").isin(own)), carry, folder, day, next_start, timeout)
+    outputs = [os.path.join(folder, f"day={day}", "part=output") for day in runs]
+    if not outputs:
+        return payment_timeline(spark, tables_dir).transform(lambda empty: reconcile_detail(empty)).select(*RESULT_COLUMNS)
+    return spark.read.parquet(*outputs).select(*RESULT_COLUMNS)
+
+
+def reconcile_apply_day(spark: SparkSession, tables_dir: str, day: str = "2026-03-09", folder: str | None = None,
+                        timeout: int = DEFAULT_TIMEOUT) -> DataFrame:
+    """Timed reconciliation of one UTC day; returns the outcomes that the day settles.
+
+    The records still waiting come from the newest earlier day under ``folder``.  Where there is none, all
+    earlier records are applied first, in one run.  Applying a day again replaces its output and what it leaves.
+    """
+    folder, start = folder or scratch_dir(spark, "reconcile_apply_day"), _day_start(day)
+    records, t = payment_timeline(spark, tables_dir), F.col("event_time")
+    earlier = [done for done in partition_values(spark, folder, "day") if done < day]
+    if earlier:
+        state = spark.read.parquet(os.path.join(folder, f"day={earlier[-1]}", "part=state"))
+        columns = TIMELINE_COLUMNS + TIEBREAK
+        carry = state.select(*[F.col(f"carry_{name}").alias(name) for name in columns])
+    else:
+        before = (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat()
+        carry = run_day(spark, records.where(t < start), None, folder, before, start, timeout)
+    run_day(spark, records.where((t >= start) & (t < start + DAY_SECONDS)), carry, folder, day, start + DAY_SECONDS, timeout)
+    return spark.read.parquet(os.path.join(folder, f"day={day}", "part=output")).select(*RESULT_COLUMNS)
 
 
 OPEN_COLUMNS = ["pay_order_no", "side", "order_no", "channel_code", "event_time"]
@@ -128,6 +164,67 @@ def open_payments_upsert(spark: SparkSession, tables_dir: str, folder: str | Non
     return table.select(*OPEN_COLUMNS)
 
 
+def open_payments_apply_day(spark: SparkSession, tables_dir: str, day: str = "2026-03-09", folder: str | None = None) -> DataFrame:
+    """Merge one UTC day's arrivals into the table of payments awaiting a partner; returns what changed.
+
+    ``change`` is ``insert``, ``update`` or ``delete``.  The table before the day is the newest earlier one under
+    ``<folder>/table``, or is built from all earlier arrivals.  Only keys with arrivals on the day are matched again.
+    """
+    folder = folder or scratch_dir(spark, "open_payments_apply_day")
+    tables_path, start = os.path.join(folder, "table"), _day_start(day)
+    timeline = payment_timeline(spark, tables_dir)
+    seconds = F.floor(F.unix_micros("arrived_at") / F.lit(1_000_000))
+
+    def waiting(rows: DataFrame) -> DataFrame:
+        return reconcile_detail(rows, None, None, TIEBREAK).where(_waiting()).select(*OPEN_COLUMNS)
+
+    earlier = [done for done in partition_values(spark, tables_path, "batch") if done < day]
+    if not earlier:
+        earlier = [(dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat()]
+        waiting(timeline.where(seconds < start)).write.mode("overwrite").parquet(os.path.join(tables_path, f"batch={earlier[0]}"))
+    table = spark.read.parquet(os.path.join(tables_path, f"batch={earlier[-1]}"))
+    arrived = timeline.where(seconds < start + DAY_SECONDS)
+    touched = arrived.where((seconds >= start) & F.col("pay_order_no").isNotNull()).select("pay_order_no").distinct()
+    entry = F.struct(*OPEN_COLUMNS[1:])
+    before = table.join(touched, "pay_order_no", "left_semi").select("pay_order_no", entry.alias("before"))
+    after = waiting(arrived.join(touched, "pay_order_no", "left_semi")).select("pay_order_no", entry.alias("after"))
+    change = (F.when(F.col("before").isNull(), "insert").when(F.col("after").isNull(), "delete").otherwise("update"))
+    path = os.path.join(folder, "changes", f"day={day}")
+    (before.join(after, "pay_order_no", "full_outer").where(~F.col("before").eqNullSafe(F.col("after")))
+     .select("pay_order_no", change.alias("change"), F.coalesce("after", "before").alias("entry"))
+     .select("pay_order_no", "change", "entry.*").write.mode("overwrite").parquet(path))
+    changes = spark.read.parquet(path)
+    (table.join(changes, "pay_order_no", "left_anti").unionByName(changes.where("change <> 'delete'").select(*OPEN_COLUMNS))
+     .write.mode("overwrite").parquet(os.path.join(tables_path, f"batch={day}")))
+    return changes
+
+
+#: Outcomes of timed matching that the default day settles.
+RECONCILE_APPLY_DAY_SQL = f"""
+SELECT pay_order_no, status, order_no, order_time, channel_code, receipt_time FROM ({RECONCILE_WITHIN_DETAIL_SQL})
+WHERE CASE WHEN status = 'matched' THEN greatest(order_time, receipt_time) WHEN status LIKE 'superseded%' THEN replaced_by_time
+           ELSE event_time + {DEFAULT_TIMEOUT} END BETWEEN epoch(DATE '2026-03-09') AND epoch(DATE '2026-03-10') - 1"""
+
+_OPEN_UNTIL_SQL = """SELECT pay_order_no, side, order_no, channel_code, event_time FROM ({detail})
+  WHERE status LIKE 'unmatched%' AND pay_order_no IS NOT NULL AND event_time IS NOT NULL"""
+_ARRIVED_SQL = "SELECT * FROM ({timeline}) WHERE epoch(arrived_at) < epoch(DATE '{day}')"
+
+
+def _open_until(day: str) -> str:
+    return _OPEN_UNTIL_SQL.format(detail=detail_sql(None, None, _ARRIVED_SQL.format(timeline=PAY_TIMELINE_SQL, day=day)))
+
+
+#: Entries that differ between the tables before and after the default day.
+OPEN_PAYMENTS_APPLY_DAY_SQL = f"""
+SELECT coalesce(a.pay_order_no, b.pay_order_no) AS pay_order_no,
+       CASE WHEN b.side IS NULL THEN 'insert' WHEN a.side IS NULL THEN 'delete' ELSE 'update' END AS change,
+       CASE WHEN a.side IS NULL THEN b.side ELSE a.side END AS side,
+       CASE WHEN a.side IS NULL THEN b.order_no ELSE a.order_no END AS order_no,
+       CASE WHEN a.side IS NULL THEN b.channel_code ELSE a.channel_code END AS channel_code,
+       CASE WHEN a.side IS NULL THEN b.event_time ELSE a.event_time END AS event_time
+FROM ({_open_until('2026-03-10')}) a FULL JOIN ({_open_until('2026-03-09')}) b USING (pay_order_no)
+WHERE (a.side, a.order_no, a.channel_code, a.event_time) IS DISTINCT FROM (b.side, b.order_no, b.channel_code, b.event_time)"""
+
 #: The table after the last batch: every record still waiting at the end, one per key.
 OPEN_PAYMENTS_UPSERT_SQL = f"""
 SELECT pay_order_no, side, order_no, channel_code, event_time FROM ({RECONCILE_DETAIL_SQL})

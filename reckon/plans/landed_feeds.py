@@ -15,9 +15,10 @@ from reckon.operators.ordering import max_before
 from reckon.operators.reconcile import RESULT_COLUMNS, STATUSES, reconcile_detail
 from reckon.plans.payments import detail_sql
 from reckon.session import scratch_dir
-from reckon.sources.feeds import feed_timeline, ingest_feed, parse_lines
+from reckon.sources.feeds import feed_timeline, ingest_feed, parse_lines, with_feed
 from reckon.sources.sinks import read_split, write_split
 from reckon.sources.tables import feed_lines
+from reckon.sources.text import read_text_files
 
 #: Records with equal time, side and payload are ordered by their source line.
 LINE_TIEBREAK = ["file_name", "line_no"]
@@ -150,22 +151,33 @@ ranked AS (
 SELECT file_name, feed, same_as, lines FROM ranked WHERE n >= 2 AND file_name <> same_as"""
 
 
-def order_pay_check(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """The reconciliation job end to end from landed CSV lines.
+def check_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Reconcile the records of feed lines; returns all outcomes read back.
 
-    Parses both feeds, quarantines bad lines, drops unpaid orders, pairs records
-    per payment number (no timeout) and writes one output per outcome plus the
-    quarantine.  Returns all outcomes read back.
+    Parses both feeds, drops unpaid orders and pairs records per payment number (no timeout).  Invalid
+    lines go to ``<folder>/quarantine``, and each outcome to an output of its own below ``<folder>/outcomes``.
     """
-    folder = folder or scratch_dir(spark, "order_pay_check")
-    timeline, bad = feed_timeline(feed_lines(spark, tables_dir), LINE_TIEBREAK)
+    timeline, bad = feed_timeline(lines, LINE_TIEBREAK)
     bad.write.mode("overwrite").parquet(os.path.join(folder, "quarantine"))
     result = reconcile_detail(timeline, None, None, LINE_TIEBREAK).select(*RESULT_COLUMNS)
     outcomes = os.path.join(folder, "outcomes")
     write_split(result.withColumn("output", F.col("status")), outcomes, "output", STATUSES)
-    return read_split(spark, outcomes).select(*RESULT_COLUMNS)
+    return read_split(lines.sparkSession, outcomes).select(*RESULT_COLUMNS)
+
+
+def order_pay_check(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The reconciliation job end to end from a table of landed CSV lines; see :func:`check_lines`."""
+    return check_lines(feed_lines(spark, tables_dir), folder or scratch_dir(spark, "order_pay_check"))
 
 
+def order_pay_check_files(spark: SparkSession, landing: str, folder: str | None = None) -> DataFrame:
+    """The same job over real files: CSV files below ``<landing>/orders`` and ``<landing>/receipts``.
+
+    Lines are ended by line feeds.  Files of other folders go to the quarantine line by line.
+    """
+    lines = with_feed(read_text_files(spark, landing, ended=True))
+    return check_lines(lines, folder or scratch_dir(spark, "order_pay_check_files"))
+
 
 #: Orders and receipts parsed from the lines, unpaid orders dropped: the matcher's input.
 LINE_TIMELINE_SQL = _PARSED_SQL + """

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reckon.functions.render import order_line, receipt_line
 from reckon.functions.times import epoch_to_ts, floor_seconds, utc_day
+from reckon.operators.nearest import with_nearest_partners
 from reckon.operators.reconcile import (
     MATCHED, RESULT_COLUMNS, STATUSES, UNMATCHED_ORDER, UNMATCHED_RECEIPT,
     merge_feeds, paid_orders, reconcile_detail)
@@ -145,6 +146,16 @@ def unmatched_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count(F.when(F.col("status") == UNMATCHED_RECEIPT, 1)).alias("unmatched")))
 
 
+def alert_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts of :func:`reconcile_within` with the nearest records of the other side, before and after.
+
+    An alert without either has no partner at all; the others tell how late or early theirs was.
+    """
+    timeline = payment_timeline(spark, tables_dir)
+    records = timeline.where(F.col("pay_order_no").isNotNull() & F.col("event_time").isNotNull())
+    return with_nearest_partners(timeout_alerts_batch(spark, tables_dir).drop("alert_time"), records)
+
+
 def _latencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (reconcile(spark, tables_dir).where(F.col("status") == MATCHED)
             .select("channel_code", (F.col("receipt_time") - F.col("order_time")).alias("latency")))
@@ -257,7 +268,7 @@ def unmatched_alert_lines(spark: SparkSession, tables_dir: str, folder: str | No
     return spark.read.option("lineSep", "\n").text(folder).select("output", F.col("value").alias("line"))
 
 
-_PAY_TIMELINE_SQL = """
+PAY_TIMELINE_SQL = """
   SELECT 'order' AS side, pay_order_no, order_no, CAST(NULL AS VARCHAR) AS channel_code, event_time, arrived_at
   FROM pay_orders WHERE order_no IS NOT NULL AND pay_order_no IS NOT NULL AND pay_order_no <> ''
   UNION ALL
@@ -265,7 +276,7 @@ _PAY_TIMELINE_SQL = """
 
 
 def detail_sql(order_timeout: int | None, receipt_timeout: int | None,
-               timeline_sql: str = _PAY_TIMELINE_SQL, tiebreak: str = "arrived_at NULLS FIRST") -> str:
+               timeline_sql: str = PAY_TIMELINE_SQL, tiebreak: str = "arrived_at NULLS FIRST") -> str:
     """DuckDB statement of the matcher's result rows with side, event_time and replaced_by_time.
 
     ``timeline_sql`` yields ``side, pay_order_no, order_no, channel_code, event_time``
@@ -339,6 +350,15 @@ SELECT side, pay_order_no, order_no, channel_code, event_time, event_time + 5 AS
 FROM ({RECONCILE_WITHIN_DETAIL_SQL})
 WHERE status LIKE 'unmatched%' AND pay_order_no IS NOT NULL AND event_time IS NOT NULL"""
 
+ALERT_TRIAGE_SQL = f"""
+WITH records AS ({PAY_TIMELINE_SQL})
+SELECT a.side, a.pay_order_no, a.order_no, a.channel_code, a.event_time,
+       (SELECT max(r.event_time) FROM records r
+        WHERE r.pay_order_no = a.pay_order_no AND r.side <> a.side AND r.event_time <= a.event_time) AS partner_before,
+       (SELECT min(r.event_time) FROM records r
+        WHERE r.pay_order_no = a.pay_order_no AND r.side <> a.side AND r.event_time > a.event_time) AS partner_after
+FROM ({TIMEOUT_ALERTS_SQL}) a"""
+
 RECONCILE_INCREMENTAL_SQL = RECONCILE_WITHIN_SQL
 
 RECONCILE_STATUS_COUNTS_SQL = f"""
@@ -391,7 +411,7 @@ c AS (SELECT pay_order_no AS receipt_key, channel_code, receipt_time, upper(trim
 SELECT receipt_key, order_key, order_no, order_time, channel_code, receipt_time
 FROM c JOIN o USING (norm) WHERE norm <> '' AND receipt_key <> order_key"""
 
-WAITING_AT_TIME_SQL = detail_sql(DEFAULT_TIMEOUT, DEFAULT_TIMEOUT, _PAY_TIMELINE_SQL.replace(
+WAITING_AT_TIME_SQL = detail_sql(DEFAULT_TIMEOUT, DEFAULT_TIMEOUT, PAY_TIMELINE_SQL.replace(
     "FROM pay_orders WHERE", "FROM pay_orders WHERE event_time <= 1773014400 AND").replace(
     "FROM pay_receipts", "FROM pay_receipts WHERE event_time <= 1773014400"))
 WAITING_AT_TIME_SQL = f"""

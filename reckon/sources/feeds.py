@@ -20,6 +20,14 @@ UNKNOWN_FEED = "unknown feed"
 ORDER_FIELDS = ["order_no", "pay_order_no", "event_time"]
 RECEIPT_FIELDS = ["pay_order_no", "channel_code", "event_time"]
 FEED_FIELDS = {"order": ORDER_FIELDS, "receipt": RECEIPT_FIELDS}
+#: Folders in which the files of each feed land.
+FEED_OF_FOLDER = {"orders": "order", "receipts": "receipt"}
+
+
+def with_feed(lines: DataFrame) -> DataFrame:
+    """Add ``feed``, told by the first folder of ``file_name``; null for an unknown folder."""
+    top = F.split(F.col("file_name"), "/")[0]
+    return lines.withColumn("feed", F.coalesce(*[F.when(top == F.lit(k), F.lit(v)) for k, v in FEED_OF_FOLDER.items()]))
 
 
 def _fields(value: Column) -> Column:

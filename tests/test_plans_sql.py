@@ -22,6 +22,9 @@ CASES = [
     (tf.window_word_count_lines, tf.WINDOW_WORD_COUNT_LINES_SQL),
     (incremental.reconcile_incremental, pm.RECONCILE_INCREMENTAL_SQL),
     (incremental.open_payments_upsert, incremental.OPEN_PAYMENTS_UPSERT_SQL),
+    (incremental.reconcile_apply_day, incremental.RECONCILE_APPLY_DAY_SQL),
+    (incremental.open_payments_apply_day, incremental.OPEN_PAYMENTS_APPLY_DAY_SQL),
+    (pm.alert_triage, pm.ALERT_TRIAGE_SQL),
     (fh.paid_orders, fh.PAID_ORDERS_SQL), (fh.merged_feeds, fh.MERGE_FEEDS_SQL),
     (fh.event_times, fh.EVENT_TIME_SQL), (fh.report_lines, fh.REPORT_LINES_SQL),
     (fh.channel_code_profile, fh.CHANNEL_CODE_PROFILE_SQL),
@@ -51,8 +54,6 @@ def test_job_equals_statement(spark, data_dir, scale, job, sql):
     tables_dir = os.path.join(data_dir, scale)
     if not os.path.isdir(tables_dir):
         pytest.skip(f"no {scale} tables")
-    if job in (incremental.reconcile_incremental, incremental.open_payments_upsert) and scale != "sf0.001":
-        pytest.skip("slow; one scale is enough")
     got_cols, got = spark_rows(job(spark, tables_dir))
     want_cols, want = duck_rows(tables_dir, sql)
     assert got_cols == want_cols

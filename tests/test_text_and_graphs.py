@@ -28,12 +28,14 @@ def _write(folder, charset):
 
 
 def test_text_files_round_trip_exactly(spark):
-    """Every line comes back as written; a zero-byte file holds no lines."""
+    """Every line comes back as written; an empty file is one empty line."""
     folder = tempfile.mkdtemp(prefix="reckon-text-")
     _write(folder, "utf-8")
     got = {(r["file_name"], r["line_no"]): r["value"] for r in read_text_files(spark, folder).collect()}
-    want = {(n, i + 1): v for n, lines in FILES.items() for i, v in enumerate(lines)}
+    want = {(n, i + 1): v for n, lines in FILES.items() for i, v in enumerate(lines or [""])}
     assert got == want
+    ended = {(r["file_name"], r["line_no"]) for r in read_text_files(spark, folder, ended=True).collect()}
+    assert ended == {(n, i) for n, lines in FILES.items() for i in range(1, len(lines) + (lines[-1:] != [""]))}
 
 
 def test_latin1_files_decode(spark):
