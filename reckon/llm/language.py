@@ -6,8 +6,9 @@ a forward algorithm.  A text's language is the one under which its words are lik
 
 The vocabulary comes from a public tokenizer; the piece probabilities are learned by
 expectation-maximisation on a bounded sample of labelled texts for each language.  Words are
-runs of letters in lower case; those of over :data:`WORD_BYTES` bytes are scored in parts.  Each
-different word of a slice of texts is scored once, for all languages together.
+runs of letters in lower case, however long: in scripts without spaces a word may be a sentence.  Each
+different word of a slice of texts is scored once, for all languages together.  Only the fit sees
+words of over :data:`WORD_BYTES` bytes in parts.
 
 A text that is null or has no letter gets the language ``und`` with score 0, as does every text
 if nothing could be learned.  Equal scores go to the first language in order.
@@ -21,12 +22,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from reckon.llm.bytewords import BYTE_VALUES, LETTERS_LOWER, hash_spans, power_tables, split_words, text_slices
 from reckon.llm.quality import is_held_out
+from reckon.llm.ranking import first_rows
 from reckon.session import share_package
 from reckon.sources.tables import read_table
 
@@ -97,6 +99,12 @@ class Lexicon(NamedTuple):
     of: np.ndarray
 
 
+def _split(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-case bytes, and where their words start and end."""
+    data = _folded(data)
+    return data, *split_words(data, offsets, LETTERS_LOWER)[1:]
+
+
 def _folded(data: np.ndarray) -> np.ndarray:
     """Lower-case ASCII and Latin-1 letters."""
     data = LETTERS_LOWER.fold.astype(np.uint8)[data]
@@ -106,13 +114,17 @@ def _folded(data: np.ndarray) -> np.ndarray:
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[Lexicon, np.ndarray]:
-    """The different words of a slice of texts, and where each text's words start and end."""
-    data = _folded(data)
-    starts, ends = split_words(data, offsets, LETTERS_LOWER)[1:]
+    """The different words of a slice of texts, long ones in parts, and where each text's words start and end."""
+    data, starts, ends = _split(data, offsets)
     parts = -(-(ends - starts) // (WORD_BYTES - 1))
     part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
     starts = np.repeat(starts, parts) + part * (WORD_BYTES - 1)
     ends = np.minimum(np.repeat(ends, parts), starts + WORD_BYTES - 1)
+    return _lexicon(data, starts, ends), np.searchsorted(starts, offsets)
+
+
+def _lexicon(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Lexicon:
+    """The different ones of short words."""
     _, first, of = np.unique(hash_spans(data, starts, ends, LETTERS_LOWER.fold), return_index=True, return_inverse=True)
     lengths = ends[first] - starts[first] + 1
     order = np.argsort(-lengths, kind="stable")
@@ -124,7 +136,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[Lexicon, np.ndarr
     for at in range(1, len(letters)):
         reach = int(np.searchsorted(-lengths, -at, "left"))
         letters[at, :reach] = data[first[:reach] + at - 1]
-    return Lexicon(letters, lengths, place[of]), np.searchsorted(starts, offsets)
+    return Lexicon(letters, lengths, place[of])
 
 
 def _blocks(lexicon: Lexicon) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -160,6 +172,59 @@ def word_log_chances(table: PieceTable, lexicon: Lexicon, chances: np.ndarray) -
     return out
 
 
+def long_word_log_chances(table: PieceTable, data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                          chances: np.ndarray) -> np.ndarray:
+    """As :func:`word_log_chances` for words of any length, given as byte spans.
+
+    The sum runs over all words side by side, letter by letter, and remembers as many letters as the
+    longest piece has.
+    """
+    order = np.argsort(starts - ends, kind="stable")
+    starts, lengths = starts[order], (ends - starts)[order] + 1
+    kept, languages = table.longest + 1, chances.shape[1]
+    up, down = power_tables(int(lengths.max(initial=0)) + 2)
+    hashes, sums = np.zeros((kept, len(starts)), np.uint64), np.zeros((kept, len(starts), languages))
+    sums[0], scale, out = 1, np.zeros((len(starts), languages)), np.empty((len(starts), languages))
+    reaching = np.searchsorted(-lengths, -np.arange(int(lengths.max(initial=0)) + 2), "right")
+    for end in range(1, len(reaching) - 1):
+        alive, going_on = int(reaching[end]), int(reaching[end + 1])
+        letters = data[starts[:alive] + end - 2] if end > 1 else np.full(alive, _START, np.uint8)
+        here = end % kept
+        hashes[here, :alive] = hashes[(end - 1) % kept, :alive] + BYTE_VALUES[letters] * up[end - 1]
+        begins = np.arange(max(0, end - table.longest), end)
+        spans = (hashes[here, :alive] - hashes[begins % kept, :alive]) * down[begins, None]
+        begin, word = np.nonzero(table.seen[spans >> np.uint64(44)])
+        span = spans[begin, word]
+        at = np.minimum(np.searchsorted(table.hashes, span), len(table.hashes) - 1)
+        found = table.hashes[at] == span
+        begin, word, piece = begins[begin[found]] % kept, word[found], table.order[at[found]]
+        sums[here] = 0
+        np.add.at(sums[here], word, sums[begin, word] * chances[piece])
+        out[going_on:alive] = np.log(sums[here, going_on:alive]) + scale[going_on:alive]
+        if end % 8 == 0 and going_on:
+            # Keep the sums of long words from vanishing.
+            most = sums[here, :going_on].copy()
+            sums[:, :going_on] /= most
+            scale[:going_on] += np.log(most)
+    result = np.empty_like(out)
+    result[order] = out
+    return result
+
+
+def text_log_chances(table: PieceTable, data: np.ndarray, offsets: np.ndarray, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Logarithm of the probability of every word in a slice of texts, and where each text's words start and end."""
+    data, starts, ends = _split(data, offsets)
+    is_long = ends - starts >= WORD_BYTES
+    logs = np.empty((len(starts), chances.shape[1]))
+    short = _lexicon(data, starts[~is_long], ends[~is_long])
+    logs[~is_long] = word_log_chances(table, short, chances)[short.of]
+    if is_long.any():
+        _, first, of = np.unique(hash_spans(data, starts[is_long], ends[is_long], LETTERS_LOWER.fold),
+                                 return_index=True, return_inverse=True)
+        logs[is_long] = long_word_log_chances(table, data, starts[is_long][first], ends[is_long][first], chances)[of]
+    return logs, np.searchsorted(starts, offsets)
+
+
 def fit_pieces(table: PieceTable, lexicon: Lexicon, counts: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
     """Piece probabilities (pieces, languages) from how often each language uses each word."""
     pieces = len(table.hashes)
@@ -191,10 +256,9 @@ def train_language_model(docs: DataFrame, pieces: list[bytes], id_col: str = "do
     Rows with a null id or language are left out.
     """
     share_package(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    ranked = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (rows.select("id", "lang").where("id is not null and lang is not null")
-              .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= max_texts).select("id", "lang"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.lower(text_col).alias("text"))
+    chosen = first_rows(rows.select("id", "lang").where("id is not null and lang is not null"), ["lang"],
+                        [F.xxhash64("id"), F.col("id")], max_texts).select("id", "lang")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sample = pa.Table.from_batches(batches, pa.schema([("lang", pa.string()), ("text", pa.string())]))
@@ -231,8 +295,7 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         table, best, score = PieceTable(shared.value.pieces), [], []
         for _, _, data, offsets in text_slices(texts):
-            lexicon, rows = find_words(data, offsets)
-            logs = word_log_chances(table, lexicon, shared.value.chances)[lexicon.of]
+            logs, rows = text_log_chances(table, data, offsets, shared.value.chances)
             sums = np.concatenate([np.zeros((1, logs.shape[1])), np.cumsum(logs, axis=0)])
             total = sums[rows[1:]] - sums[rows[:-1]]
             total -= total.max(axis=1, keepdims=True)
@@ -243,7 +306,7 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
             [names.take(pa.array(np.concatenate(best) if best else np.empty(0, np.int64))),
              pa.array(np.concatenate(score) if score else np.empty(0))], ["lang", "score"])
 
-    return F.when(F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False)), predict(text)).otherwise(undecided)
+    return F.when(F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False)), predict(F.lower(text))).otherwise(undecided)
 
 
 def document_languages(spark: SparkSession, tables_dir: str, vocabulary_file: str | None = None) -> DataFrame:

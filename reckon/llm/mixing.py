@@ -2,13 +2,14 @@
 
 Every document gets a random key, a hash of its id.  Within each source documents are taken
 in key order until the source's budget is used up: whole epochs first, then the documents below
-a cut key, and at the cut just the words that are still missing.  The cut is found by
+a cut key.  The document at the cut is taken whole if at least half of its words are still missing, and
+not at all otherwise, so no text is ever cut.  The cut is found by
 distributed prefix sums: word totals of key ranges first, then the documents of the one range
 that holds the cut.  So no task sees all documents of a source, however large it is, and what
 remains to be joined to the documents is one row per source.
 
-Null texts have no words; null is a source of its own, ordered last.  Documents whose keys are
-equal (repeated ids) share the words at the cut in proportion to their sizes.  An empty table
+Null texts have no words; null is a source of its own, ordered last.  Documents that share an id
+are taken or left together, and those without an id if they share the text.  An empty table
 gives an empty result.  Only DataFrame functions are used.
 """
 
@@ -36,8 +37,8 @@ def _source_key(source: Column) -> Column:
     return F.when(source.isNull(), "null").otherwise(F.concat(F.lit("="), source.cast("string")))
 
 
-def _random_key(doc_id: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(doc_id), 1)
+def _random_key(doc_id: Column, text: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(doc_id, F.when(doc_id.isNull(), text)), 1)
 
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
@@ -93,11 +94,10 @@ def source_cuts(sized: DataFrame, rows: int, **sharing) -> DataFrame:
     return sources.select("source_key", "source_size", "target", "epochs").join(cut, "source_key", "left")
 
 
-def _last_epoch() -> Column:
-    """Words taken in the epoch that is cut."""
-    size, key = F.col("size"), F.col("key")
-    return F.coalesce(F.when(key < F.col("cut_key"), size)
-                      .when(key == F.col("cut_key"), F.expr("size * missing div cut_words")), F.lit(0))
+def _times_taken() -> Column:
+    """How many times the mix takes a document: all whole epochs, and the last one up to the cut."""
+    last = F.expr("key < cut_key or (key = cut_key and 2 * missing >= cut_words)")
+    return (F.col("epochs") + F.coalesce(last, F.lit(False)).cast("int")).cast("int")
 
 
 def _cuts_of(docs: DataFrame, id_col: str, text_col: str, source_col: str, **sharing) -> tuple[DataFrame, DataFrame]:
@@ -106,7 +106,7 @@ def _cuts_of(docs: DataFrame, id_col: str, text_col: str, source_col: str, **sha
     sizes_path, cuts_path = scratch_dir(spark, "mix-sizes"), scratch_dir(spark, "mix-cuts")
     docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                 _source_key(F.col(source_col)).alias("source_key"), word_count(F.col(text_col)).alias("size"),
-                _random_key(F.col(id_col)).alias("key")).write.parquet(sizes_path)
+                _random_key(F.col(id_col), F.col(text_col)).alias("key")).write.parquet(sizes_path)
     sized = spark.read.parquet(sizes_path)
     source_cuts(sized, sized.count(), **sharing).coalesce(1).write.parquet(cuts_path)
     return sized, spark.read.parquet(cuts_path)
@@ -118,28 +118,22 @@ def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     sized, cuts = _cuts_of(docs, id_col, text_col, source_col, **sharing)
     return sized.join(cuts, "source_key").select(
         F.col("id").alias(id_col), "size", "source_size", "target",
-        (F.col("epochs") * F.col("size") + _last_epoch()).cast("long").alias("taken"))
+        (_times_taken() * F.col("size")).cast("long").alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                     **sharing) -> DataFrame:
-    """The mix itself: each document once per epoch that takes it, with the columns of ``docs``.
+    """The mix itself: each document as often as the mix takes it, with the columns of ``docs``.
 
-    The document at a source's cut ends after the words that were missing.  Documents without
-    words are not taken.
+    Documents without words are not taken.
     """
     _, cuts = _cuts_of(docs, id_col, text_col, source_col, **sharing)
     row = F.struct(*[docs[f"`{name}`"] for name in docs.columns])
     taken = (docs.select(row.alias("row"), _source_key(docs[source_col]).alias("source_key"),
-                         word_count(docs[text_col]).alias("size"), _random_key(docs[id_col]).alias("key"))
+                         word_count(docs[text_col]).alias("size"), _random_key(docs[id_col], docs[text_col]).alias("key"))
              .where("size > 0").join(cuts, "source_key"))
-    copies = F.concat(F.array_repeat("size", F.col("epochs").cast("int")), F.array(_last_epoch()))
-    taken = taken.select("row", "size", F.explode(copies).alias("words")).where("words > 0")
-    text = F.col("row")[text_col]
-    pieces = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    shortened = F.array_join(F.slice(pieces, 1, F.col("words").cast("int")), "")
-    cut_text = F.when(F.col("words") < F.col("size"), shortened).otherwise(text)
-    return taken.select(*[(cut_text if name == text_col else F.col("row")[name]).alias(name) for name in docs.columns])
+    return taken.select("row", F.explode(F.array_repeat(F.lit(1), _times_taken()))).select(
+        *[F.col("row")[name].alias(name) for name in docs.columns])
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,5 +142,5 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixed_corpus(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The mixed documents, with character counts that fit the texts as cut."""
-    return mixed_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """The documents of the mix, each as often as it is taken."""
+    return mixed_documents(docs)

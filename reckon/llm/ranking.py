@@ -12,11 +12,11 @@ TOGETHER = 100
 def first_rows(rows: DataFrame, group: list[str], order: list[Column], most: int, rank: str = "rank") -> DataFrame:
     """The first ``most`` rows of each group in ``order``, with their ``rank`` from 1.
 
-    Each partition gives up all but its own first rows before the shuffle.  What is left is
-    compared for some partitions at a time, so that the last step gets few rows of any group.
+    Rows are compared within their partition first, then for some partitions at a time, and what is
+    left of a group at last.  So no step gets more than a few partitions' first rows of any group.
     """
-    share = F.floor(F.spark_partition_id() / F.lit(TOGETHER))
-    some = Window.partitionBy(*group, "share").orderBy(*order)
-    whole = Window.partitionBy(*group).orderBy(*order)
-    return (rows.withColumn("share", share).withColumn(rank, F.row_number().over(some)).where(F.col(rank) <= most)
-            .drop("share").withColumn(rank, F.row_number().over(whole)).where(F.col(rank) <= most))
+    rows = rows.withColumns({"part": F.spark_partition_id(), "share": F.floor(F.spark_partition_id() / F.lit(TOGETHER))})
+    for within in (["share", "part"], ["share"], []):
+        ranked = Window.partitionBy(*group, *within).orderBy(*order)
+        rows = rows.withColumn(rank, F.row_number().over(ranked)).where(F.col(rank) <= most)
+    return rows.drop("part", "share")

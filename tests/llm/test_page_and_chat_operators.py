@@ -130,7 +130,7 @@ def test_rendered_conversations_are_legal(spark):
     assert texts[3] == "<|im_start|>user\na\n\n<|im_end|>\n" and "only" in texts[2]
 
 
-def test_mix_meets_targets_exactly(spark, monkeypatch):
+def test_mix_meets_targets_with_whole_documents(spark, monkeypatch):
     monkeypatch.setattr(mixing, "RANGE_ROWS", 20)
     draw = random.Random(3)
     rows = [(i, " ".join("x" * draw.randrange(30)), draw.choice(["a", "a", "a", "b", "c", None])) for i in range(400)]
@@ -142,8 +142,10 @@ def test_mix_meets_targets_exactly(spark, monkeypatch):
     assert abs(sum(targets.values()) - 1.5 * total) < 1e-6
     for source, target in targets.items():
         taken = sum(row.taken for row in plan if row.source == source)
-        assert abs(taken - target) <= (20 if source == "a" else 1)
-    assert all(0 <= row.taken <= 2 * row.size for row in plan)
+        # Half of the largest document; three rows of one source share an id.
+        assert abs(taken - target) <= (20 if source == "a" else 15)
+    assert all(row.taken in (0, row.size, 2 * row.size) for row in plan)
     mixed = mixing.mixed_documents(docs).collect()
-    assert abs(sum(len(row.text.split()) for row in mixed) - 1.5 * total) <= len(targets) + 2
+    assert {tuple(row) for row in mixed} <= set(rows)
+    assert abs(sum(len(row.text.split()) for row in mixed) - 1.5 * total) <= 15 * len(targets) + 5
     assert mixing.mix_plan(docs.limit(0)).count() == 0

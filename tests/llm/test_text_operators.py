@@ -245,6 +245,25 @@ def test_words_sum_over_all_segmentations():
     assert np.allclose(np.exp(found), [total(b" abba"), total(b" a"), total(b" bab")])
 
 
+def test_long_words_sum_over_all_segmentations():
+    pieces = sorted({*(bytes([i]) for i in range(256)), b" a", b"ab", b"ba", b" abba", b"bab", "é".encode(), "éa".encode()})
+    table, chances = language.PieceTable(pieces), np.random.default_rng(1).random((len(pieces), 2)) / 50
+    known, draw = dict(zip(pieces, np.log(chances))), random.Random(1)
+
+    def log_total(word):
+        sums = [np.zeros(2)]
+        for end in range(1, len(word) + 1):
+            parts = [sums[start] + known[word[start:end]] for start in range(max(0, end - 5), end) if word[start:end] in known]
+            sums.append(np.logaddexp.reduce(parts, axis=0))
+        return sums[-1]
+
+    long = ["".join(draw.choices("abé", k=size)) for size in (3, 30, 31, 32, 200, 201, 200, 5_000)]
+    for _, _, data, offsets in bytewords.text_slices(pa.array([" ".join(long), "ab", "", long[4].upper()])):
+        found, rows = language.text_log_chances(table, data, offsets, chances)
+    assert rows.tolist() == [0, 8, 9, 9, 10]
+    assert np.allclose(found, [log_total(b" " + word.encode()) for word in [*long, "ab", long[4]]])
+
+
 def test_languages_of_held_out_texts(spark):
     draw = random.Random(4)
     syllables = {"aa": ["the", "ing", "wh", "ou"], "bb": ["sch", "ein", "ü", "keit"]}
