@@ -1,22 +1,26 @@
 """Main text of web pages, with site templates found by counting repeated subtrees.
 
-Each page is parsed once into blocks of text.  What its tags and classes say is no main text goes at
-once.  Containers of the remaining blocks (boxes, lists and the like) are hashed with all they hold,
-Spark counts beside how many different texts of its host each of these subtrees stands, and
-subtrees that stand beside many are deleted.  Only pages that show such a subtree are looked up,
-not their texts moved.
+Each page is parsed once into blocks of text.  Every element around them that may belong to the site's
+template is hashed from the hashes of its children, once with its text and once by its shape: tags and
+class names alone, so that a menu is known again with other entries.  Spark counts beside how many
+different texts of its host each subtree stands, and subtrees that stand beside many are deleted.  Only
+pages that show such a subtree are looked up, not their texts moved.
 
-Classes, ids and roles are not believed where they would drop the page's article or its title: such
-names often belong to the layout around them.
+Tags, classes, ids and roles that name menus, notices and the like drop their element too, which is all
+there is to go by on hosts with few pages.  Names are not believed where they would drop the page's
+article or its title, as they often belong to the layout around them.
 
 Copies of one article count once, so they keep their text.  Where a page has an ``article`` or
-``main`` element, text outside it is left out, and nothing in it is deleted for being repeated.  Null and empty pages, and pages without text, give an empty text; repeated pages
-count as pages of their own and get equal texts.
+``main`` element, text outside it is left out, and nothing in it is deleted for being repeated.  On other
+pages the element that holds the longest block, and all that is shaped like it, keep their text whatever their
+shape.  Null and empty pages, and pages without text, give an empty text; repeated pages count as
+pages of their own and get equal texts.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
@@ -63,6 +67,9 @@ class _Element(NamedTuple):
     number: int
     aside: bool
     mark: int
+    names: str
+    texts: list[int]
+    shapes: list[int]
 
 
 def _is_aside(tag: str, in_content: bool) -> bool:
@@ -70,12 +77,14 @@ def _is_aside(tag: str, in_content: bool) -> bool:
     return tag in ASIDE_TAGS and tag != "form" and not (tag == "header" and in_content)
 
 
-def _is_marked(tag: str, attributes: str) -> bool:
+def _names(attributes: str) -> set[str]:
+    """Words of an element's class, id and role."""
+    return {word for found in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+", "".join(found).lower())}
+
+
+def _is_marked(tag: str, names: set[str]) -> bool:
     """Whether an element is no main text by its names, unless it turns out to hold the article."""
-    if tag == "form":
-        return True
-    words = {word for found in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+", "".join(found).lower())}
-    return not words.isdisjoint(ASIDE_WORDS) and tag not in ("html", "body")
+    return tag == "form" or (not names.isdisjoint(ASIDE_WORDS) and tag not in ("html", "body"))
 
 
 def _digest(text: str) -> int:
@@ -83,11 +92,16 @@ def _digest(text: str) -> int:
 
 
 class Block(NamedTuple):
-    """A block of text, the hashes of the subtrees that hold it, and whether it is a main heading."""
+    """A block of text, the hashes and shapes of the subtrees that hold it, and whether it is a main heading.
+
+    ``named`` blocks are no main text by the names of elements around them.
+    """
 
     text: str
     subtrees: list[int]
+    shapes: list[int]
     heading: bool
+    named: bool
 
 
 def _raw_end(html: str, tag: str, at: int) -> int:
@@ -103,9 +117,11 @@ def _raw_end(html: str, tag: str, at: int) -> int:
 
 
 def parse_page(html: str) -> list[Block]:
-    """Blocks of main text in page order."""
-    blocks: list[tuple[str, tuple[int, ...], list[int], bool, bool]] = []
-    subtrees: list[int | None] = []
+    """Blocks of text in page order."""
+    blocks: list[tuple[str, tuple[int, ...], list[int], bool, bool, bool]] = []
+    # Hash and shape of each element that may be template; none of those around the article or its title.
+    subtrees: list[tuple[int, int] | None] = []
+    exempt, opened = 0, Counter()
     # Whether each marked element still counts as marked, and the marked elements around each article.
     marks: list[bool] = []
     articles: dict[int, list[int]] = {}
@@ -124,17 +140,28 @@ def parse_page(html: str) -> list[Block]:
     def flush() -> None:
         text = _BLANKS.sub(" ", unescape("".join(pieces))).strip()
         pieces.clear()
-        if text and not any(x.aside for x in stack):
+        if text:
+            if stack and not content:
+                stack[-1].texts.append(_digest(text))
             holders = tuple(x.number for x in stack if x.number >= 0)
-            blocks.append((text, holders, marked(stack), content > 0,
-                           any(x.tag == "h1" for x in stack)))
+            blocks.append((text, holders, marked(stack), content > 0, opened["h1"] > 0, any(x.aside for x in stack)))
 
-    def close(end: int) -> None:
-        nonlocal content
+    def close() -> None:
+        nonlocal content, exempt
         element = stack.pop()
+        opened[element.tag] -= 1
         content -= element.tag in CONTENT
+        exempt = min(exempt, len(stack))
+        if content:
+            return
+        own = _digest(f"text {element.tag} {element.texts}"), _digest(f"shape {element.tag} {element.names} {element.shapes}")
         if element.number >= 0 and subtrees[element.number] is not None:
-            subtrees[element.number] = _digest(html[element.start:end])
+            subtrees[element.number] = own
+        if stack:
+            stack[-1].texts.append(own[0])
+            # Runs of the same shape, like the entries of a menu, count once.
+            if stack[-1].shapes[-1:] != [own[1]]:
+                stack[-1].shapes.append(own[1])
 
     while found := _TAG.search(html, at):
         pieces.append(html[at:found.start()])
@@ -144,11 +171,11 @@ def parse_page(html: str) -> list[Block]:
         if not tag:
             continue
         if found[1]:
-            if any(x.tag == tag for x in stack):
+            if opened[tag]:
                 flush()
                 while stack[-1].tag != tag:
-                    close(found.start())
-                close(at)
+                    close()
+                close()
         elif tag in RAW:
             if not (tag == "svg" and found[3].endswith("/")):
                 at = _raw_end(html, tag, at)
@@ -156,24 +183,26 @@ def parse_page(html: str) -> list[Block]:
             pieces.append(" ")
         elif tag not in VOID and not found[3].endswith("/"):
             if tag in ("li", "p") and stack and stack[-1].tag == tag:
-                close(found.start())
+                close()
             number = -1
             if tag in CONTENT or tag == "h1":
                 # What holds the article or its title is the page itself, not a part of the template.
-                for element in stack:
+                for element in stack[exempt:]:
                     if element.number >= 0:
                         subtrees[element.number] = None
+                exempt = len(stack)
             if tag in CONTENT:
                 content, has_content = content + 1, True
-            if tag in CONTAINERS and not content:
+            if tag in CONTAINERS | ASIDE_TAGS and not content:
                 number = len(subtrees)
-                subtrees.append(0)
+                subtrees.append((0, 0))
             if tag in BLOCKS or tag in ASIDE_TAGS or found[3]:
-                mark = -1
-                if _is_marked(tag, found[3]):
+                mark, names = -1, _names(found[3])
+                if _is_marked(tag, names):
                     mark = len(marks)
                     marks.append(True)
-                stack.append(_Element(tag, found.start(), number, _is_aside(tag, content > 0), mark))
+                stack.append(_Element(tag, found.start(), number, _is_aside(tag, content > 0), mark, " ".join(sorted(names)), [], []))
+                opened[tag] += 1
             if tag == "main":
                 unmark(marked(stack))
             elif tag == "article" and not any(x.aside for x in stack):
@@ -186,30 +215,41 @@ def parse_page(html: str) -> list[Block]:
     pieces.append(html[at:])
     flush()
     while stack:
-        close(len(html))
+        close()
     if articles and all(any(marks[i] for i in around) for around in articles.values()):
         # All articles are marked, so the one with a title is the page's own, or else the first.
         own = [around for start, around in articles.items() if start in titled or not titled]
         unmark(own[0] if own else [])
-    return [Block(text, [subtrees[i] for i in holders if subtrees[i] is not None], heading)
-            for text, holders, around, inside, heading in blocks
-            if (inside or not has_content) and not any(marks[i] for i in around)]
+    named = [aside or not (inside or not has_content) or any(marks[i] for i in around)
+             for _, _, around, inside, _, aside in blocks]
+    main = max((i for i in range(len(blocks)) if not named[i]), key=lambda i: len(blocks[i][0]), default=None)
+    around_main = [] if main is None else list(blocks[main][1])
+    kept_shapes = {subtrees[i][1] for i in around_main if subtrees[i] is not None}
+    holder = around_main[-1] if around_main else None
+    result = []
+    for (text, holders, _, _, heading, _), is_named in zip(blocks, named):
+        own = [subtrees[i] for i in holders if subtrees[i] is not None]
+        shapes = [] if holder in holders else [shape for _, shape in own if shape not in kept_shapes]
+        result.append(Block(text, [whole for whole, _ in own], shapes, heading, is_named))
+    return result
 
 
 def surroundings(page: list[Block]) -> list[dict[str, int | None]]:
     """For each subtree of a page, hashes of the page's longest block and of the text outside the subtree.
 
-    The main heading stands for the text outside, or else the longest block there.
+    The main heading stands for the text outside, or else the longest block there.  A shape has
+    only the longest block, which is always outside it.
     """
-    subtrees = {subtree for block in page for subtree in block.subtrees}
-    if not subtrees:
+    texts = [block for block in page if not block.named]
+    if not texts:
         return []
-    longest = sorted(page, key=lambda block: (not block.heading, -len(block.text)))
-    main = _digest(max((block.text for block in page), key=len))
-    outside = {subtree: next((block.text for block in longest if subtree not in block.subtrees), None)
-               for subtree in subtrees}
-    return [{"subtree": subtree, "main": main, "outside": None if text is None else _digest(text)}
-            for subtree, text in outside.items()]
+    main = _digest(max((block.text for block in texts), key=len))
+    longest = [(block.text, set(block.subtrees)) for block in sorted(texts, key=lambda block: (not block.heading, -len(block.text)))]
+    found = []
+    for subtree in {subtree for block in page for subtree in block.subtrees}:
+        outside = next((text for text, inside in longest if subtree not in inside), None)
+        found.append({"subtree": subtree, "main": main, "outside": None if outside is None else _digest(outside)})
+    return found + [{"subtree": shape, "main": None, "outside": main} for shape in {x for block in page for x in block.shapes}]
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,8 +258,9 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(first, 200)
             pages = [parse_page(html or "") for html in part.column(3).to_pylist()]
             yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(
-                [[{"text": block.text, "subtrees": block.subtrees} for block in page] for page in pages],
-                pa.list_(pa.struct([("text", pa.string()), ("subtrees", pa.list_(pa.int64()))]))), pa.array(
+                [[{"text": block.text, "subtrees": block.subtrees + block.shapes, "named": block.named} for block in page]
+                 for page in pages],
+                pa.list_(pa.struct([("text", pa.string()), ("subtrees", pa.list_(pa.int64())), ("named", pa.bool_())]))), pa.array(
                 [surroundings(page) for page in pages],
                 pa.list_(pa.struct([(name, pa.int64()) for name in ("subtree", "main", "outside")])))],
                 ["page_id", "url", "host", "blocks", "held"])
@@ -234,13 +275,13 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     source = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
                           url_host(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
     (source.mapInArrow(_parse, "page_id long, url string, host string, "
-                               "blocks array<struct<text: string, subtrees: array<long>>>, "
+                               "blocks array<struct<text: string, subtrees: array<long>, named: boolean>>, "
                                "held array<struct<subtree: long, main: long, outside: long>>")
      .withColumn("page", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path))
     parsed = spark.read.parquet(path)
 
     held = parsed.select("page", "host", F.inline("held"))
-    hosts = held.groupBy("host").agg(F.count_distinct("main").alias("texts"))
+    hosts = held.groupBy("host").agg(F.count_distinct(F.coalesce("main", "outside")).alias("texts"))
     template = (held.groupBy("host", "subtree")
                 .agg(F.count_distinct("main").alias("mains"), F.count_distinct("outside").alias("outsides"))
                 .where(F.greatest("mains", "outsides") >= template_pages).join(hosts, "host")
@@ -251,7 +292,7 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     (held.join(template, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("template"))
      .write.parquet(found_path))
     repeated = spark.read.parquet(found_path)
-    kept = F.filter("blocks", lambda block: ~F.arrays_overlap(
+    kept = F.filter("blocks", lambda block: ~block["named"] & ~F.arrays_overlap(
         block["subtrees"], F.coalesce("template", F.array().cast("array<long>"))))
     return parsed.join(repeated, "page", "left").select(
         F.col("page_id").alias(id_col), F.col("url").alias(url_col),

@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import time
 
 import duckdb
 import pytest
@@ -70,6 +71,22 @@ def test_templates_longer_than_the_texts_are_deleted(spark):
     assert texts_of(spark, html) == [f"Own {i}" for i in range(6)]
 
 
+def test_templates_are_known_by_their_shape(spark):
+    # Invented pages whose menus, adverts and footers differ in every word and have no telling names.
+    menu = "<div class=q1><ul>{}</ul></div>"
+    page = "{}<div class=q2>Buy number {} now</div><div class=q3><h2>Title {}</h2><p>{}</p><ul><li>own {}</li></ul></div><div class=q4><b>Seen {} times</b></div>"
+    html = [page.format(menu.format("".join(f"<li><a href=/{i}>entry {i} {k}</a>" for k in range(3 + i % 3))), i, i, f"text {i} " * 9, i, i)
+            for i in range(8)]
+    assert texts_of(spark, html) == [f"Title {i}\n\n{('text %d ' % i * 9).strip()}\n\nown {i}" for i in range(8)]
+
+
+def test_deeply_nested_pages_take_no_longer_than_others():
+    started = time.process_time()
+    page = html_text.parse_page("<div>" * 10_000 + "deep" + "</div>" * 5_000 + "<p>after")
+    assert len(html_text.surroundings(page)) == 10_000 and [block.text for block in page] == ["deep", "after"]
+    assert time.process_time() - started < 5
+
+
 @pytest.mark.parametrize("html, text", [
     ('<div class="content-sidebar-wrap"><main><p>a</p></main><div class="sidebar">no</div></div>', "a"),
     ('<div class="content-sidebar-wrap"><article><h2>T</h2><p>a</p></article></div>', "T\n\na"),
@@ -79,7 +96,7 @@ def test_templates_longer_than_the_texts_are_deleted(spark):
     ('<div class="related"><article>no</article></div><article><h1>T</h1><p>a</p><div id="comments"><article>no</article>'
      '</div></article><aside><article>no</article></aside>', "T\n\na")])
 def test_names_of_elements_around_the_article_or_its_title_drop_nothing(html, text):
-    assert "\n\n".join(block.text for block in html_text.parse_page(html)) == text
+    assert "\n\n".join(block.text for block in html_text.parse_page(html) if not block.named) == text
 
 
 @pytest.mark.parametrize("html, text", [
@@ -90,7 +107,7 @@ def test_names_of_elements_around_the_article_or_its_title_drop_nothing(html, te
     ('<p>a <svg class="icon"/>b</p><p>c</p><svg><text>no</text></svg><p>d</p>', "a b\n\nc\n\nd"),
     ("<p>a</p><select><p>b</p>", "a\n\nb")])
 def test_elements_without_end_tags_do_not_swallow_the_page(html, text):
-    assert "\n\n".join(block.text for block in html_text.parse_page(html)) == text
+    assert "\n\n".join(block.text for block in html_text.parse_page(html) if not block.named) == text
 
 
 def path_cost(given, path):
