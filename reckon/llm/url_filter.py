@@ -48,17 +48,16 @@ def _hashed(forms: DataFrame, blocks: int) -> DataFrame:
             .withColumn("bits", F.expr(_BITS)).drop("digest"))
 
 
-def _forms(lengths: list[int]) -> Column:
+def _forms(lengths: list[int], most_labels: int) -> Column:
     """All canonical forms that a rule fitting ``host`` and ``path`` could have.
 
-    Rule paths can only have the given lengths.
+    Rule paths can only have the given lengths, and rule hosts no more than ``most_labels`` parts.
     """
     known = ", ".join(map(str, lengths))
     return F.expr(f"""
-        flatten(transform(sequence(1, size(split(host, '[.]'))), i ->
+        flatten(transform(sequence(1, least({most_labels}, length(host) - length(replace(host, '.', '')) + 1)), i ->
             transform(filter(array({known}), n -> n <= length(path)), n ->
-                named_struct('form', concat(array_join(slice(split(host, '[.]'), i, 1000000), '.'), left(path, n)),
-                             'path_length', n))))""")
+                named_struct('form', concat(substring_index(host, '.', -i), left(path, n)), 'path_length', n))))""")
 
 
 def judge_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url", default: str = "allow") -> DataFrame:
@@ -67,6 +66,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url", default:
     ``rules`` has host, path and verdict.  Of two fitting rules of equal length the one with
     the longer path wins, and of equal rules the greater verdict (``block`` over ``allow``).
     """
+    most_labels = rules.agg(F.max(F.size(F.split("host", "[.]")))).first()[0]
     rules = rules.select(F.concat(F.lower("host"), "path").alias("form"), F.length("path").alias("path_length"), "verdict")
     listed, lengths = rules.agg(F.count("*"), F.array_sort(F.collect_set("path_length"))).first()
     blocks = min(MAX_BLOCKS, listed // RULES_PER_BLOCK + 1)
@@ -76,7 +76,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url", default:
     if not listed:
         return urls.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
     tried = (urls.where("host <> ''").select("host", "path").distinct()
-             .select("host", "path", F.inline(_forms(lengths))))
+             .select("host", "path", F.inline(_forms(lengths, most_labels))))
     possible = (_hashed(tried, blocks).join(F.broadcast(bloom), "block").where("bits & filled = bits")
                 .select("host", "path", "form", "path_length"))
     fitting = (possible.join(rules, ["form", "path_length"]).groupBy("host", "path")

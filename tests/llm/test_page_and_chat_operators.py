@@ -39,6 +39,24 @@ def test_longest_fitting_rule_decides(spark):
         assert all(row.verdict == ("default" if empty else cases[row.url]) for row in found)
 
 
+def test_random_rules_and_long_hosts(spark):
+    draw = random.Random(5)
+
+    def host():
+        return ".".join(draw.choices(["a", "b", "c"], k=draw.randrange(1, 5)))
+
+    rules = {(host(), "/" + "x" * draw.randrange(3)): draw.choice(["allow", "block"]) for _ in range(60)}
+    urls = [f"http://{host()}/{'x' * draw.randrange(4)}" for _ in range(300)] + ["http://" + "c." * 100_000 + "a/x"]
+    table = spark.createDataFrame([(*key, verdict) for key, verdict in rules.items()], "host string, path string, verdict string")
+    found = url_filter.judge_urls(spark.createDataFrame([(url,) for url in urls], "url string"), table, default="none").collect()
+    assert len(found) == len(urls)
+    for row in found:
+        fitting = [(len(site + path), len(path), site + path, verdict) for (site, path), verdict in rules.items()
+                   if ("." + row.host).endswith("." + site) and row.path.startswith(path)]
+        best = max(fitting, default=(0, 0, None, "none"))
+        assert (row.rule, row.verdict) == best[2:]
+
+
 def test_main_text_without_templates(spark):
     # Invented pages: the second box stands on every page of the site, the first only once.
     page = "<html><head><title>t</title></head><body><div>Own {0} &amp; <b>bo</b>ld</div><div>Every page</div>{1}</body>"
