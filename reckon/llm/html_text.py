@@ -4,7 +4,7 @@ Each page is parsed once into blocks of text.  Every element around them that ma
 template is hashed from the hashes of its children, once with its text and once by its shape: tags and
 class names alone, so that a menu is known again with other entries.  Spark counts beside how many
 different texts of its host each subtree stands, and subtrees that stand beside many are deleted.  Only
-pages that show such a subtree are looked up, not their texts moved.
+pages that lose text by it are looked up, not their texts moved.
 
 Tags, classes, ids and roles that name menus, notices and the like drop their element too, which is all
 there is to go by on hosts with few pages.  Names are not believed where they would drop the page's
@@ -234,9 +234,11 @@ def parse_page(html: str) -> list[Block]:
     return result
 
 
-def surroundings(page: list[Block]) -> list[dict[str, int | None]]:
+def surroundings(page: list[Block]) -> list[dict[str, int | bool | None]]:
     """For each subtree of a page, hashes of the page's longest block and of the text outside the subtree.
 
+    ``drops`` tells whether text is lost with the subtree that no name has dropped already.
+
     The main heading stands for the text outside, or else the longest block there.  A shape has
     only the longest block, which is always outside it.
     """
@@ -246,10 +248,12 @@ def surroundings(page: list[Block]) -> list[dict[str, int | None]]:
     main = _digest(max((block.text for block in texts), key=len))
     longest = [(block.text, set(block.subtrees)) for block in sorted(texts, key=lambda block: (not block.heading, -len(block.text)))]
     found = []
-    for subtree in {subtree for block in page for subtree in block.subtrees}:
+    for subtree in {subtree for block in texts for subtree in block.subtrees}:
         outside = next((text for text, inside in longest if subtree not in inside), None)
-        found.append({"subtree": subtree, "main": main, "outside": None if outside is None else _digest(outside)})
-    return found + [{"subtree": shape, "main": None, "outside": main} for shape in {x for block in page for x in block.shapes}]
+        found.append({"subtree": subtree, "main": main, "outside": None if outside is None else _digest(outside), "drops": True})
+    unnamed = {shape for block in texts for shape in block.shapes}
+    return found + [{"subtree": shape, "main": None, "outside": main, "drops": shape in unnamed}
+                    for shape in {shape for block in page for shape in block.shapes}]
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,11 +262,11 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(first, 200)
             pages = [parse_page(html or "") for html in part.column(3).to_pylist()]
             yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(
-                [[{"text": block.text, "subtrees": block.subtrees + block.shapes, "named": block.named} for block in page]
+                [[{"text": block.text, "subtrees": block.subtrees + block.shapes} for block in page if not block.named]
                  for page in pages],
-                pa.list_(pa.struct([("text", pa.string()), ("subtrees", pa.list_(pa.int64())), ("named", pa.bool_())]))), pa.array(
+                pa.list_(pa.struct([("text", pa.string()), ("subtrees", pa.list_(pa.int64()))]))), pa.array(
                 [surroundings(page) for page in pages],
-                pa.list_(pa.struct([(name, pa.int64()) for name in ("subtree", "main", "outside")])))],
+                pa.list_(pa.struct([(name, pa.int64()) for name in ("subtree", "main", "outside")] + [("drops", pa.bool_())])))],
                 ["page_id", "url", "host", "blocks", "held"])
 
 
@@ -275,24 +279,28 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     source = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
                           url_host(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
     (source.mapInArrow(_parse, "page_id long, url string, host string, "
-                               "blocks array<struct<text: string, subtrees: array<long>, named: boolean>>, "
-                               "held array<struct<subtree: long, main: long, outside: long>>")
+                               "blocks array<struct<text: string, subtrees: array<long>>>, "
+                               "held array<struct<subtree: long, main: long, outside: long, drops: boolean>>")
      .withColumn("page", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path))
     parsed = spark.read.parquet(path)
 
-    held = parsed.select("page", "host", F.inline("held"))
-    hosts = held.groupBy("host").agg(F.count_distinct(F.coalesce("main", "outside")).alias("texts"))
-    template = (held.groupBy("host", "subtree")
-                .agg(F.count_distinct("main").alias("mains"), F.count_distinct("outside").alias("outsides"))
+    held = parsed.select("page", F.xxhash64("host").alias("host"), F.inline("held"))
+    hosts = (held.select("host", F.coalesce("main", "outside").alias("text")).distinct()
+             .groupBy("host").agg(F.count("text").alias("texts")))
+    # A row for each different text that a subtree stands beside: few rows are left of a template in each task.
+    beside = (held.select("host", "subtree", F.posexplode(F.array("main", "outside")).alias("kind", "text"))
+              .where("text is not null").distinct())
+    template = (beside.groupBy("host", "subtree")
+                .agg(F.count_if(F.col("kind") == 0).alias("mains"), F.count_if(F.col("kind") == 1).alias("outsides"))
                 .where(F.greatest("mains", "outsides") >= template_pages).join(hosts, "host")
                 .where((F.col("mains") >= F.greatest(F.lit(template_pages), F.col("texts") * TEMPLATE_SHARE))
                        | (F.col("outsides") >= F.greatest(F.lit(template_pages), F.col("texts") * TEMPLATE_SHARE_OUTSIDE)))
                 .select("host", "subtree"))
     # Written first, so that Spark knows its size and only joins by a shuffle if it is large.
-    (held.join(template, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("template"))
+    (held.where("drops").join(template, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("template"))
      .write.parquet(found_path))
     repeated = spark.read.parquet(found_path)
-    kept = F.filter("blocks", lambda block: ~block["named"] & ~F.arrays_overlap(
+    kept = F.filter("blocks", lambda block: ~F.arrays_overlap(
         block["subtrees"], F.coalesce("template", F.array().cast("array<long>"))))
     return parsed.join(repeated, "page", "left").select(
         F.col("page_id").alias(id_col), F.col("url").alias(url_col),
