@@ -132,12 +132,13 @@ def out_of_order(feeds: DataFrame, bucket_micros: int = 60_000_000) -> DataFrame
                     (F.col("max_seen_time") - F.col("event_time")).alias("behind_seconds")))
 
 
-def behind_shared_clock(feeds: DataFrame, lo: int = PLAUSIBLE_FROM, hi: int = PLAUSIBLE_UNTIL,
-                        bucket_micros: int = 60_000_000) -> DataFrame:
-    """Rows of either feed whose event time is below the clock that both feeds share when they arrive.
+def with_shared_clock(feeds: DataFrame, lo: int = PLAUSIBLE_FROM, hi: int = PLAUSIBLE_UNTIL,
+                      bucket_micros: int = 60_000_000) -> DataFrame:
+    """Add the clock that both feeds share when a row arrives, and how far the row is behind it.
 
     A feed's clock is its largest event time that arrived strictly earlier, and the slower feed sets
-    the shared one.  Times outside ``lo`` to ``hi`` neither advance a clock nor are reported.
+    the shared one.  ``behind_seconds`` is null for rows that are not behind.  Times outside ``lo`` to
+    ``hi`` neither advance a clock nor are behind it.  Rows without ``arrived_at`` are left out.
     """
     plausible = F.when((F.col("event_time") >= lo) & (F.col("event_time") < hi), F.col("event_time"))
     rows = feeds.where(F.col("arrived_at").isNotNull()).withColumn("_arrival", F.unix_micros("arrived_at"))
@@ -145,10 +146,16 @@ def behind_shared_clock(feeds: DataFrame, lo: int = PLAUSIBLE_FROM, hi: int = PL
         rows = max_before(rows.withColumn("_time", F.when(F.col("side") == side, plausible)), [], "_arrival",
                           "_time", bucket_micros, f"_{side}_clock")
     both = F.col("_order_clock").isNotNull() & F.col("_receipt_clock").isNotNull()
-    return (rows.withColumn("clock_time", F.when(both, F.least("_order_clock", "_receipt_clock")))
-            .where(plausible < F.col("clock_time"))
-            .select("side", "pay_order_no", "event_time", "arrived_at", "clock_time",
-                    (F.col("clock_time") - F.col("event_time")).alias("behind_seconds")))
+    clock = F.when(both, F.least("_order_clock", "_receipt_clock"))
+    return rows.select(*feeds.columns, clock.alias("clock_time"),
+                       F.when(plausible < clock, clock - plausible).alias("behind_seconds"))
+
+
+def behind_shared_clock(feeds: DataFrame, lo: int = PLAUSIBLE_FROM, hi: int = PLAUSIBLE_UNTIL,
+                        bucket_micros: int = 60_000_000) -> DataFrame:
+    """Rows of either feed whose event time is below the shared clock (see :func:`with_shared_clock`)."""
+    return (with_shared_clock(feeds, lo, hi, bucket_micros).where(F.col("behind_seconds").isNotNull())
+            .select("side", "pay_order_no", "event_time", "arrived_at", "clock_time", "behind_seconds"))
 
 
 def sliding_channel_counts(receipts: DataFrame, size: int = 300, slide: int = 60) -> DataFrame:

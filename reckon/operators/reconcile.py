@@ -99,18 +99,23 @@ def _order_columns(tiebreak: list[str]) -> list[Column]:
     return cols + [F.col(c).asc_nulls_first() for c in tiebreak]
 
 
+def _outcome(next_side: Column, next_time: Column, order_timeout: int | None, receipt_timeout: int | None) -> Column:
+    """Status of a waiting record, decided by the record that follows it for its key."""
+    side = F.col("side")
+    expired = _expired(next_time, F.col("event_time"), side, order_timeout, receipt_timeout)
+    is_order = side == F.lit(ORDER)
+    return (F.when(next_side.isNull() | expired,
+                   F.when(is_order, F.lit(UNMATCHED_ORDER)).otherwise(F.lit(UNMATCHED_RECEIPT)))
+            .when(next_side == side,
+                  F.when(is_order, F.lit(SUPERSEDED_ORDER)).otherwise(F.lit(SUPERSEDED_RECEIPT)))
+            .otherwise(F.lit(MATCHED)))
+
+
 def _label(rows: DataFrame, order_timeout: int | None, receipt_timeout: int | None,
            extra: list[str]) -> DataFrame:
     """Turn waiting rows (odd run positions) with their successor ``n_*`` into result rows."""
-    side = F.col("side")
-    expired = _expired(F.col("n_time"), F.col("event_time"), side, order_timeout, receipt_timeout)
-    no_next = F.col("n_side").isNull()
-    is_order = side == F.lit(ORDER)
-    status = (F.when(no_next | expired,
-                     F.when(is_order, F.lit(UNMATCHED_ORDER)).otherwise(F.lit(UNMATCHED_RECEIPT)))
-              .when(F.col("n_side") == side,
-                    F.when(is_order, F.lit(SUPERSEDED_ORDER)).otherwise(F.lit(SUPERSEDED_RECEIPT)))
-              .otherwise(F.lit(MATCHED)))
+    is_order = F.col("side") == F.lit(ORDER)
+    status = _outcome(F.col("n_side"), F.col("n_time"), order_timeout, receipt_timeout)
     matched = status == F.lit(MATCHED)
     return (rows.withColumn("status", status)
             .select(
@@ -260,3 +265,47 @@ def reconcile(orders: DataFrame, receipts: DataFrame, order_timeout: int | None
     timeline = merge_feeds(paid_orders(orders), receipts, extra=tiebreak)
     return reconcile_detail(timeline, order_timeout, receipt_timeout, tiebreak, slice_seconds) \
         .select(*RESULT_COLUMNS)
+
+
+def status_counts_by_wait(timeline: DataFrame, waits: list[int], tiebreak: list[str] | None = None,
+                          slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """Rows ``wait_seconds, status, rows``: outcomes of the matcher when both sides wait that long, for each of ``waits``.
+
+    The records are shuffled and sorted once for all waits, since these differ only in where runs start.
+    Statuses without rows are left out.
+    """
+    waits, tiebreak = sorted(set(waits)), list(tiebreak or [])
+    base = with_side_rank(timeline.select(*TIMELINE_COLUMNS, *tiebreak))
+    keyed = F.col("pay_order_no").isNotNull() & F.col("event_time").isNotNull()
+    w = Window.partitionBy("pay_order_no", "slice").orderBy(*_order_columns(tiebreak))
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    same_side = F.col("p_side") == F.col("side")
+    starts = {f"start_{wait}": F.max(F.when(same_side | _expired(F.col("event_time"), F.col("p_time"), F.col("p_side"), wait, wait),
+                                            F.col("rn"))).over(running) for wait in waits}
+    local = (in_slices(base.where(keyed), slice_seconds)
+             .select("*", *_neighbours(w), F.count(F.lit(1)).over(whole).alias("cnt")).withColumns(starts))
+    edge = F.struct("side", "event_time", "order_no", "channel_code")
+    contexts = local.groupBy("pay_order_no", "slice").agg(
+        F.max(F.when(F.col("rn") == 1, edge)).alias("first"), F.max(F.when(F.col("rn") == F.col("cnt"), edge)).alias("last"),
+        F.first("cnt").alias("cnt"), *[F.max(name).alias(name) for name in starts])
+    for wait in waits:
+        contexts = (slice_contexts(contexts.withColumnRenamed(f"start_{wait}", "last_start"), wait, wait)
+                    .withColumnRenamed("opens", f"opens_{wait}").drop("last_start"))
+    contexts = contexts.select("pay_order_no", "slice", "next_first", *[f"opens_{wait}" for wait in waits])
+    is_last = F.col("rn") == F.col("cnt")
+    next_side = F.when(is_last, F.col("next_first.side")).otherwise(F.col("n_side"))
+    next_time = F.when(is_last, F.col("next_first.event_time")).otherwise(F.col("n_time"))
+
+    def settled(wait: int) -> Column:
+        start = F.coalesce(f"start_{wait}", F.when(F.col(f"opens_{wait}"), F.lit(1)).otherwise(F.lit(0)))
+        waited = (F.col("rn") - start) % 2 == 0
+        return F.struct(F.lit(wait).cast("long").alias("wait_seconds"),
+                        F.when(waited, _outcome(next_side, next_time, wait, wait)).alias("status"))
+
+    alone = F.concat(F.lit("unmatched_"), F.col("side"))
+    outcomes = (local.join(contexts, ["pay_order_no", "slice"], "left")
+                .select(F.inline(F.array(*[settled(wait) for wait in waits])))
+                .unionByName(base.where(~keyed).select(
+                    F.explode(F.array(*[F.lit(wait).cast("long") for wait in waits])).alias("wait_seconds"), alone.alias("status"))))
+    return outcomes.where(F.col("status").isNotNull()).groupBy("wait_seconds", "status").agg(F.count(F.lit(1)).alias("rows"))

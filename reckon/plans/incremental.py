@@ -23,13 +23,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reckon.functions.times import utc_day
 from reckon.operators.profiles import PLAUSIBLE_FROM, PLAUSIBLE_UNTIL
 from reckon.operators.reconcile import (
-    RESULT_COLUMNS, TIMELINE_COLUMNS, UNMATCHED_ORDER, UNMATCHED_RECEIPT, reconcile_detail)
+    MATCHED, RESULT_COLUMNS, TIMELINE_COLUMNS, UNMATCHED_ORDER, UNMATCHED_RECEIPT, reconcile_detail)
 from reckon.plans.payments import (
     DEFAULT_TIMEOUT, PAY_TIMELINE_SQL, RECONCILE_DETAIL_SQL, RECONCILE_WITHIN_DETAIL_SQL, TIEBREAK, detail_sql,
     payment_timeline)
@@ -199,6 +199,112 @@ def open_payments_apply_day(spark: SparkSession, tables_dir: str, day: str = "20
     return changes
 
 
+def open_payments_rollforward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily balance of payments awaiting a partner, per side of the record that waits.
+
+    A record opens at its event time and closes at that of the record that matched or replaced it.
+    """
+    detail = reconcile_detail(payment_timeline(spark, tables_dir), None, None, TIEBREAK) \
+        .where(F.col("pay_order_no").isNotNull() & F.col("event_time").isNotNull())
+    matched, replaced = F.col("status") == MATCHED, F.col("replaced_by_time").isNotNull()
+    closed = F.when(matched, F.greatest("order_time", "receipt_time")).otherwise(F.col("replaced_by_time"))
+    events = detail.select("side", F.inline(F.array(
+        F.struct(F.col("event_time").alias("time"), F.lit("opened").alias("event")),
+        F.struct(closed.alias("time"), F.when(matched, "matched").when(replaced, "superseded").alias("event")))))
+    days = (events.where(F.col("event").isNotNull()).groupBy("side", utc_day(F.col("time")).alias("day"))
+            .agg(*[F.count(F.when(F.col("event") == event, 1)).alias(event) for event in ("opened", "matched", "superseded")]))
+    change = F.col("opened") - F.col("matched") - F.col("superseded")
+    closing = F.sum(change).over(Window.partitionBy("side").orderBy("day"))
+    return (days.withColumn("closing", closing)
+            .select("side", "day", (F.col("closing") - change).alias("opening"), "opened", "matched", "superseded", "closing"))
+
+
+def _settled_day() -> F.Column:
+    """UTC day, counted from 1970-01-01, on which a result row of timed matching is settled."""
+    settled = (F.when(F.col("status") == MATCHED, F.greatest("order_time", "receipt_time"))
+               .when(F.col("replaced_by_time").isNotNull(), F.col("replaced_by_time"))
+               .otherwise(F.try_add("event_time", F.lit(DEFAULT_TIMEOUT))))
+    return F.floor(settled / F.lit(DAY_SECONDS))
+
+
+def published_outcomes(spark: SparkSession, folder: str, until: str | None = None) -> DataFrame:
+    """Daily outcomes as :func:`reconcile_backfill` last published them, up to the arrival day ``until``.
+
+    ``day`` counts from 1970-01-01.  Every publication holds the whole output of the days it changed.
+    """
+    def read(part: str) -> DataFrame:
+        table = spark.read.option("basePath", os.path.join(folder, part)).parquet(os.path.join(folder, part))
+        table = table.withColumn("published", F.col("published").cast("string"))
+        return table if until is None else table.where(F.col("published") <= until)
+
+    newest = read("days").groupBy("day").agg(F.max("published").alias("published"))
+    return read("rows").join(newest, ["day", "published"]).select("day", *RESULT_COLUMNS)
+
+
+def reconcile_backfill(spark: SparkSession, tables_dir: str, day: str = "2026-03-09", folder: str | None = None) -> DataFrame:
+    """Publish the daily outcomes that one UTC day's arrivals change; returns the changed days with their row counts.
+
+    Late rows can change days long past.  A changed day is published again as a whole, under
+    ``<folder>/rows/published=<arrival day>``, and readers take the newest publication of each day
+    (:func:`published_outcomes`).  Other days and earlier publications stay as they are, so a run that was
+    broken off or repeated ends with the same outputs.  Without an earlier publication, the outcomes of
+    all earlier arrivals are published first.  Only payment numbers with arrivals on the day are matched again.
+    """
+    folder, start = folder or scratch_dir(spark, "reconcile_backfill"), _day_start(day)
+    before_day = (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat()
+    seconds = F.floor(F.unix_micros("arrived_at") / F.lit(1_000_000))
+    arrived = payment_timeline(spark, tables_dir).where(seconds < start + DAY_SECONDS)
+    no_key = F.col("pay_order_no").isNull()
+
+    def outcomes(rows: DataFrame) -> DataFrame:
+        return (reconcile_detail(rows, DEFAULT_TIMEOUT, DEFAULT_TIMEOUT, TIEBREAK)
+                .select(_settled_day().alias("day"), *RESULT_COLUMNS).where(F.col("day").isNotNull()))
+
+    def publish(rows: DataFrame, days: DataFrame | None, name: str) -> DataFrame:
+        path, days_path = os.path.join(folder, "rows", f"published={name}"), os.path.join(folder, "days", f"published={name}")
+        rows.write.mode("overwrite").parquet(path)
+        if days is None:
+            days = (spark.read.schema(rows.schema).parquet(path).groupBy("day")
+                    .agg(F.lit(0).cast("long").alias("rows_removed"), F.count(F.lit(1)).alias("rows_added")))
+        # A publication counts once its list of days is there.
+        days.write.mode("overwrite").parquet(days_path)
+        return spark.read.schema(days.schema).parquet(days_path)
+
+    if not [done for done in partition_values(spark, os.path.join(folder, "days"), "published") if done < day]:
+        publish(outcomes(arrived.where(seconds < start)), None, before_day)
+    touched = arrived.where((seconds >= start) & ~no_key).select("pay_order_no").distinct()
+    # Records without a payment number change nothing but their own row.
+    again = arrived.join(touched, "pay_order_no", "left_semi")
+    before = outcomes(again.where(seconds < start))
+    after = outcomes(again.unionByName(arrived.where(no_key & (seconds >= start))))
+    excess = (after.withColumn("n", F.lit(1)).unionByName(before.withColumn("n", F.lit(-1)))
+              .groupBy("day", *RESULT_COLUMNS).agg(F.sum("n").alias("n")).where(F.col("n") != 0))
+    changes_path = scratch_dir(spark, "backfill-days")
+    excess.groupBy("day").agg(F.coalesce(F.sum(F.when(F.col("n") < 0, -F.col("n"))), F.lit(0)).alias("rows_removed"),
+                              F.coalesce(F.sum(F.when(F.col("n") > 0, F.col("n"))), F.lit(0)).alias("rows_added")) \
+        .write.parquet(changes_path)
+    changes = spark.read.parquet(changes_path)
+    kept = published_outcomes(spark, folder, before_day).join(changes.select("day"), "day", "left_semi") \
+        .join(touched, "pay_order_no", "left_anti")
+    result = publish(kept.select("day", *RESULT_COLUMNS).unionByName(after.join(changes.select("day"), "day", "left_semi")),
+                     changes, day)
+    return result.select(F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "rows_removed", "rows_added")
+
+
+#: Openings and closings of waiting records per day, with their running balance.
+OPEN_PAYMENTS_ROLLFORWARD_SQL = f"""
+WITH waited AS (SELECT * FROM ({RECONCILE_DETAIL_SQL}) WHERE pay_order_no IS NOT NULL AND event_time IS NOT NULL),
+events AS (
+  SELECT side, event_time AS t, 1 AS o, 0 AS m, 0 AS s FROM waited UNION ALL
+  SELECT side, greatest(order_time, receipt_time), 0, 1, 0 FROM waited WHERE status = 'matched' UNION ALL
+  SELECT side, replaced_by_time, 0, 0, 1 FROM waited WHERE status LIKE 'superseded%'),
+days AS (
+  SELECT side, DATE '1970-01-01' + CAST(floor(t / 86400) AS INTEGER) AS day, sum(o) AS opened, sum(m) AS matched, sum(s) AS superseded
+  FROM events GROUP BY ALL)
+SELECT side, day, sum(opened - matched - superseded) OVER (PARTITION BY side ORDER BY day) - (opened - matched - superseded) AS opening,
+       opened, matched, superseded, sum(opened - matched - superseded) OVER (PARTITION BY side ORDER BY day) AS closing
+FROM days"""
+
 #: Outcomes of timed matching that the default day settles.
 RECONCILE_APPLY_DAY_SQL = f"""
 SELECT pay_order_no, status, order_no, order_time, channel_code, receipt_time FROM ({RECONCILE_WITHIN_DETAIL_SQL})
@@ -210,6 +316,22 @@ _OPEN_UNTIL_SQL = """SELECT pay_order_no, side, order_no, channel_code, event_ti
 _ARRIVED_SQL = "SELECT * FROM ({timeline}) WHERE epoch(arrived_at) < epoch(DATE '{day}')"
 
 
+def _settled_until(day: str) -> str:
+    """Result rows over all rows that arrived before ``day``, with the day that settles each."""
+    detail = detail_sql(DEFAULT_TIMEOUT, DEFAULT_TIMEOUT, _ARRIVED_SQL.format(timeline=PAY_TIMELINE_SQL, day=day))
+    return f"""SELECT pay_order_no, status, order_no, order_time, channel_code, receipt_time,
+      CAST(floor(CASE WHEN status = 'matched' THEN greatest(order_time, receipt_time) WHEN status LIKE 'superseded%' THEN replaced_by_time
+                      ELSE event_time + {DEFAULT_TIMEOUT} END / 86400) AS INTEGER) AS settled FROM ({detail}) WHERE event_time IS NOT NULL"""
+
+
+#: Differences between whole matcher runs without and with the default day's arrivals.
+RECONCILE_BACKFILL_SQL = f"""
+WITH a AS ({_settled_until('2026-03-10')}), b AS ({_settled_until('2026-03-09')}),
+changed AS (SELECT settled, 0 AS removed, 1 AS added FROM (SELECT * FROM a EXCEPT ALL SELECT * FROM b) UNION ALL
+            SELECT settled, 1, 0 FROM (SELECT * FROM b EXCEPT ALL SELECT * FROM a))
+SELECT DATE '1970-01-01' + settled AS day, sum(removed) AS rows_removed, sum(added) AS rows_added FROM changed GROUP BY settled"""
+
+
 def _open_until(day: str) -> str:
     return _OPEN_UNTIL_SQL.format(detail=detail_sql(None, None, _ARRIVED_SQL.format(timeline=PAY_TIMELINE_SQL, day=day)))
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from reckon.plans import feed_health as fh
-from reckon.plans import incremental, int_routes, landed_feeds as lf, payments as pm, text_feeds as tf
+from reckon.plans import incremental, int_routes, landed_feeds as lf, payments as pm, text_feeds as tf, tradeoffs
 from tests.sqlcheck import duck_rows, spark_rows
 
 CASES = [
@@ -24,6 +24,10 @@ CASES = [
     (incremental.open_payments_upsert, incremental.OPEN_PAYMENTS_UPSERT_SQL),
     (incremental.reconcile_apply_day, incremental.RECONCILE_APPLY_DAY_SQL),
     (incremental.open_payments_apply_day, incremental.OPEN_PAYMENTS_APPLY_DAY_SQL),
+    (incremental.open_payments_rollforward, incremental.OPEN_PAYMENTS_ROLLFORWARD_SQL),
+    (incremental.reconcile_backfill, incremental.RECONCILE_BACKFILL_SQL),
+    (tradeoffs.wait_time_tradeoff, tradeoffs.WAIT_TIME_TRADEOFF_SQL),
+    (tradeoffs.lateness_tradeoff, tradeoffs.LATENESS_TRADEOFF_SQL),
     (pm.alert_triage, pm.ALERT_TRIAGE_SQL),
     (fh.paid_orders, fh.PAID_ORDERS_SQL), (fh.merged_feeds, fh.MERGE_FEEDS_SQL),
     (fh.event_times, fh.EVENT_TIME_SQL), (fh.report_lines, fh.REPORT_LINES_SQL),
