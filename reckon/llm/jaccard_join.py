@@ -14,6 +14,8 @@ Method for Exact Set Similarity Joins" (VLDB 2016), arranged for shuffles:
   its most frequent contents as far as the others still suffice, and only the cheapest of the
   rest are followed up: first by chains, which connect groups of near copies in linear time,
   then by comparing, in blocks, only what is still in different components.
+* Hot contents, which very many sets have, are known from a sample before the index is shuffled.
+  Their members are dealt over all tasks and counted afterwards.
 * Candidate pairs are checked twice.  A parity bitmap of each set bounds the difference from
   below and drops most of them, and the remaining ones are compared in full.
 
@@ -46,6 +48,14 @@ DELETION_BANDS = 4
 BROADCAST_NODES = 4_000_000
 #: Members of a frequent content that are compared with as many others in one task.
 BLOCK_MEMBERS = 4_000
+#: Hot contents are looked for among one of so many sets.  The choice decides who does the work, not the result.
+SAMPLED = 64
+#: Sampled sets from which on a content is hot, so that its members are spread over tasks.
+HOT_MEMBERS = 32
+#: Most contents that can be hot (8 bytes each); tasks get a list of them.
+HOT_CONTENTS = 1_000_000
+#: Indexed contents that are matched at a time in one task.
+GROUP_ENTRIES = 4_000_000
 #: Sets at a time that are compared with all others because their signatures do not suffice.
 THIN_BLOCK = 10_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -142,8 +152,25 @@ def _describe(n: int):
     return describe
 
 
-def _index(n: int, buckets: int):
-    """Per bucket of signatures and slice of texts: the signatures with their sets, as bytes."""
+def _signatures_of_sets(n: int):
+    """Each signature of each set, both as numbers."""
+    def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch.column(0)):
+                sets = ngram_sets(data, offsets, n)
+                keys = _set_keys(sets)
+                for above in (0, 1):
+                    found, rows, _ = signatures(sets, above)
+                    yield pa.RecordBatch.from_pydict({"signature": found.view(np.int64), "node": keys[rows]})
+    return list_all
+
+
+def _index(n: int, buckets: int, hot: np.ndarray):
+    """Per bucket of signatures and slice of texts: the signatures with their sets, as bytes.
+
+    ``hot`` signatures, given in ascending order, are named by their place there.  They go to as
+    many further buckets, dealt by set.
+    """
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column(0)):
@@ -154,6 +181,12 @@ def _index(n: int, buckets: int):
                 # An odd owner marks a set in its own band, where it can be the larger of a pair.
                 owner = np.concatenate([2 * rows + 1 - above for above, (_, rows) in enumerate(parts)])
                 bucket = ((found >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+                if len(hot):
+                    place = np.minimum(np.searchsorted(hot, found), len(hot) - 1)
+                    is_hot = hot[place] == found
+                    dealt = (keys.view(np.uint64) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+                    bucket = np.where(is_hot, buckets + dealt.astype(np.int64)[owner // 2], bucket)
+                    found = np.where(is_hot, place.astype(np.uint64), found)
                 order = np.lexsort((owner, bucket))
                 found, owner, bucket = found[order], owner[order], bucket[order]
                 cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else bucket
@@ -190,8 +223,12 @@ def _distinct_pairs(nodes: np.ndarray, codes: list[np.ndarray]) -> tuple[np.ndar
     return nodes[found // len(nodes)], nodes[found % len(nodes)]
 
 
-def _match(group: pa.Table) -> pa.Table:
-    """Pairs of sets that share an infrequent signature, and the members of frequent ones."""
+def _match(group: pa.Table, buckets: int) -> pa.Table:
+    """Pairs of sets that share an infrequent signature, and the members of frequent ones.
+
+    Buckets from ``buckets`` on hold some members of each hot signature, which nobody has counted yet.
+    """
+    bucket = group["bucket"][0].as_py()
     found, nodes, sizes = (np.concatenate(x) for x in zip(*map(_unpack, group["packed"].to_pylist())))
     order = np.lexsort((nodes, found))
     found, nodes, sizes = found[order], nodes[order], sizes[order]
@@ -212,12 +249,15 @@ def _match(group: pa.Table) -> pa.Table:
         codes.append(np.unique(place[first[ok]] * len(different) + place[second[ok]]))
     pairs = _distinct_pairs(different, codes)
     heavy = np.flatnonzero(many > FREQUENT)
-    run = (group["bucket"][0].as_py() << 40) + found[heavy]
+    run, uncounted = (bucket << 40) + found[heavy], np.zeros(len(heavy), bool)
+    if bucket >= buckets:
+        heavy, pairs = np.arange(len(found)), (nodes[:0], nodes[:0])
+        run, uncounted = -1 - found, np.ones(len(found), bool)
     blank = pa.nulls(len(pairs[0]), pa.int64())
     return pa.table({
         "a": pa.chunked_array([pa.array(pairs[0]), pa.array(nodes[heavy])]),
         "b": pa.chunked_array([pa.array(pairs[1]), pa.nulls(len(heavy), pa.int64())]),
-        "run": pa.chunked_array([blank, pa.array(run)]), "many": pa.chunked_array([blank, pa.array(many[heavy])]),
+        "run": pa.chunked_array([blank, pa.array(run)]), "many": pa.chunked_array([blank, pa.array(many[heavy], mask=uncounted)]),
         "size": pa.chunked_array([blank, pa.array(size[heavy])]),
         "native": pa.chunked_array([pa.nulls(len(pairs[0]), pa.bool_()), pa.array(native[heavy])])})
 
@@ -319,11 +359,14 @@ class JaccardJoin:
 
     def components(self) -> DataFrame:
         """``node`` and ``component`` of all nodes with a link."""
-        buckets = 2 * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        matched = self._written(self.docs.select("text").mapInArrow(_index(self.n, buckets), "bucket long, packed binary")
-                                .groupBy("bucket").applyInArrow(
-                                    _match, "a long, b long, run long, many long, size long, native boolean"), "matched")
+        entries = self.described.agg(F.sum("told")).first()[0] or 0
+        buckets = max(2 * int(self.spark.conf.get("spark.sql.shuffle.partitions")), 2 * entries // GROUP_ENTRIES)
+        index = self.docs.select("text").mapInArrow(_index(self.n, buckets, self._hot_signatures()), "bucket long, packed binary")
+        matched = self._written(index.groupBy("bucket").applyInArrow(
+            lambda group: _match(group, buckets), "a long, b long, run long, many long, size long, native boolean"), "matched")
         frequent = matched.where("run is not null").select(F.col("a").alias("node"), "run", "many", "size", "native")
+        hot = self._written(frequent.where("many is null").groupBy("run").agg(F.count("*").alias("members")), "hot")
+        frequent = frequent.join(F.broadcast(hot), "run", "left").withColumn("many", F.coalesce("many", "members")).drop("members")
         # A set can leave out frequent signatures as long as the others tell enough differences.
         cheapest = Window.partitionBy("node").orderBy("many", "run")
         lacking = F.expr("2 * size div 7 + 1") - F.col("told")
@@ -343,22 +386,36 @@ class JaccardJoin:
         if followed.isEmpty():
             return found
 
+        # Large groups are joined and compared block by block, each followed set with all members.
+        blocks = F.expr(f"cast(many div {BLOCK_MEMBERS} as int)")
+        own, every_block = F.pmod(F.hash("node"), blocks + 1).alias("own"), F.explode(F.sequence(F.lit(0), blocks))
         members = self._written(
-            frequent.join(followed.select("run").distinct(), "run", "left_semi")
+            frequent.select("*", own)
+            .join(followed.select("run", "many").distinct().select("run", every_block.alias("own")), ["run", "own"], "left_semi")
             .join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
             .join(followed.select("run", "node", F.lit(True).alias("followed")), ["run", "node"], "left"), "members")
-        mixed = members.groupBy("run").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-        # Large groups are compared block by block, each followed set with all members.
-        blocks = F.expr(f"cast(many div {BLOCK_MEMBERS} as int)")
-        own = F.pmod(F.hash("node"), blocks + 1)
-        other = F.explode(F.sequence(F.lit(0), blocks)).alias("other")
-        placed = members.join(mixed.select("run"), "run").select("*", own.alias("own"), other)
+        mixed = (members.groupBy("run", "many").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+                 .where("x <> y").select("run", every_block.alias("own")))
+        placed = members.join(mixed, ["run", "own"], "left_semi").select("*", every_block.alias("other"))
         cells = (placed.where("followed").withColumns({"cell": F.xxhash64("run", "own", "other"), "left": F.lit(True)})
                  .unionByName(placed.withColumns({"cell": F.xxhash64("run", "other", "own"), "left": F.lit(False)})))
         rest = (cells.select("cell", "left", "node", "size", "component").join(self.nodes.select("node", "parity"), "node")
                 .groupBy(F.pmod("cell", F.lit(buckets)).alias("bucket")).applyInArrow(_compare_cells, "a long, b long"))
         return connected_components(links.unionByName(self.links(rest.distinct())))
 
+    def _hot_signatures(self) -> np.ndarray:
+        """Signatures of so many sets that one task should not hold them all, in ascending order.
+
+        They are found in a sample of the different sets.  One that it misses costs time, not links.
+        """
+        sampled = (self.docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0)
+                   .mapInArrow(_signatures_of_sets(self.n), "signature long, node long").distinct())
+        counted = self._written(sampled.groupBy("signature").count(), "sampled")
+        # No more than HOT_CONTENTS can reach this share of all entries.
+        least = max(HOT_MEMBERS, -(-(counted.agg(F.sum("count")).first()[0] or 0) // HOT_CONTENTS))
+        hot = counted.where(F.col("count") >= least).select("signature").toArrow()["signature"].to_numpy()
+        return np.sort(hot.view(np.uint64))
+
     def _with_thin_links(self, links: DataFrame) -> DataFrame:
         """Add the links of sets whose signatures cannot tell enough differences.
 

@@ -85,18 +85,40 @@ def unpack_blocks(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return (out + heads["low"][:, None]).reshape(-1)
 
 
-def write_ids(file: BinaryIO, doc_ids: list[int | None], lengths: np.ndarray, ids: np.ndarray) -> None:
-    """Write one file; ``lengths`` says how many of ``ids`` each document has."""
-    blocks = pack_blocks(ids)
-    starts = len(MAGIC) + np.concatenate([[0], np.cumsum([len(x) for x in blocks], dtype=np.int64)])
-    file.write(MAGIC)
-    file.write(b"".join(blocks))
-    file.write(np.array([len(doc_ids), len(ids), len(blocks)], "<u8").tobytes())
-    file.write(np.array([x or 0 for x in doc_ids], "<i8").tobytes())
-    file.write(np.array([x is None for x in doc_ids], "u1").tobytes())
-    file.write(np.cumsum(lengths).astype("<u8").tobytes())
-    file.write(starts[:-1].astype("<u8").tobytes())
-    file.write(np.array([starts[-1]], "<u8").tobytes() + MAGIC)
+class IdWriter:
+    """Writes one file as its ids come in, keeping only an unfinished block and the footer in memory."""
+
+    def __init__(self, file: BinaryIO):
+        self.file, self.ids, self.documents = file, 0, 0
+        self._rest = np.empty(0, np.uint32)
+        self._doc_ids, self._is_null, self._ends, self._sizes = [], [], [], [np.array([len(MAGIC)])]
+        file.write(MAGIC)
+
+    def add(self, doc_ids: list[int | None], lengths: np.ndarray, ids: np.ndarray) -> None:
+        """Append documents; ``lengths`` says how many of ``ids`` each has."""
+        self._doc_ids.append(np.array([x or 0 for x in doc_ids], "<i8"))
+        self._is_null.append(np.array([x is None for x in doc_ids], "u1"))
+        self._ends.append(self.ids + np.cumsum(lengths, dtype=np.int64))
+        self.documents, self.ids = self.documents + len(doc_ids), self.ids + len(ids)
+        ids = np.concatenate([self._rest, ids])
+        whole = len(ids) // BLOCK * BLOCK
+        self._write(ids[:whole])
+        self._rest = ids[whole:].copy()
+
+    def _write(self, ids: np.ndarray) -> None:
+        blocks = pack_blocks(ids)
+        self._sizes.append(np.array([len(x) for x in blocks], np.int64))
+        self.file.write(b"".join(blocks))
+
+    def finish(self) -> None:
+        """Write the last block and the footer; the file stays open."""
+        self._write(self._rest)
+        starts = np.cumsum(np.concatenate(self._sizes))
+        self.file.write(np.array([self.documents, self.ids, len(starts) - 1], "<u8").tobytes())
+        for parts, kind in ((self._doc_ids, "<i8"), (self._is_null, "u1"), (self._ends, "<u8"), ([starts[:-1]], "<u8")):
+            for part in parts:
+                self.file.write(part.astype(kind).tobytes())
+        self.file.write(np.array([starts[-1]], "<u8").tobytes() + MAGIC)
 
 
 class Footer(NamedTuple):

@@ -34,8 +34,11 @@ from reckon.llm.bytewords import SPACED, hash_spans, split_words, text_slices
 from reckon.session import scratch_dir, share_package
 from reckon.sources.tables import read_table
 
-#: Ids per file, exceeded only by the document that reaches it.
-FILE_IDS = 3_000_000
+#: Ids and documents per file, some 100 MB, exceeded only by the slice of texts that reaches either.
+FILE_IDS = 64_000_000
+FILE_DOCUMENTS = 1_000_000
+#: Most tasks that read files back; with more files, a task reads several.
+READ_TASKS = 50_000
 #: Ids of remembered pieces; beyond it a worker forgets them and starts anew.
 REMEMBERED_IDS = 3_000_000
 END_ID = 0
@@ -143,42 +146,45 @@ def _encoder(tokenizer_file: str, end_id: int) -> PieceEncoder:
     return PieceEncoder(tokenizer_file, end_id)
 
 
-def _file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path within it."""
-    if "://" not in path and not path.startswith("file:"):
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """The URI at which Spark finds a folder, so that tasks open the same one."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toString()
+
+
+def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a URI, and the path within it."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, id_col: str = "doc_id",
                       text_col: str = "text", end_id: int = END_ID) -> None:
     """Encode all texts into files below ``folder``, and write the manifest to ``folder/manifest``."""
+    uri = _qualified(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task = _encoder(tokenizer_file, end_id), TaskContext.get().partitionId()
-        system, root = _file_system(folder)
-        doc_ids: list[int | None] = []
-        lengths, ids, held, number = [], [], 0, 0
+        system, root = _file_system(uri)
+        number, name, writer = 0, "", None
 
-        def flush() -> pa.RecordBatch:
-            name = f"ids-{task:06d}-{number:06d}-{uuid.uuid4().hex}.pfor"
-            system.create_dir(root, recursive=True)
-            with system.open_output_stream(f"{root}/{name}") as file:
-                pfor.write_ids(file, doc_ids, np.concatenate(lengths), np.concatenate(ids))
-            return pa.RecordBatch.from_pylist([{"task": task, "number": number, "file": name, "ids": held}])
+        def finish() -> pa.RecordBatch:
+            writer.finish()
+            writer.file.close()
+            return pa.RecordBatch.from_pylist([{"task": task, "number": number, "file": name, "ids": writer.ids}])
 
         for batch in batches:
             for first, end, data, offsets in text_slices(batch.column(1)):
+                if writer is None:
+                    name = f"ids-{task:06d}-{number:06d}-{uuid.uuid4().hex}.pfor"
+                    system.create_dir(root, recursive=True)
+                    writer = pfor.IdWriter(system.open_output_stream(f"{root}/{name}"))
                 encoded, sizes = encoder.encode(data, offsets)
-                doc_ids += batch.column(0).slice(first, end - first).to_pylist()
-                lengths.append(sizes)
-                ids.append(encoded)
-                held += len(encoded)
-                if held >= FILE_IDS:
-                    yield flush()
-                    doc_ids, lengths, ids, held, number = [], [], [], 0, number + 1
-        if doc_ids:
-            yield flush()
+                writer.add(batch.column(0).slice(first, end - first).to_pylist(), sizes, encoded)
+                if writer.ids >= FILE_IDS or writer.documents >= FILE_DOCUMENTS:
+                    yield finish()
+                    number, writer = number + 1, None
+        if writer is not None:
+            yield finish()
 
     share_package(docs.sparkSession)
     order = ["id", F.xxhash64("text")]
@@ -194,12 +200,12 @@ def read_token_files(spark: SparkSession, folder: str, at_once: int = 2_000_000)
     ``ids`` holds unsigned 32-bit little-endian numbers.
     """
     share_package(spark)
-    manifest = spark.read.parquet(os.path.join(folder, "manifest"))
+    uri, manifest = _qualified(spark, folder), spark.read.parquet(os.path.join(folder, "manifest"))
     earlier = Window.orderBy("task", "number").rowsBetween(Window.unboundedPreceding, -1)
     files = manifest.select("file", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("start"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _file_system(folder)
+        system, root = _file_system(uri)
         for row in (row for batch in batches for row in batch.to_pylist()):
             path = f"{root}/{row['file']}"
             with system.open_input_file(path) as file:
@@ -219,7 +225,7 @@ def read_token_files(spark: SparkSession, folder: str, at_once: int = 2_000_000)
                         ["doc_id", "start", "ids"])
                     first = end
 
-    return (files.repartition(max(1, manifest.count()), "file")
+    return (files.repartition(min(max(1, manifest.count()), READ_TASKS))
             .mapInArrow(read, "doc_id long, start long, ids binary"))
 
 

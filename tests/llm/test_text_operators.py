@@ -104,6 +104,11 @@ def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch):
                 for x in jaccard_join.near_duplicate_groups(documents(spark, texts)).collect()}
 
     assert found() == expected
+    # Contents of a few sets are treated like those of very many, and compared in small blocks.
+    with monkeypatch.context() as small:
+        for name, value in {"SAMPLED": 1, "HOT_MEMBERS": 3, "BLOCK_MEMBERS": 5}.items():
+            small.setattr(jaccard_join, name, value)
+        assert found() == expected
     # If signatures told no differences at all, every set would be compared with all others.
     write = jaccard_join.JaccardJoin._written
     monkeypatch.setattr(jaccard_join.JaccardJoin, "_written", lambda self, table, purpose: write(
@@ -180,7 +185,10 @@ def test_proximity_matches_find_words_in_any_order(spark, tmp_path):
 def test_packed_ids_round_trip(count):
     ids = np.random.default_rng(count).zipf(1.3, count).clip(0, 2**32 - 1).astype(np.uint32)
     file = pa.BufferOutputStream()
-    pfor.write_ids(file, [None, 5], np.array([count // 2, count - count // 2]), ids)
+    writer = pfor.IdWriter(file)
+    writer.add([None], np.array([count // 2]), ids[:count // 2])
+    writer.add([5], np.array([count - count // 2]), ids[count // 2:])
+    writer.finish()
     data = file.getvalue()
     reader = pa.BufferReader(data)
 
@@ -196,8 +204,10 @@ def test_packed_ids_round_trip(count):
     assert (pfor.read_range(Source, footer, count // 3, count // 2) == ids[count // 3:count // 2]).all()
 
 
-def test_token_files_hold_what_the_tokenizer_gives(spark):
+@pytest.mark.parametrize("file_documents", [1_000_000, 1])
+def test_token_files_hold_what_the_tokenizer_gives(spark, monkeypatch, file_documents):
     texts = ODD + invented(14, 20)
+    monkeypatch.setattr(token_ids, "FILE_DOCUMENTS", file_documents)
     rows = token_ids.encoded_corpus(spark, documents(spark, texts), "").orderBy("doc_id").collect()
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, start = token_ids.Tokenizer.from_file(path), 0
