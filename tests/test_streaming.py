@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reckon.operators.reconcile import reconcile_detail
 from reckon.operators.routing import route, tee_routes
 from reckon.operators.words import windowed_word_count, word_count
-from reckon.streaming import jobs, tables
+from reckon.streaming import jobs, tables, windows
 
 LINES = "line_id long, source string, received_at timestamp, value string"
 TIMELINE = ("side string, pay_order_no string, order_no string, channel_code string, "
@@ -57,13 +57,42 @@ def test_window_counts_hold_every_late_line(spark):
     # the last line is stamped a day before the others
     rows = _text_rows() + [(10_000, "s1", _ts(1000 - 86400), "a late line")]
     out = _replay(spark, rows, LINES, lambda s, o, c: jobs.window_word_counts(s, "received_at", o, c))
-    got = collections.Counter(tuple(r) for r in jobs.summed_counts(
-        spark, out, "window_start bigint, window_end bigint, word string, count bigint").collect())
+    got = collections.Counter(tuple(r) for r in windows.final_windows(spark, out).collect())
     want = collections.Counter(tuple(r) for r in windowed_word_count(
         spark.createDataFrame(rows, LINES), "received_at", 5, 1).collect())
     assert got == want
 
 
+def test_windows_are_published_once_and_corrected_by_late_lines(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def add(batch_id, *lines):
+        table = spark.createDataFrame([(_ts(second) if second else None, text) for second, text in lines],
+                                      "received_at timestamp, value string")
+        windows.count_batch(table, batch_id, "received_at", folder, 4, 2, 1)
+
+    def published(batch_id, state):
+        rows = spark.read.parquet(tables.batch_path(folder, batch_id)).where(F.col("state") == state)
+        return sorted((r.window_start, r.word, r["count"]) for r in rows.collect())
+
+    add(0, (100, "a a"), (101.5, "b"), (None, "without a time"))
+    assert published(0, "finished") == []
+    add(1, (102, "a"), (107, "c"))
+    # The newest window starts at 106, so with a delay of 1 second those up to 105 are over.
+    first = [(98, "a", 2), (98, "b", 1), (100, "a", 3), (100, "b", 1)]
+    assert published(1, "finished") == first and published(1, "late") == []
+    for _ in range(2):  # the second time as a replay
+        add(2, (100, "b"), (108, "c"))
+        assert published(2, "late") == [(98, "b", 1), (100, "b", 1)]
+        assert published(2, "finished") == [(102, "a", 1)]
+    add(3)
+    assert published(3, "finished") == published(3, "late") == []
+    over = {(r.window_start, r.word): r["count"] for r in windows.finished_windows(spark, folder).collect()}
+    assert over == {(98, "a"): 2, (98, "b"): 2, (100, "a"): 3, (100, "b"): 2, (102, "a"): 1}
+    final = {(r.window_start, r.word): r["count"] for r in windows.final_windows(spark, folder).collect()}
+    assert final == {**over, (104, "c"): 1, (106, "c"): 2, (108, "c"): 1}
+
+
 def test_feed_volume_counts_late_rows(spark):
     rows = [("order", f"p{i}", f"o{i}", None, t, _ts(i)) for i, t in enumerate([600, 605, 700, 1, None, 601])]
 

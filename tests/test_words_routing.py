@@ -1,6 +1,7 @@
 import collections
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from reckon.operators.routing import divert_routes, route, square, tag_routes, tee_routes, typed_order_routes
@@ -58,3 +59,16 @@ def test_square_does_not_overflow(spark):
     df = spark.createDataFrame([(1,), (3,), (46341,), (-2147483648,), (None,)], "value int")
     got = [r[0] for r in df.select(square(F.col("value"))).collect()]
     assert got == [1, 9, 2147488281, 4611686018427387904, None]
+
+
+@pytest.mark.parametrize("size, slide", [(5, 1), (6, 4), (5, 2), (2, 3), (4, 4)])
+def test_windows_of_any_slide_equal_brute_force(spark, size, slide):
+    lines = [(-7, "a b"), (-1, "a"), (0, "a"), (3, "a a"), (4, "b"), (11, "c"), (12, "a")]
+    want = {}
+    for start in range(-20 * slide, 20 * slide, slide):
+        for second, text in lines:
+            if start <= second < start + size:
+                for word in text.split():
+                    want[start, start + size, word] = want.get((start, start + size, word), 0) + 1
+    got = windowed_word_count(_lines(spark, lines), "received_at", size, slide).collect()
+    assert {tuple(r)[:3]: r["count"] for r in got} == want and len(got) == len(want)
