@@ -21,3 +21,11 @@ def test_sliding_counts_are_dealt_over_tasks_by_the_amount_of_text(spark, monkey
     assert counts.rdd.getNumPartitions() == 8
     assert counts.agg(F.sum("count")).first()[0] == 5 * 2 * 2_000
     assert counts.count() == counts.select("window_start", "word").distinct().count()
+
+
+def test_rendered_window_counts_are_dealt_over_tasks_by_the_amount_of_text(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(words, "TASK_CHARACTERS", 2_000)
+    _text_lines(spark).write.parquet(str(tmp_path / "text_lines.parquet"))
+    lines = text_feeds.window_word_count_lines(spark, str(tmp_path))
+    assert lines.rdd.getNumPartitions() == 8
+    assert lines.where("line = 'word : 35'").count() == 196
