@@ -29,3 +29,15 @@ def test_rendered_window_counts_are_dealt_over_tasks_by_the_amount_of_text(spark
     lines = text_feeds.window_word_count_lines(spark, str(tmp_path))
     assert lines.rdd.getNumPartitions() == 8
     assert lines.where("line = 'word : 35'").count() == 196
+
+
+def test_orders_with_a_payment_of_their_own_are_no_part_of_linking(spark, monkeypatch, tmp_path):
+    rows = [(f"o{n}", f"p{n}") for n in range(50)] + [("a", "x"), ("a", "x"), ("a", "y"), ("b", "y"), ("c", "z"), ("d", "z")]
+    spark.createDataFrame([(*row, 1_772_409_600, dt.datetime(2026, 3, 2)) for row in rows],
+                          "order_no string, pay_order_no string, event_time long, arrived_at timestamp") \
+        .write.parquet(str(tmp_path / "pay_orders.parquet"))
+    linked, link = [], key_groups.connected_components
+    monkeypatch.setattr(key_groups, "connected_components", lambda edges: linked.append(edges.count()) or link(edges))
+    found = key_groups.payment_key_groups(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == [("a", 2, 2, 4), ("c", 2, 1, 2)]
+    assert linked == [5]
