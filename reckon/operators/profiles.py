@@ -16,6 +16,8 @@ from reckon.operators.reconcile import merge_feeds
 #: Plausible event-time range: [2026-01-01, 2027-01-01) UTC in epoch seconds.
 PLAUSIBLE_FROM = 1767225600
 PLAUSIBLE_UNTIL = 1798761600
+#: Rows whose payment numbers a task holds at once, on average.
+TASK_KEYS = 400_000
 
 
 def both_feeds(orders: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -86,12 +88,18 @@ def unpaid_counts(orders: DataFrame) -> DataFrame:
 
 
 def repeated_keys(feeds: DataFrame) -> DataFrame:
-    """Payment numbers seen at least twice on one side ('' and null are not numbers)."""
-    k = F.col("pay_order_no")
-    return (feeds.where(k.isNotNull() & (k != F.lit("")))
-            .groupBy("side", "pay_order_no")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_distinct("event_time").alias("distinct_times"),
+    """Payment numbers seen at least twice on one side ('' and null are not numbers).
+
+    The number of tasks follows the number of rows, so the keys that one task holds do not grow with
+    the feeds.  Equal times of a key are counted first, which also spreads a very frequent key.
+    """
+    k, tasks = F.col("pay_order_no"), feeds.count() // TASK_KEYS + 1
+    times = (feeds.where(k.isNotNull() & (k != F.lit(""))).select("side", "pay_order_no", "event_time")
+             .repartition(tasks, "side", "pay_order_no", "event_time")
+             .groupBy("side", "pay_order_no", "event_time").agg(F.count(F.lit(1)).alias("n")))
+    return (times.repartition(tasks, "side", "pay_order_no").groupBy("side", "pay_order_no")
+            .agg(F.sum("n").alias("rows"),
+                 F.count("event_time").alias("distinct_times"),
                  F.min("event_time").alias("first_time"),
                  F.max("event_time").alias("last_time"))
             .where(F.col("rows") >= 2))

@@ -31,6 +31,17 @@ def test_rendered_window_counts_are_dealt_over_tasks_by_the_amount_of_text(spark
     assert lines.where("line = 'word : 35'").count() == 196
 
 
+def test_repeated_keys_are_dealt_over_tasks_by_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "TASK_KEYS", 100)
+    often = F.when(F.col("id") % 2 == 0, "often").otherwise(F.concat(F.lit("k"), F.floor(F.col("id") / 4)))
+    time = F.when(F.col("id") % 10 != 0, F.col("id") % 50)
+    found = profiles.repeated_keys(spark.range(1_000).select(F.when(F.col("id") < 0, "receipt").otherwise("order").alias("side"), often.alias("pay_order_no"), time.alias("event_time")))
+    assert found.rdd.getNumPartitions() == 11
+    rows = {row[1]: tuple(row[2:]) for row in found.collect()}
+    assert rows.pop("often") == (500, 20, 2, 48)
+    assert len(rows) == 250 and rows["k0"] == (2, 2, 1, 3)
+
+
 def test_orders_with_a_payment_of_their_own_are_no_part_of_linking(spark, monkeypatch, tmp_path):
     rows = [(f"o{n}", f"p{n}") for n in range(50)] + [("a", "x"), ("a", "x"), ("a", "y"), ("b", "y"), ("c", "z"), ("d", "z")]
     spark.createDataFrame([(*row, 1_772_409_600, dt.datetime(2026, 3, 2)) for row in rows],
