@@ -52,3 +52,19 @@ def test_orders_with_a_payment_of_their_own_are_no_part_of_linking(spark, monkey
     found = key_groups.payment_key_groups(spark, str(tmp_path))
     assert sorted(map(tuple, found.collect())) == [("a", 2, 2, 4), ("c", 2, 1, 2)]
     assert linked == [5]
+
+
+def test_counting_pairs_needs_no_order_numbers(spark, monkeypatch, tmp_path):
+    at = [dt.datetime(2026, 3, 2, 0, 0, second) for second in range(10)]
+    start = 1_772_409_600
+    spark.createDataFrame([("o1", "p1", start + 50, at[0]), ("o2", "p2", start, at[3]), ("o3", "p3", start + 60, at[4])],
+                          "order_no string, pay_order_no string, event_time long, arrived_at timestamp") \
+        .write.parquet(str(tmp_path / "pay_orders.parquet"))
+    spark.createDataFrame([("p1", "c", start + 51, at[1]), ("p2", "c", start + 1, at[5]), ("p3", "c", start + 61, at[6])],
+                          "pay_order_no string, channel_code string, event_time long, arrived_at timestamp") \
+        .write.parquet(str(tmp_path / "pay_receipts.parquet"))
+    given, match = [], tradeoffs.reconcile_detail
+    monkeypatch.setattr(tradeoffs, "reconcile_detail", lambda rows, *rest: given.append(rows.agg(F.count("order_no")).first()[0]) or match(rows, *rest))
+    found = tradeoffs.lateness_tradeoff(spark, str(tmp_path), [0, 600])
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 2, 1), (600, 0, 0, 3, 0)]
+    assert given == [0, 0]
