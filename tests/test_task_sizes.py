@@ -42,6 +42,19 @@ def test_repeated_keys_are_dealt_over_tasks_by_the_number_of_rows(spark, monkeyp
     assert len(rows) == 250 and rows["k0"] == (2, 2, 1, 3)
 
 
+def test_only_hours_with_late_lines_are_added_up_again(spark, tmp_path):
+    def version(number, rows):
+        frame = spark.createDataFrame([(start, start + 5, "w", count, None, state) for start, count, state in rows],
+                                      "window_start long, window_end long, word string, count long, clock long, state string")
+        tables.write_version(frame, str(tmp_path), number, "state")
+
+    version(0, [(0, 2, "finished"), (1, 3, "finished"), (9_000, 4, "finished"), (9_001, 1, "open")])
+    version(1, [(1, 5, "late"), (2, 6, "late"), (9_001, 7, "finished")])
+    found = windows.finished_windows(spark, str(tmp_path))
+    assert sorted((row[0], row[3]) for row in found.collect()) == [(0, 2), (1, 8), (2, 6), (9_000, 4), (9_001, 7)]
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_orders_with_a_payment_of_their_own_are_no_part_of_linking(spark, monkeypatch, tmp_path):
     rows = [(f"o{n}", f"p{n}") for n in range(50)] + [("a", "x"), ("a", "x"), ("a", "y"), ("b", "y"), ("c", "z"), ("d", "z")]
     spark.createDataFrame([(*row, 1_772_409_600, dt.datetime(2026, 3, 2)) for row in rows],
