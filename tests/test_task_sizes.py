@@ -23,6 +23,15 @@ def test_sliding_counts_are_dealt_over_tasks_by_the_amount_of_text(spark, monkey
     assert counts.count() == counts.select("window_start", "word").distinct().count()
 
 
+def test_lines_of_one_large_file_are_split_into_words_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(words, "TASK_CHARACTERS", 2_000)
+    dealt, split = [], words.words
+    monkeypatch.setattr(words, "words", lambda lines, *rest, **options: dealt.append(lines.rdd.getNumPartitions()) or split(lines, *rest, **options))
+    counts = words.windowed_word_count(_text_lines(spark).coalesce(1), "received_at", 5, 1)
+    assert dealt == [8]
+    assert counts.agg(F.sum("count")).first()[0] == 5 * 2 * 2_000
+
+
 def test_rendered_window_counts_are_dealt_over_tasks_by_the_amount_of_text(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(words, "TASK_CHARACTERS", 2_000)
     _text_lines(spark).write.parquet(str(tmp_path / "text_lines.parquet"))
