@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,6 +40,8 @@ from reckon.sources.sinks import partition_values, write_split
 #: Parts of the input without a plausible event time: too early for any day, and too late or missing.
 HEAD_RUN, TAIL_RUN = "head", "tail"
 DAY_SECONDS = 86400
+#: Rows, over all days, whose payment numbers are stored in one bucket, and the most buckets that Spark allows.
+BUCKET_ROWS, MAX_BUCKETS = 500_000, 100_000
 
 
 def _day_start(day: str) -> int:
@@ -132,36 +135,45 @@ def reconcile_apply_day(spark: SparkSession, tables_dir: str, day: str = "2026-0
 OPEN_COLUMNS = ["pay_order_no", "side", "order_no", "channel_code", "event_time"]
 
 
+def _store_by_key(rows: DataFrame, path: str, buckets: int, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``rows`` bucketed by payment number as the table ``name`` over ``path``, and read them back.
+
+    Joins and windows over payment numbers then take the rows as they lie, without a shuffle.
+    """
+    writer = rows.write.mode("overwrite").option("path", path).bucketBy(buckets, "pay_order_no")
+    (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(name)
+    return rows.sparkSession.table(name)
+
+
 def open_payments_upsert(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Standing table of payment numbers awaiting a partner after the last arrival day.
 
-    The merged input is staged once by UTC arrival day (``<folder>/input/arrival_day=<n>``);
-    each batch reads its own day and, for the keys it touches, the days up to it
-    (partition pruning).  The table after every batch stays readable under
-    ``<folder>/table/batch=<day>``; rerunning a batch rewrites the same content.
+    The merged input is staged once by UTC arrival day (``<folder>/input/arrival_day=<n>``) and, like the
+    standing table, in buckets of payment numbers.  Each batch reads its own day and, for the keys it
+    touches, the days up to it, bucket by bucket: rows are shuffled once, not again with every day.
+    The table after every batch stays readable under ``<folder>/table/batch=<day>``; rerunning a batch
+    rewrites the same content.
     """
     folder = folder or scratch_dir(spark, "open_payments_upsert")
-    micros_per_day = 86_400_000_000
-    staged = os.path.join(folder, "input")
-    payment_timeline(spark, tables_dir) \
-        .withColumn("arrival_day", F.floor(F.unix_micros("arrived_at") / F.lit(micros_per_day))) \
-        .write.mode("overwrite").partitionBy("arrival_day").parquet(staged)
-    timeline = spark.read.parquet(staged)
-    table = spark.createDataFrame([], "pay_order_no string, side string, order_no string, "
-                                      "channel_code string, event_time bigint")
-    for day in sorted(int(d) for d in partition_values(spark, staged, "arrival_day")):
-        touched = (spark.read.parquet(os.path.join(staged, f"arrival_day={day}"))
-                   .where(F.col("pay_order_no").isNotNull()).select("pay_order_no").distinct())
-        history = timeline.where(F.col("arrival_day") <= day).drop("arrival_day") \
-            .join(touched, "pay_order_no", "left_semi")
-        waiting = (reconcile_detail(history, None, None, TIEBREAK).where(_waiting())
-                   .select(*OPEN_COLUMNS))
-        merged = table.join(touched, "pay_order_no", "left_anti").unionByName(waiting)
-        label = (dt.date(1970, 1, 1) + dt.timedelta(days=day)).isoformat()
-        path = os.path.join(folder, "table", f"batch={label}")
-        merged.write.mode("overwrite").parquet(path)
-        table = spark.read.parquet(path)
-    return table.select(*OPEN_COLUMNS)
+    staged, run = os.path.join(folder, "input"), f"open_payments_{uuid.uuid4().hex}"
+    records = payment_timeline(spark, tables_dir).withColumn("arrival_day", F.floor(F.unix_micros("arrived_at") / F.lit(86_400_000_000)))
+    buckets = min(records.count() // BUCKET_ROWS + 1, MAX_BUCKETS)
+    names = [f"{run}_input"]
+    try:
+        timeline = _store_by_key(records.repartition(buckets, "pay_order_no"), staged, buckets, names[0], ["arrival_day"])
+        table = spark.createDataFrame([], "pay_order_no string, side string, order_no string, channel_code string, event_time bigint")
+        for day in sorted(int(d) for d in partition_values(spark, staged, "arrival_day")):
+            touched = timeline.where((F.col("arrival_day") == day) & F.col("pay_order_no").isNotNull()).select("pay_order_no").distinct()
+            history = timeline.where(F.col("arrival_day") <= day).drop("arrival_day").join(touched, "pay_order_no", "left_semi")
+            waiting = reconcile_detail(history, None, None, TIEBREAK).where(_waiting()).select(*OPEN_COLUMNS)
+            merged = table.join(touched, "pay_order_no", "left_anti").unionByName(waiting)
+            path = os.path.join(folder, "table", f"batch={(dt.date(1970, 1, 1) + dt.timedelta(days=day)).isoformat()}")
+            names.append(f"{run}_{day}".replace("-", "before_"))
+            table = _store_by_key(merged, path, buckets, names[-1])
+        return spark.read.parquet(path).select(*OPEN_COLUMNS) if len(names) > 1 else table
+    finally:
+        for name in names:  # the files stay
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def open_payments_apply_day(spark: SparkSession, tables_dir: str, day: str = "2026-03-09", folder: str | None = None) -> DataFrame:

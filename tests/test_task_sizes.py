@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from reckon.operators import profiles, words
-from reckon.plans import key_groups, text_feeds, tradeoffs
+from reckon.plans import incremental, key_groups, text_feeds, tradeoffs
 from reckon.streaming import tables, windows
 
 
@@ -90,3 +90,28 @@ def test_counting_pairs_needs_no_order_numbers(spark, monkeypatch, tmp_path):
     found = tradeoffs.lateness_tradeoff(spark, str(tmp_path), [0, 600])
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 2, 1), (600, 0, 0, 3, 0)]
     assert given == [0, 0]
+
+
+def test_a_day_of_arrivals_shuffles_no_earlier_rows(spark, monkeypatch, tmp_path):
+    days, start = [dt.datetime(2026, 3, day) for day in (2, 3, 4)], 1_772_409_600
+    spark.createDataFrame([("o1", "p1", start, days[0]), ("o2", "p2", start + 5, days[0]), ("o3", "p3", start + 90_000, days[1])],
+                          "order_no string, pay_order_no string, event_time long, arrived_at timestamp") \
+        .write.parquet(str(tmp_path / "pay_orders.parquet"))
+    spark.createDataFrame([("p1", "c", start + 1, days[1]), ("p2", "c", start + 2, days[2]), (None, "c", start, days[2])],
+                          "pay_order_no string, channel_code string, event_time long, arrived_at timestamp") \
+        .write.parquet(str(tmp_path / "pay_receipts.parquet"))
+    plans, match = [], incremental.reconcile_detail
+    monkeypatch.setattr(incremental, "BUCKET_ROWS", 2)
+    monkeypatch.setattr(incremental, "reconcile_detail",
+                        lambda rows, *rest: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or match(rows, *rest))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = incremental.open_payments_upsert(spark, str(tmp_path), str(tmp_path / "out"))
+        again = incremental.open_payments_upsert(spark, str(tmp_path), str(tmp_path / "out"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == 6 and not [plan for plan in plans if "Exchange" in plan]
+    assert [tuple(row) for row in again.collect()] == [("p3", "order", "o3", None, start + 90_000)]
+    assert found.columns == again.columns and not [table for table in spark.catalog.listTables() if table.name.startswith("open_payments")]
+    assert sorted(row[0] for row in spark.read.parquet(str(tmp_path / "out/table/batch=2026-03-03")).select("pay_order_no").collect()) == ["p2", "p3"]
