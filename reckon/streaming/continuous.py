@@ -19,6 +19,7 @@ Layout of the folder, each table with ``batch=<id>`` folders (see :mod:`reckon.s
 ``loners``         records without a key or time, unmatched on their own
 ``order_alerts``   ``raised`` and ``withdrawn`` alerts of orders
 ``receipt_alerts`` the same of receipts
+``changes``        alerts that the batch raises or withdraws, for both outputs
 ``queue``          records whose wait may still end, as of the batch
 ``clock``          newest event time of each feed, as of the batch
 =================  ===========================================================
@@ -145,7 +146,7 @@ class Matching:
         queue = tables.latest_before(self.spark, self._path("queue"), batch_id)
         queued = (self.spark.createDataFrame([], ALERT_SCHEMA) if queue is None
                   else self.spark.read.schema(ALERT_SCHEMA).parquet(tables.batch_path(self._path("queue"), queue)))
-        changes = queued.limit(0).withColumn("change", F.lit(1))
+        changes = queued.limit(0).withColumn("change", F.lit(1).cast("long"))
         if days:
             slices = self.spark.read.schema(SLICE_SCHEMA).parquet(tables.batch_path(self._path("slices"), batch_id))
             queued = queued.join(slices, KEY, "left_anti")
@@ -159,12 +160,13 @@ class Matching:
             still = queued.unionByName(fresh)
         else:
             still = queued
-        changes = changes.unionByName(queued.where(due(clock_now)).withColumn("change", F.lit(1))).persist()
-        self._write_alerts(changes, batch_id)
+        changes = changes.unionByName(queued.where(due(clock_now)).withColumn("change", F.lit(1).cast("long")))
+        # Stored rather than cached, which would keep a task for each shuffle partition in both outputs.
+        path = tables.write_version(changes.where("change <> 0"), self._path("changes"), batch_id)
+        self._write_alerts(self.spark.read.schema(f"{ALERT_SCHEMA}, change bigint").parquet(path), batch_id)
         tables.write_version(still.where(~due(clock_now)), self._path("queue"), batch_id)
         clock = F.array(*[F.struct(F.lit(side).alias("side"), F.lit(time).cast("long").alias("newest")) for side, time in now.items()])
         tables.write_version(self.spark.range(1, numPartitions=1).select(F.inline(clock)), self._path("clock"), batch_id)
-        changes.unpersist()
 
     def _write_alerts(self, changes: DataFrame, batch_id: int) -> None:
         times = F.array_repeat(F.when(F.col("change") > 0, RAISED).otherwise(WITHDRAWN), F.abs("change").cast("int"))
