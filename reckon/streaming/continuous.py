@@ -4,7 +4,8 @@ Records are kept by key and slice of event time.  Each slice has a stored summar
 record, number of records, start of its last run), and what it must know of the slices beside it.  A
 batch recomputes the summaries of the slices that got records, recombines them with the stored
 ones of the same keys, and settles again only slices whose records or surroundings changed.
-Everything is appended under the batch's number; of a slice's versions the newest counts.
+A slice of one or two records is settled from its summary, which holds them; records are read again
+only for fuller ones.  Everything is appended under the batch's number; of a slice's versions the newest counts.
 
 With finite timeouts, records whose wait is over are published as alerts, orders and receipts each in
 an output of their own.  The clock that tells is the lower of both feeds' newest event times.  Records
@@ -14,7 +15,10 @@ Layout of the folder, each table with ``batch=<id>`` folders (see :mod:`reckon.s
 
 =================  ===========================================================
 ``records``        the records, in order of their day so that files can be skipped
+``touched``        summaries of all slices of the batch's keys, before and with the batch
+``full``           slices of three records or more that the batch changed
 ``slices``         summaries of the slices that the batch settled
+``replaced``       the earlier versions of these slices, which count no more
 ``outcomes``       their result rows, an output for each status
 ``loners``         records without a key or time, unmatched on their own
 ``order_alerts``   ``raised`` and ``withdrawn`` alerts of orders
@@ -29,22 +33,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reckon.operators.profiles import PLAUSIBLE_FROM, PLAUSIBLE_UNTIL
 from reckon.operators.reconcile import (
-    ORDER, RECEIPT, RESULT_COLUMNS, TIMELINE_COLUMNS, UNMATCHED_ORDER, UNMATCHED_RECEIPT, in_slices, settle_slices,
-    slice_contexts, slice_rows, slice_summaries, unmatched_alone, with_side_rank)
+    ORDER, RECEIPT, RESULT_COLUMNS, TIMELINE_COLUMNS, UNMATCHED_ORDER, UNMATCHED_RECEIPT, edge_rows, in_slices,
+    second_starts, settle_slices, slice_contexts, slice_rows, slice_summaries, unmatched_alone, with_side_rank)
 from reckon.streaming import tables
 
-KEY = ["pay_order_no", "slice"]
-EDGE = "struct<side: string, event_time: bigint, order_no: string, channel_code: string>"
-SLICE_SCHEMA = (f"pay_order_no string, slice bigint, first {EDGE}, last {EDGE}, cnt bigint, last_start int, next_first {EDGE}, "
-                "opens boolean, version bigint, replaced bigint, day int")
+#: Slices come first, as numbers are sorted faster than payment numbers that begin alike.
+KEY = ["slice", "pay_order_no"]
+REPLACED_SCHEMA = "pay_order_no string, slice bigint, version bigint"
 OUTCOME_SCHEMA = ("pay_order_no string, order_no string, order_time bigint, channel_code string, receipt_time bigint, "
-                  "side string, event_time bigint, replaced_by_time bigint, slice bigint, version bigint, status string, day int")
+                  "side string, event_time bigint, replaced_by_time bigint, slice bigint, version bigint, replaced bigint, "
+                  "status string, day int")
 ALERT_COLUMNS = ["side", "pay_order_no", "order_no", "channel_code", "event_time", "alert_time"]
 ALERT_SCHEMA = ("side string, pay_order_no string, order_no string, channel_code string, event_time bigint, "
                 "alert_time bigint, slice bigint")
@@ -58,6 +62,12 @@ def _day(plausible: tuple[int, int]) -> Column:
     return F.least(F.greatest(F.floor(F.col("event_time") / F.lit(86400)), F.lit(first)), F.lit(last)).cast("int")
 
 
+def _neighbour(edge: str) -> Column:
+    """What the outcome of a record needs of the one after it."""
+    fields = [F.col(edge)[name].alias(name) for name in ("side", "event_time", "order_no", "channel_code")]
+    return F.when(F.col(edge).isNotNull(), F.struct(*fields))
+
+
 class Matching:
     """The tables of one continuous matcher under ``folder``."""
 
@@ -76,11 +86,11 @@ class Matching:
         """Bring all tables up to date with a batch of timeline records; a repeated batch writes the same again."""
         columns = TIMELINE_COLUMNS + self.tiebreak
         keyed = F.col("pay_order_no").isNotNull() & F.col("event_time").isNotNull()
-        rows = in_slices(batch.select(*columns)).withColumn("day", _day(self.plausible)).persist()
+        rows = in_slices(batch.select(*columns)).withColumn("day", _day(self.plausible))
         self.record_schema = rows.schema
+        rows = self._store(rows.sortWithinPartitions("day"), "records", batch_id)
         loners = unmatched_alone(rows.where(~keyed), self.tiebreak)
         tables.write_version(loners.select(*RESULT_COLUMNS, "side", "event_time", "replaced_by_time"), self._path("loners"), batch_id)
-        tables.write_version(rows.where(keyed).sortWithinPartitions("day"), self._path("records"), batch_id)
         t = F.when((F.col("event_time") >= self.plausible[0]) & (F.col("event_time") < self.plausible[1]), F.col("event_time"))
         # at most one value for each day of the plausible range
         days, order_time, receipt_time = rows.agg(
@@ -90,40 +100,73 @@ class Matching:
             days = self._settle(rows.where(keyed), batch_id, days)
         if None not in self.waits:
             self._publish(batch_id, {ORDER: order_time, RECEIPT: receipt_time}, days)
-        rows.unpersist()
+
+    def _store(self, frame: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Write a table's rows of the batch, and read them back.
+
+        Spark then knows their size when it plans, and sends a short list to the records instead of shuffling both.
+        """
+        return self.spark.read.schema(frame.schema).parquet(tables.write_version(frame, self._path(name), batch_id))
 
     def _records(self, batch_id: int, days: list[int], slices: DataFrame) -> DataFrame:
         """All records of some slices so far, with the columns of ``slices``."""
         records = self._read("records", self.record_schema, batch_id).where(F.col("day").isin(days))
         return slice_rows(with_side_rank(records.join(slices, KEY)), *self.waits, self.tiebreak)
 
-    def _settle(self, rows: DataFrame, batch_id: int, days: list[int]) -> list[int]:
-        """Write the slices that the batch changed, and the outcomes of their records; returns the slices' days."""
-        fresh = slice_summaries(self._records(batch_id, days, rows.select(*KEY).distinct()))
-        stored = self._read("slices", SLICE_SCHEMA, batch_id - 1)
+    def _touched(self, rows: DataFrame, batch_id: int, days: list[int]) -> DataFrame:
+        """Summaries of all slices of the batch's keys, with its records, and as they were before (``old``).
+
+        The first and last record are all that a slice of two has.  Where it has more, ``last_start`` is still to be found.
+        """
+        edge = F.struct("event_time", "side", "order_no", "channel_code", *self.tiebreak)  # compares as records are ordered
+        added = rows.repartition(*KEY).groupBy(*KEY).agg(
+            F.min(edge).alias("new_first"), F.max(edge).alias("new_last"), F.count(F.lit(1)).alias("new_cnt"))
+        summary = added.select(*KEY, F.col("new_first").alias("first"), F.col("new_last").alias("last"), F.col("new_cnt").alias("cnt"),
+                               F.lit(None).cast("int").alias("last_start"), _neighbour("new_first").alias("next_first"),
+                               F.lit(None).cast("boolean").alias("opens"), F.lit(None).cast("long").alias("version"),
+                               F.lit(None).cast("int").alias("day"))
+        stored = self._read("slices", summary.schema, batch_id - 1)
         if None not in self.waits:
             # What lies further back than a timeout has no part in it.
             stored = stored.where(F.col("day") >= min(days) - 1 - max(self.waits) // 86400)
-        stored = (stored.join(rows.select("pay_order_no").distinct(), "pay_order_no", "left_semi").groupBy(*KEY)
-                  .agg(F.max_by(F.struct("first", "last", "cnt", "last_start", "next_first", "opens", "version"), "version").alias("old")))
-        both = fresh.withColumn("is_fresh", F.lit(True)).join(stored, KEY, "full_outer")
-        known = [F.when(F.col("is_fresh"), F.col(name)).otherwise(F.col(f"old.{name}")).alias(name)
-                 for name in ("first", "last", "cnt", "last_start")]
-        first_fresh = F.expr("min(if(is_fresh, slice, null)) over (partition by pay_order_no)")
-        both = both.select(*KEY, *known, "is_fresh", "old", first_fresh.alias("first_fresh"))
+        stored = (stored.join(rows.select("pay_order_no"), "pay_order_no", "left_semi")
+                  .join(self._read("replaced", REPLACED_SCHEMA, batch_id - 1), [*KEY, "version"], "left_anti")
+                  .select(*KEY, F.struct("first", "last", "cnt", "last_start", "next_first", "opens", "version").alias("old")))
+        both = (added.join(stored, KEY, "full_outer")
+                .withColumns({"is_fresh": F.col("new_cnt").isNotNull(), "first": F.least("new_first", "old.first"),
+                              "last": F.greatest("new_last", "old.last"),
+                              "cnt": F.coalesce("new_cnt", F.lit(0)) + F.coalesce("old.cnt", F.lit(0))}))
+        starts = (F.col("cnt") == 2) & second_starts(F.col("first"), F.col("last"), *self.waits)
+        last_start = F.when(~F.col("is_fresh"), F.col("old.last_start")).when(starts, F.lit(2))
+        return both.select(*KEY, "first", "last", "cnt", last_start.alias("last_start"), "is_fresh",
+                           F.struct("old.opens", "old.next_first", "old.version").alias("old"))
+
+    def _settle(self, rows: DataFrame, batch_id: int, days: list[int]) -> list[int]:
+        """Write the slices that the batch changed, and the outcomes of their records; returns the slices' days."""
+        both = self._store(self._touched(rows, batch_id, days), "touched", batch_id)
+        is_full = F.col("is_fresh") & (F.col("cnt") > 2)
+        full = self._store(both.where(is_full).select(*KEY), "full", batch_id)
+        starts = slice_summaries(self._records(batch_id, days, full)).select(*KEY, "last_start")
+        both = both.where(~is_full).unionByName(both.where(is_full).drop("last_start").join(starts, KEY))
         # Whatever comes before the first changed slice of a key is as it was.
-        contexts = slice_contexts(both, *self.waits, F.when(F.col("slice") < F.col("first_fresh"), F.col("old.opens")))
+        so_far = Window.partitionBy("pay_order_no").orderBy("slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        contexts = (slice_contexts(both, *self.waits, F.when(~F.max("is_fresh").over(so_far), F.col("old.opens")))
+                    .withColumn("next_first", _neighbour("next_first")))
         changed = (F.col("is_fresh") | ~F.col("opens").eqNullSafe(F.col("old.opens"))
                    | ~F.col("next_first").eqNullSafe(F.col("old.next_first")))
         first = F.col("first.event_time")
         slices = (contexts.where(changed).withColumn("event_time", first).withColumn("day", _day(self.plausible))
                   .select(*KEY, "first", "last", "cnt", "last_start", "next_first", "opens", F.lit(batch_id).cast("long").alias("version"),
                           F.col("old.version").alias("replaced"), "day"))
-        path = tables.write_version(slices.sortWithinPartitions("day"), self._path("slices"), batch_id)
-        slices = self.spark.read.schema(SLICE_SCHEMA).parquet(path)
+        slices = self._store(slices.sortWithinPartitions("day"), "slices", batch_id)
+        tables.write_version(slices.where("replaced is not null").select(*KEY, F.col("replaced").alias("version")), self._path("replaced"), batch_id)
         days = [row[0] for row in slices.select("day").distinct().collect()]  # as above
-        rows = self._records(batch_id, days, slices.select(*KEY, "opens", "next_first"))
-        outcomes = settle_slices(rows, *self.waits, ["slice", "day"]).withColumn("version", F.lit(batch_id).cast("long"))
+        context = [*KEY, "opens", "next_first", "replaced"]
+        full = self._store(slices.where("cnt > 2").select(*context), "full", batch_id)
+        extra = ["slice", "day", "replaced"]
+        outcomes = (settle_slices(edge_rows(slices.where("cnt <= 2")), *self.waits, extra)
+                    .unionByName(settle_slices(self._records(batch_id, days, full), *self.waits, extra))
+                    .withColumn("version", F.lit(batch_id).cast("long")))
         tables.write_version(outcomes.drop("ends_key").sortWithinPartitions("status", "day"), self._path("outcomes"), batch_id, "status")
         return days
 
@@ -131,7 +174,7 @@ class Matching:
         """Alerts that unmatched outcomes are or will become."""
         wait = F.when(F.col("side") == ORDER, F.lit(self.waits[0])).otherwise(F.lit(self.waits[1]))
         return (outcomes.where(F.col("status").isin(UNMATCHED_ORDER, UNMATCHED_RECEIPT))
-                .withColumn("alert_time", F.try_add("event_time", wait).cast("long")).select(*ALERT_COLUMNS, "slice"))
+                .withColumn("alert_time", F.try_add("event_time", wait).cast("long")).select(*ALERT_COLUMNS, "slice", "replaced"))
 
     def _publish(self, batch_id: int, newest: dict[str, int | None], days: list[int]) -> None:
         """Raise alerts whose time has come, withdraw those undone, and write the queue of the others."""
@@ -144,26 +187,29 @@ class Matching:
             return F.lit(False) if clock is None else F.coalesce(F.col("alert_time") < F.lit(clock), F.lit(False))
 
         queue = tables.latest_before(self.spark, self._path("queue"), batch_id)
-        queued = (self.spark.createDataFrame([], ALERT_SCHEMA) if queue is None
+        queued = (self.spark.createDataFrame([], ALERT_SCHEMA).limit(0) if queue is None
                   else self.spark.read.schema(ALERT_SCHEMA).parquet(tables.batch_path(self._path("queue"), queue)))
-        changes = queued.limit(0).withColumn("change", F.lit(1).cast("long"))
+        one = F.lit(1).cast("long").alias("change")
+        columns = [*ALERT_COLUMNS, "slice"]
         if days:
-            slices = self.spark.read.schema(SLICE_SCHEMA).parquet(tables.batch_path(self._path("slices"), batch_id))
-            queued = queued.join(slices, KEY, "left_anti")
-            outcomes = self._read("outcomes", OUTCOME_SCHEMA, batch_id)
-            own = outcomes.where(F.col("day").isin(days)).drop("day")
-            fresh = self._open(own.where(F.col("version") == batch_id))
-            before = self._open(own.join(slices.select(*KEY, F.col("replaced").alias("version")), [*KEY, "version"], "left_semi"))
-            changes = (fresh.where(due(clock_now)).withColumn("change", F.lit(1))
-                       .unionByName(before.where(due(clock_then)).withColumn("change", F.lit(-1))))
-            changes = changes.groupBy(*ALERT_COLUMNS, "slice").agg(F.sum("change").alias("change"))
-            still = queued.unionByName(fresh)
+            slices = self.spark.read.schema("pay_order_no string, slice bigint").parquet(tables.batch_path(self._path("slices"), batch_id))
+            queued = queued.join(slices.join(queued.select(*KEY), KEY, "left_semi"), KEY, "left_anti")
+            outcomes = self._read("outcomes", OUTCOME_SCHEMA, batch_id).where(F.col("day").isin(days))
+            replaced = self.spark.read.schema(REPLACED_SCHEMA).parquet(tables.batch_path(self._path("replaced"), batch_id))
+            own = self.spark.read.schema(OUTCOME_SCHEMA).parquet(tables.batch_path(self._path("outcomes"), batch_id))
+            fresh, before = self._open(own), self._open(outcomes.join(replaced, [*KEY, "version"], "left_semi"))
+            # Only slices that were settled before can have raised an alert already.
+            again = F.col("replaced").isNotNull()
+            revised = (fresh.where(due(clock_now) & again).select(*columns, one)
+                       .unionByName(before.where(due(clock_then)).select(*columns, F.lit(-1).cast("long").alias("change")))
+                       .groupBy(*columns).agg(F.sum("change").alias("change")).where("change <> 0"))
+            changes = fresh.where(due(clock_now) & ~again).select(*columns, one).unionByName(revised)
+            changes = changes.unionByName(queued.where(due(clock_now)).select(*columns, one))
+            still = queued.unionByName(fresh.select(*columns))
         else:
-            still = queued
-        changes = changes.unionByName(queued.where(due(clock_now)).withColumn("change", F.lit(1).cast("long")))
+            changes, still = queued.where(due(clock_now)).select(*columns, one), queued
         # Stored rather than cached, which would keep a task for each shuffle partition in both outputs.
-        path = tables.write_version(changes.where("change <> 0"), self._path("changes"), batch_id)
-        self._write_alerts(self.spark.read.schema(f"{ALERT_SCHEMA}, change bigint").parquet(path), batch_id)
+        self._write_alerts(self._store(changes, "changes", batch_id), batch_id)
         tables.write_version(still.where(~due(clock_now)), self._path("queue"), batch_id)
         clock = F.array(*[F.struct(F.lit(side).alias("side"), F.lit(time).cast("long").alias("newest")) for side, time in now.items()])
         tables.write_version(self.spark.range(1, numPartitions=1).select(F.inline(clock)), self._path("clock"), batch_id)
@@ -187,13 +233,12 @@ class Matching:
 
 def current_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """All outcomes as they stand, records that still wait among them as unmatched."""
-    newest = (tables.read_all(spark, os.path.join(folder, "slices"), SLICE_SCHEMA)
-              .groupBy(*KEY).agg(F.max("version").alias("version")))
+    replaced = tables.read_all(spark, os.path.join(folder, "replaced"), REPLACED_SCHEMA)
     columns = [*RESULT_COLUMNS, "side", "event_time", "replaced_by_time"]
     schema = ", ".join(f"{name} {'bigint' if name.endswith('time') else 'string'}" for name in columns)
     loners = tables.read_all(spark, os.path.join(folder, "loners"), schema)
     outcomes = tables.read_all(spark, os.path.join(folder, "outcomes"), OUTCOME_SCHEMA)
-    return outcomes.join(newest, [*KEY, "version"], "left_semi").select(*columns).unionByName(loners.select(*columns))
+    return outcomes.join(replaced, [*KEY, "version"], "left_anti").select(*columns).unionByName(loners.select(*columns))
 
 
 def current_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,3 +66,15 @@ def test_a_batch_writes_only_slices_it_changes(spark):
     assert [row.slice for row in slices.collect()] == [100]
     late = spark.read.parquet(tables.batch_path(f"{folder}/order_alerts", 1)).collect()
     assert [(row.order_no, row.change) for row in late] == [("o10", "withdrawn")]
+
+
+def test_records_are_read_again_only_for_slices_of_three_or_more(spark, monkeypatch):
+    folder, read = scratch_dir(spark, "continuous"), []
+    windowed = continuous.slice_rows
+    monkeypatch.setattr(continuous, "slice_rows", lambda rows, *args: read.append(rows.count()) or windowed(rows, *args))
+    rows = [(side, f"k{i}", "o" if side == "order" else None, None, 10 * i, i) for i in range(40) for side in ("order", "receipt")]
+    rows += [("order", "k3", f"o{i}", None, 31 + i, 80 + i) for i in range(2)]
+    continuous.Matching(spark, folder, ["seq"], 5, 5, PLAUSIBLE).apply(spark.createDataFrame(rows, TIMELINE), 0)
+    assert read == [4, 4]
+    assert counted(continuous.current_outcomes(spark, folder), RESULT_COLUMNS) == counted(
+        reconcile_detail(spark.createDataFrame(rows, TIMELINE), 5, 5, ["seq"]), RESULT_COLUMNS)
