@@ -15,7 +15,7 @@ Layout of the folder, each table with ``batch=<id>`` folders (see :mod:`reckon.s
 
 =================  ===========================================================
 ``records``        the records, in order of their day so that files can be skipped
-``touched``        summaries of all slices of the batch's keys, before and with the batch
+``earlier``        summaries of the slices that the batch's keys had before it
 ``full``           slices of three records or more that the batch changed
 ``slices``         summaries of the slices that the batch settled
 ``replaced``       the earlier versions of these slices, which count no more
@@ -62,10 +62,15 @@ def _day(plausible: tuple[int, int]) -> Column:
     return F.least(F.greatest(F.floor(F.col("event_time") / F.lit(86400)), F.lit(first)), F.lit(last)).cast("int")
 
 
-def _neighbour(edge: str) -> Column:
+def _place() -> Column:
+    """A slice of a key as one number.  Should two slices share it, both are counted as full, which changes no result."""
+    return F.xxhash64(*KEY).alias("place")
+
+
+def _neighbour(edge: Column) -> Column:
     """What the outcome of a record needs of the one after it."""
-    fields = [F.col(edge)[name].alias(name) for name in ("side", "event_time", "order_no", "channel_code")]
-    return F.when(F.col(edge).isNotNull(), F.struct(*fields))
+    fields = [edge[name].alias(name) for name in ("side", "event_time", "order_no", "channel_code")]
+    return F.when(edge.isNotNull(), F.struct(*fields))
 
 
 class Matching:
@@ -108,50 +113,69 @@ class Matching:
         """
         return self.spark.read.schema(frame.schema).parquet(tables.write_version(frame, self._path(name), batch_id))
 
-    def _records(self, batch_id: int, days: list[int], slices: DataFrame) -> DataFrame:
-        """All records of some slices so far, with the columns of ``slices``."""
-        records = self._read("records", self.record_schema, batch_id).where(F.col("day").isin(days))
-        return slice_rows(with_side_rank(records.join(slices, KEY)), *self.waits, self.tiebreak)
+    def _records(self, batch_id: int, days: list[int], slices: DataFrame, on: list[str]) -> DataFrame:
+        """All records of some slices so far, with the columns of ``slices``, which are told by ``on``."""
+        records = self._read("records", self.record_schema, batch_id).where(F.col("day").isin(days)).withColumn("place", _place())
+        return slice_rows(with_side_rank(records.join(slices, on)), *self.waits, self.tiebreak)
 
-    def _touched(self, rows: DataFrame, batch_id: int, days: list[int]) -> DataFrame:
-        """Summaries of all slices of the batch's keys, with its records, and as they were before (``old``).
+    def _edge(self) -> Column:
+        return F.struct("event_time", "side", "order_no", "channel_code", *self.tiebreak)  # compares as records are ordered
 
-        The first and last record are all that a slice of two has.  Where it has more, ``last_start`` is still to be found.
-        """
-        edge = F.struct("event_time", "side", "order_no", "channel_code", *self.tiebreak)  # compares as records are ordered
-        added = rows.repartition(*KEY).groupBy(*KEY).agg(
-            F.min(edge).alias("new_first"), F.max(edge).alias("new_last"), F.count(F.lit(1)).alias("new_cnt"))
-        summary = added.select(*KEY, F.col("new_first").alias("first"), F.col("new_last").alias("last"), F.col("new_cnt").alias("cnt"),
-                               F.lit(None).cast("int").alias("last_start"), _neighbour("new_first").alias("next_first"),
-                               F.lit(None).cast("boolean").alias("opens"), F.lit(None).cast("long").alias("version"),
-                               F.lit(None).cast("int").alias("day"))
+    def _earlier(self, rows: DataFrame, batch_id: int, days: list[int]) -> DataFrame:
+        """Summaries (``old``) of all slices that the batch's keys had before it."""
+        edge = self._edge()
+        summary = rows.select(*KEY, edge.alias("first"), edge.alias("last"), F.lit(None).cast("long").alias("cnt"),
+                              F.lit(None).cast("int").alias("last_start"), _neighbour(edge).alias("next_first"),
+                              F.lit(None).cast("boolean").alias("opens"), F.lit(None).cast("long").alias("version"), "day")
         stored = self._read("slices", summary.schema, batch_id - 1)
         if None not in self.waits:
             # What lies further back than a timeout has no part in it.
             stored = stored.where(F.col("day") >= min(days) - 1 - max(self.waits) // 86400)
-        stored = (stored.join(rows.select("pay_order_no"), "pay_order_no", "left_semi")
-                  .join(self._read("replaced", REPLACED_SCHEMA, batch_id - 1), [*KEY, "version"], "left_anti")
-                  .select(*KEY, F.struct("first", "last", "cnt", "last_start", "next_first", "opens", "version").alias("old")))
-        both = (added.join(stored, KEY, "full_outer")
-                .withColumns({"is_fresh": F.col("new_cnt").isNotNull(), "first": F.least("new_first", "old.first"),
-                              "last": F.greatest("new_last", "old.last"),
-                              "cnt": F.coalesce("new_cnt", F.lit(0)) + F.coalesce("old.cnt", F.lit(0))}))
-        starts = (F.col("cnt") == 2) & second_starts(F.col("first"), F.col("last"), *self.waits)
-        last_start = F.when(~F.col("is_fresh"), F.col("old.last_start")).when(starts, F.lit(2))
-        return both.select(*KEY, "first", "last", "cnt", last_start.alias("last_start"), "is_fresh",
-                           F.struct("old.opens", "old.next_first", "old.version").alias("old"))
+        return (stored.join(rows.select("pay_order_no"), "pay_order_no", "left_semi")
+                .join(self._read("replaced", REPLACED_SCHEMA, batch_id - 1), [*KEY, "version"], "left_anti")
+                .select(*KEY, F.struct("first", "last", "cnt", "last_start", "next_first", "opens", "version").alias("old")))
+
+    def _full(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Slices that got records and now have three or more, by their :func:`_place`."""
+        counts = (rows.select(_place(), F.lit(1).cast("long").alias("cnt"), F.lit(True).alias("is_fresh"))
+                  .unionByName(earlier.select(_place(), "old.cnt", F.lit(False).alias("is_fresh")))
+                  .groupBy("place").agg(F.sum("cnt").alias("cnt"), F.max("is_fresh").alias("is_fresh")))
+        return counts.where(F.col("is_fresh") & (F.col("cnt") > 2)).select("place")
+
+    def _summaries(self, rows: DataFrame, earlier: DataFrame, full: DataFrame, summed: DataFrame) -> DataFrame:
+        """Summaries of all slices of the batch's keys, with its records, and what was known of them before (``old``).
+
+        ``summed`` has those of ``full`` slices.  The others have two records at most, so that a key brings no more
+        rows than twice its slices, and one shuffle by key serves their summaries and their contexts.
+        """
+        unknown = {"last": F.lit(None).cast(summed.schema["last"].dataType), "cnt": F.lit(1).cast("long"),
+                   "full_cnt": F.lit(None).cast("long"), "last_start": F.lit(None).cast("int"),
+                   "old": F.lit(None).cast(earlier.schema["old"].dataType), "is_fresh": F.lit(True)}
+        few = (rows.withColumn("place", _place()).join(full, "place", "left_anti")
+               .select(*KEY, self._edge().alias("first")).withColumns(unknown))
+        many = summed.withColumns({"full_cnt": F.col("cnt"), "old": unknown["old"], "is_fresh": F.lit(True)})
+        before = earlier.select(*KEY, "old.first", "old.last", "old.cnt", "old.last_start", "old").withColumns(
+            {"full_cnt": unknown["full_cnt"], "is_fresh": F.lit(False)})
+        both = (few.unionByName(many).unionByName(before).repartition("pay_order_no").groupBy("pay_order_no", "slice").agg(
+            F.min("first").alias("first"), F.max(F.coalesce("last", "first")).alias("last"),
+            F.coalesce(F.max("full_cnt"), F.sum("cnt")).alias("cnt"), F.max("full_cnt").isNotNull().alias("is_full"),
+            F.max(F.when(F.col("is_fresh"), F.col("last_start"))).alias("start"),
+            F.max("is_fresh").alias("is_fresh"), F.first("old", ignorenulls=True).alias("old")))
+        second = (F.col("cnt") == 2) & second_starts(F.col("first"), F.col("last"), *self.waits)
+        last_start = (F.when(~F.col("is_fresh"), F.col("old.last_start")).when(F.col("is_full"), F.col("start"))
+                      .when(second, F.lit(2)))
+        return both.withColumn("last_start", last_start).drop("is_full", "start")
 
     def _settle(self, rows: DataFrame, batch_id: int, days: list[int]) -> list[int]:
         """Write the slices that the batch changed, and the outcomes of their records; returns the slices' days."""
-        both = self._store(self._touched(rows, batch_id, days), "touched", batch_id)
-        is_full = F.col("is_fresh") & (F.col("cnt") > 2)
-        full = self._store(both.where(is_full).select(*KEY), "full", batch_id)
-        starts = slice_summaries(self._records(batch_id, days, full)).select(*KEY, "last_start")
-        both = both.where(~is_full).unionByName(both.where(is_full).drop("last_start").join(starts, KEY))
+        earlier = self._store(self._earlier(rows, batch_id, days), "earlier", batch_id)
+        full = self._store(self._full(rows, earlier), "full", batch_id)
+        summed = slice_summaries(self._records(batch_id, days, full, ["place"]), self._edge())
+        both = self._summaries(rows, earlier, full, summed)
         # Whatever comes before the first changed slice of a key is as it was.
         so_far = Window.partitionBy("pay_order_no").orderBy("slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         contexts = (slice_contexts(both, *self.waits, F.when(~F.max("is_fresh").over(so_far), F.col("old.opens")))
-                    .withColumn("next_first", _neighbour("next_first")))
+                    .withColumn("next_first", _neighbour(F.col("next_first"))))
         changed = (F.col("is_fresh") | ~F.col("opens").eqNullSafe(F.col("old.opens"))
                    | ~F.col("next_first").eqNullSafe(F.col("old.next_first")))
         first = F.col("first.event_time")
@@ -165,7 +189,7 @@ class Matching:
         full = self._store(slices.where("cnt > 2").select(*context), "full", batch_id)
         extra = ["slice", "day", "replaced"]
         outcomes = (settle_slices(edge_rows(slices.where("cnt <= 2")), *self.waits, extra)
-                    .unionByName(settle_slices(self._records(batch_id, days, full), *self.waits, extra))
+                    .unionByName(settle_slices(self._records(batch_id, days, full, KEY), *self.waits, extra))
                     .withColumn("version", F.lit(batch_id).cast("long")))
         tables.write_version(outcomes.drop("ends_key").sortWithinPartitions("status", "day"), self._path("outcomes"), batch_id, "status")
         return days

@@ -1,6 +1,7 @@
 """The continuous matcher against one batch run, and its alerts against the deadlines."""
 
 import collections
+import os
 import random
 
 import pytest
@@ -78,3 +79,11 @@ def test_records_are_read_again_only_for_slices_of_three_or_more(spark, monkeypa
     assert read == [4, 4]
     assert counted(continuous.current_outcomes(spark, folder), RESULT_COLUMNS) == counted(
         reconcile_detail(spark.createDataFrame(rows, TIMELINE), 5, 5, ["seq"]), RESULT_COLUMNS)
+
+
+def test_slices_of_new_keys_are_stored_once(spark):
+    folder = scratch_dir(spark, "continuous")
+    rows = [(side, f"k{i}", "o" if side == "order" else None, None, 10 * i, i) for i in range(40) for side in ("order", "receipt")]
+    continuous.Matching(spark, folder, ["seq"], None, None, PLAUSIBLE).apply(spark.createDataFrame(rows, TIMELINE), 0)
+    stored = {name: spark.read.parquet(f"{folder}/{name}").count() for name in os.listdir(folder)}
+    assert {name: count for name, count in stored.items() if count} == {"records": 80, "slices": 40, "outcomes": 40}
