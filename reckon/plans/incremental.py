Read earlier arrivals once in each batch of open_payments_upsert

Symptom: Each day's batch read all earlier arrivals three times and its own day four times, so the rows read grew to some 30 times the input.
Evidence: The plan of a batch scans the history once for slice summaries, once for the records, and once for records without a key or time, which can never stand in the table.
Fix: A batch joins the history with its keys once and stores the matching records in the same buckets; matching and merging read only these. The next batch replaces them.
Effect: at 1 GB of input CPU 3724 -> 2768 s, shuffle 3.31 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 25.90 -> 13.08 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 18099 -> 10943 s, shuffle 19.97 -> 19.97 GB, spill 0.00 -> 0.00 GB, read 157.43 -> 79.50 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 3800 -> 2480 s, shuffle 3.31 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 25.90 -> 13.08 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -149,8 +149,9 @@ def open_payments_upsert(spark: SparkSession, tables_dir: str, folder: str | Non
     """Standing table of payment numbers awaiting a partner after the last arrival day.
 
     The merged input is staged once by UTC arrival day (``<folder>/input/arrival_day=<n>``) and, like the
-    standing table, in buckets of payment numbers.  Each batch reads its own day and, for the keys it
-    touches, the days up to it, bucket by bucket: rows are shuffled once, not again with every day.
+    standing table, in buckets of payment numbers.  Each batch reads its own day and, once, the days up to it,
+    bucket by bucket, and stores the records of the keys it touches (``<folder>/touched``, replaced by the next
+    batch), as matching goes over them more than once.  Rows are shuffled once, not again with every day.
     The table after every batch stays readable under ``<folder>/table/batch=<day>``; rerunning a batch
     rewrites the same content.
     """
@@ -158,19 +159,21 @@ def open_payments_upsert(spark: SparkSession, tables_dir: str, folder: str | Non
     staged, run = os.path.join(folder, "input"), f"open_payments_{uuid.uuid4().hex}"
     records = payment_timeline(spark, tables_dir).withColumn("arrival_day", F.floor(F.unix_micros("arrived_at") / F.lit(86_400_000_000)))
     buckets = min(records.count() // BUCKET_ROWS + 1, MAX_BUCKETS)
-    names = [f"{run}_input"]
+    names = [f"{run}_input", f"{run}_touched"]
     try:
         timeline = _store_by_key(records.repartition(buckets, "pay_order_no"), staged, buckets, names[0], ["arrival_day"])
         table = spark.createDataFrame([], "pay_order_no string, side string, order_no string, channel_code string, event_time bigint")
         for day in sorted(int(d) for d in partition_values(spark, staged, "arrival_day")):
-            touched = timeline.where((F.col("arrival_day") == day) & F.col("pay_order_no").isNotNull()).select("pay_order_no").distinct()
-            history = timeline.where(F.col("arrival_day") <= day).drop("arrival_day").join(touched, "pay_order_no", "left_semi")
-            waiting = reconcile_detail(history, None, None, TIEBREAK).where(_waiting()).select(*OPEN_COLUMNS)
+            keys = timeline.where((F.col("arrival_day") == day) & F.col("pay_order_no").isNotNull()).select("pay_order_no").distinct()
+            # records without a time never stand in the table
+            history = timeline.where((F.col("arrival_day") <= day) & F.col("event_time").isNotNull()).drop("arrival_day")
+            touched = _store_by_key(history.join(keys, "pay_order_no", "left_semi"), os.path.join(folder, "touched"), buckets, names[1])
+            waiting = reconcile_detail(touched, None, None, TIEBREAK).where(_waiting()).select(*OPEN_COLUMNS)
             merged = table.join(touched, "pay_order_no", "left_anti").unionByName(waiting)
             path = os.path.join(folder, "table", f"batch={(dt.date(1970, 1, 1) + dt.timedelta(days=day)).isoformat()}")
             names.append(f"{run}_{day}".replace("-", "before_"))
             table = _store_by_key(merged, path, buckets, names[-1])
-        return spark.read.parquet(path).select(*OPEN_COLUMNS) if len(names) > 1 else table
+        return spark.read.parquet(path).select(*OPEN_COLUMNS) if len(names) > 2 else table
     finally:
         for name in names:  # the files stay
             spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -100,8 +100,10 @@ def test_a_day_of_arrivals_shuffles_no_earlier_rows(spark, monkeypatch, tmp_path
     spark.createDataFrame([("p1", "c", start + 1, days[1]), ("p2", "c", start + 2, days[2]), (None, "c", start, days[2])],
                           "pay_order_no string, channel_code string, event_time long, arrived_at timestamp") \
         .write.parquet(str(tmp_path / "pay_receipts.parquet"))
-    plans, match = [], incremental.reconcile_detail
+    plans, joins, match, store = [], [], incremental.reconcile_detail, incremental._store_by_key
     monkeypatch.setattr(incremental, "BUCKET_ROWS", 2)
+    monkeypatch.setattr(incremental, "_store_by_key", lambda rows, path, *rest: path.endswith("touched") and joins.append(
+        rows._jdf.queryExecution().executedPlan().toString()) or store(rows, path, *rest))
     monkeypatch.setattr(incremental, "reconcile_detail",
                         lambda rows, *rest: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or match(rows, *rest))
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -111,7 +113,33 @@ def test_a_day_of_arrivals_shuffles_no_earlier_rows(spark, monkeypatch, tmp_path
         again = incremental.open_payments_upsert(spark, str(tmp_path), str(tmp_path / "out"))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-    assert len(plans) == 6 and not [plan for plan in plans if "Exchange" in plan]
+    assert len(plans) == len(joins) == 6 and not [plan for plan in plans + joins if "Exchange" in plan]
     assert [tuple(row) for row in again.collect()] == [("p3", "order", "o3", None, start + 90_000)]
     assert found.columns == again.columns and not [table for table in spark.catalog.listTables() if table.name.startswith("open_payments")]
     assert sorted(row[0] for row in spark.read.parquet(str(tmp_path / "out/table/batch=2026-03-03")).select("pay_order_no").collect()) == ["p2", "p3"]
+
+
+def test_matching_reads_only_records_of_keys_that_the_day_touches(spark, monkeypatch, tmp_path):
+    def arrived(day):
+        return dt.datetime(2026, 3, day, 12)
+
+    orders = [("o1", "a", 100, arrived(1)), ("o2", "b", 100, arrived(1)), ("o3", "b", None, arrived(2)), ("o4", None, 5, arrived(2)),
+              ("o5", "c", 100, arrived(3)), ("o5", "c", 100, arrived(3)), ("o6", "a", 50, arrived(3))]
+    receipts = [("a", "x", 101, arrived(2)), (None, "x", 5, arrived(4)), ("d", "x", None, arrived(4))]
+    spark.createDataFrame(orders, "order_no string, pay_order_no string, event_time long, arrived_at timestamp") \
+        .write.parquet(str(tmp_path / "pay_orders.parquet"))
+    spark.createDataFrame(receipts, "pay_order_no string, channel_code string, event_time long, arrived_at timestamp") \
+        .write.parquet(str(tmp_path / "pay_receipts.parquet"))
+    matched, detail = [], incremental.reconcile_detail
+
+    def noted(rows, *args):
+        files = {file.rsplit("/", 2)[-2] for file in rows.inputFiles()}
+        matched.append((files, sorted((row.pay_order_no, row.order_no or "") for row in rows.collect())))
+        return detail(rows, *args)
+
+    monkeypatch.setattr(incremental, "reconcile_detail", noted)
+    found = incremental.open_payments_upsert(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted(map(tuple, found.collect())) == [("b", "order", "o2", None, 100), ("c", "order", "o5", None, 100)]
+    assert all(files <= {"touched"} for files, _ in matched)
+    assert [rows for _, rows in matched] == [
+        [("a", "o1"), ("b", "o2")], [("a", ""), ("a", "o1"), ("b", "o2")], [("a", ""), ("a", "o1"), ("a", "o6"), ("c", "o5"), ("c", "o5")], []]
