@@ -33,7 +33,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -93,14 +93,15 @@ class Matching:
         keyed = F.col("pay_order_no").isNotNull() & F.col("event_time").isNotNull()
         rows = in_slices(batch.select(*columns)).withColumn("day", _day(self.plausible))
         self.record_schema = rows.schema
-        rows = self._store(rows.sortWithinPartitions("day"), "records", batch_id)
-        loners = unmatched_alone(rows.where(~keyed), self.tiebreak)
-        tables.write_version(loners.select(*RESULT_COLUMNS, "side", "event_time", "replaced_by_time"), self._path("loners"), batch_id)
         t = F.when((F.col("event_time") >= self.plausible[0]) & (F.col("event_time") < self.plausible[1]), F.col("event_time"))
         # at most one value for each day of the plausible range
-        days, order_time, receipt_time = rows.agg(
-            F.collect_set(F.when(keyed, F.col("day"))), F.max(F.when(F.col("side") == ORDER, t)),
-            F.max(F.when(F.col("side") == RECEIPT, t))).first()
+        written = Observation()
+        rows = self._store(rows.observe(
+            written, F.collect_set(F.when(keyed, F.col("day"))).alias("days"), F.max(F.when(F.col("side") == ORDER, t)).alias(ORDER),
+            F.max(F.when(F.col("side") == RECEIPT, t)).alias(RECEIPT)).sortWithinPartitions("day"), "records", batch_id)
+        days, order_time, receipt_time = (written.get.get(name) for name in ("days", ORDER, RECEIPT))
+        loners = unmatched_alone(rows.where(~keyed), self.tiebreak)
+        tables.write_version(loners.select(*RESULT_COLUMNS, "side", "event_time", "replaced_by_time"), self._path("loners"), batch_id)
         if days:
             days = self._settle(rows.where(keyed), batch_id, days)
         if None not in self.waits:
@@ -182,9 +183,10 @@ class Matching:
         slices = (contexts.where(changed).withColumn("event_time", first).withColumn("day", _day(self.plausible))
                   .select(*KEY, "first", "last", "cnt", "last_start", "next_first", "opens", F.lit(batch_id).cast("long").alias("version"),
                           F.col("old.version").alias("replaced"), "day"))
-        slices = self._store(slices.sortWithinPartitions("day"), "slices", batch_id)
+        written = Observation()
+        slices = self._store(slices.observe(written, F.collect_set("day").alias("days")).sortWithinPartitions("day"), "slices", batch_id)
         tables.write_version(slices.where("replaced is not null").select(*KEY, F.col("replaced").alias("version")), self._path("replaced"), batch_id)
-        days = [row[0] for row in slices.select("day").distinct().collect()]  # as above
+        days = written.get.get("days")  # as above
         context = [*KEY, "opens", "next_first", "replaced"]
         full = self._store(slices.where("cnt > 2").select(*context), "full", batch_id)
         extra = ["slice", "day", "replaced"]

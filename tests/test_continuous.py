@@ -6,6 +6,7 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from reckon.operators.reconcile import RESULT_COLUMNS, reconcile_detail
 from reckon.session import scratch_dir
@@ -87,3 +88,18 @@ def test_slices_of_new_keys_are_stored_once(spark):
     continuous.Matching(spark, folder, ["seq"], None, None, PLAUSIBLE).apply(spark.createDataFrame(rows, TIMELINE), 0)
     stored = {name: spark.read.parquet(f"{folder}/{name}").count() for name in os.listdir(folder)}
     assert {name: count for name, count in stored.items() if count} == {"records": 80, "slices": 40, "outcomes": 40}
+
+
+def test_days_and_times_of_a_batch_are_noted_while_it_is_written(spark, monkeypatch):
+    folder, scanned = scratch_dir(spark, "continuous"), []
+    first = DataFrame.first
+    monkeypatch.setattr(DataFrame, "first", lambda frame: scanned.append("first") or first(frame))
+    monkeypatch.setattr(DataFrame, "collect", lambda frame, collect=DataFrame.collect: scanned.append("collect") or collect(frame))
+    matching = continuous.Matching(spark, folder, ["seq"], None, None, PLAUSIBLE)
+    matching.apply(spark.createDataFrame([], TIMELINE), 0)
+    matching.apply(spark.createDataFrame([("order", None, "o", None, 5, 0), ("receipt", "k", None, "c", None, 1)], TIMELINE), 1)
+    matching.apply(spark.createDataFrame([("order", "k", "o", None, 5, 2), ("receipt", "k", None, "c", 90_000, 3)], TIMELINE), 2)
+    assert scanned == []
+    monkeypatch.undo()
+    assert counted(continuous.current_outcomes(spark, folder), ["pay_order_no", "status"]) == {
+        (None, "unmatched_order"): 1, ("k", "unmatched_receipt"): 1, ("k", "matched"): 1}
