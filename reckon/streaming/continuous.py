@@ -23,7 +23,7 @@ Layout of the folder, each table with ``batch=<id>`` folders (see :mod:`reckon.s
 ``loners``         records without a key or time, unmatched on their own
 ``order_alerts``   ``raised`` and ``withdrawn`` alerts of orders
 ``receipt_alerts`` the same of receipts
-``changes``        alerts that the batch raises or withdraws, for both outputs
+``changes``        alerts that the batch raises (1), withdraws (-1) or leaves waiting (0)
 ``queue``          records whose wait may still end, as of the batch
 ``clock``          newest event time of each feed, as of the batch
 =================  ===========================================================
@@ -217,6 +217,7 @@ class Matching:
                   else self.spark.read.schema(ALERT_SCHEMA).parquet(tables.batch_path(self._path("queue"), queue)))
         one = F.lit(1).cast("long").alias("change")
         columns = [*ALERT_COLUMNS, "slice"]
+        raised = F.when(due(clock_now), 1).otherwise(0).cast("long").alias("change")
         if days:
             slices = self.spark.read.schema("pay_order_no string, slice bigint").parquet(tables.batch_path(self._path("slices"), batch_id))
             queued = queued.join(slices.join(queued.select(*KEY), KEY, "left_semi"), KEY, "left_anti")
@@ -229,14 +230,14 @@ class Matching:
             revised = (fresh.where(due(clock_now) & again).select(*columns, one)
                        .unionByName(before.where(due(clock_then)).select(*columns, F.lit(-1).cast("long").alias("change")))
                        .groupBy(*columns).agg(F.sum("change").alias("change")).where("change <> 0"))
-            changes = fresh.where(due(clock_now) & ~again).select(*columns, one).unionByName(revised)
-            changes = changes.unionByName(queued.where(due(clock_now)).select(*columns, one))
-            still = queued.unionByName(fresh.select(*columns))
+            others = fresh.where(~(due(clock_now) & again)).select(*columns, raised)
+            changes = queued.select(*columns, raised).unionByName(others).unionByName(revised)
         else:
-            changes, still = queued.where(due(clock_now)).select(*columns, one), queued
-        # Stored rather than cached, which would keep a task for each shuffle partition in both outputs.
-        self._write_alerts(self._store(changes, "changes", batch_id), batch_id)
-        tables.write_version(still.where(~due(clock_now)), self._path("queue"), batch_id)
+            changes = queued.select(*columns, raised)
+        # Stored rather than cached, which would keep a task for each shuffle partition in all outputs.
+        changes = self._store(changes, "changes", batch_id)
+        self._write_alerts(changes, batch_id)
+        tables.write_version(changes.where("change = 0").select(*columns), self._path("queue"), batch_id)
         clock = F.array(*[F.struct(F.lit(side).alias("side"), F.lit(time).cast("long").alias("newest")) for side, time in now.items()])
         tables.write_version(self.spark.range(1, numPartitions=1).select(F.inline(clock)), self._path("clock"), batch_id)
 

@@ -103,3 +103,20 @@ def test_days_and_times_of_a_batch_are_noted_while_it_is_written(spark, monkeypa
     monkeypatch.undo()
     assert counted(continuous.current_outcomes(spark, folder), ["pay_order_no", "status"]) == {
         (None, "unmatched_order"): 1, ("k", "unmatched_receipt"): 1, ("k", "matched"): 1}
+
+
+def test_alerts_and_queue_come_from_one_pass(spark, monkeypatch):
+    folder, read, write = scratch_dir(spark, "continuous"), {}, tables.write_version
+
+    def noted(frame, path, *rest):
+        if os.path.basename(path) in ("queue", "order_alerts", "receipt_alerts"):
+            read[os.path.basename(path)] = {file.split("/")[-3] for file in frame.inputFiles()}
+        return write(frame, path, *rest)
+
+    monkeypatch.setattr(tables, "write_version", noted)
+    matching = continuous.Matching(spark, folder, ["seq"], 5, 5, PLAUSIBLE)
+    matching.apply(spark.createDataFrame([("order", "a", "o1", None, 10, 0), ("order", "b", "o2", None, 100, 1), ("receipt", "c", None, "x", 100, 2)], TIMELINE), 0)
+    assert read == {name: {"changes"} for name in ("queue", "order_alerts", "receipt_alerts")}
+    assert [row.order_no for row in continuous.current_alerts(spark, folder).collect()] == ["o1"]
+    queue = spark.read.parquet(tables.batch_path(f"{folder}/queue", 0))
+    assert sorted(row.pay_order_no for row in queue.collect()) == ["b", "c"]
